@@ -36,21 +36,31 @@ def count_at(
     time: str = "t_us",
     value: str = "value",
     chunk_us: int = HOUR_US,
+    weight: str | None = None,
+    agg: str = "sum",
 ) -> DataFrame:
     """Each probe row with ``value`` = number of points with equal keys and ``time`` <= its own.
 
     ``points`` and ``probes`` both hold ``keys`` and an integral ``time``
-    column (microseconds); NULL key values match each other. Probe columns
-    other than the keys and time are carried through unchanged.
+    column (microseconds unless stated otherwise); NULL key values match each
+    other. Probe columns other than the keys and time are carried through
+    unchanged. With ``weight``, points count that much instead of 1; with
+    ``agg="max"``, ``value`` is the largest weight at or before the probe
+    (the latest value of a counter that only grows), 0 if there is none.
     """
+    if agg not in ("sum", "max"):
+        raise ValueError("agg must be 'sum' or 'max'")
+    combine = F.sum if agg == "sum" else F.max
     keys = list(keys)
     payload = [c for c in probes.columns if c not in keys and c != time]
+    if not payload:
+        probes = probes.withColumn("_none", F.lit(True))
 
     pts = points.select(
         *keys,
         F.col(time).cast("long").alias("_t"),
         F.lit(_POINT).alias("_ord"),
-        F.lit(1).cast("long").alias("_w"),
+        (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"),
         F.lit(None).alias("_p"),
     )
     prb = probes.select(
@@ -58,18 +68,18 @@ def count_at(
         F.col(time).cast("long").alias("_t"),
         F.lit(_PROBE).alias("_ord"),
         F.lit(0).cast("long").alias("_w"),
-        F.struct(*payload).alias("_p"),
+        F.struct(*(payload or ["_none"])).alias("_p"),
     )
     pts = pts.withColumn("_p", F.col("_p").cast(prb.schema["_p"].dataType))
     rows = pts.unionByName(prb).withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us)))
 
-    per_chunk = rows.groupBy(*keys, "_chunk").agg(F.sum("_w").alias("_n"))
+    per_chunk = rows.groupBy(*keys, "_chunk").agg(combine("_w").alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(
         *keys,
         F.lit(None).cast("long").alias("_t"),
         F.lit(_CARRY).alias("_ord"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("_w"),
+        F.coalesce(combine("_n").over(earlier), F.lit(0)).cast("long").alias("_w"),
         F.lit(None).cast(prb.schema["_p"].dataType).alias("_p"),
         "_chunk",
     )
@@ -82,7 +92,7 @@ def count_at(
     running = (
         rows.unionByName(carry)
         .withColumn("_ord_key", (F.col("_ord") != _CARRY).cast("int"))
-        .withColumn(value, F.sum("_w").over(within))
+        .withColumn(value, combine("_w").over(within))
     )
     return running.where(F.col("_ord") == _PROBE).select(
         *keys, F.col("_t").alias(time), *[F.col("_p")[c].alias(c) for c in payload], value

@@ -222,3 +222,35 @@ FROM (SELECT product, eventType, batch_id, max(eventCount) AS eventCount FROM ev
 GROUP BY product, eventType
 """
 
+
+
+# Polls the live chart keeps.
+POLL_POINTS = 20
+
+
+def live_product_polling(
+    spark: SparkSession, folder: str, product_id: str = LOOKED_UP_PRODUCT, points: int = POLL_POINTS
+) -> DataFrame:
+    """The live dashboard's reads of one product's counters, one per committed micro-batch.
+
+    Each micro-batch the stream commits is one poll: the product's three true
+    counters as they stood after that batch. The newest ``points`` polls are
+    kept, as the chart does, with each metric's label and title.
+    """
+    from shoptally.operators.polling import poll_series
+
+    return poll_series(tables.event_counts(spark, folder), product_id, points)
+
+
+LIVE_PRODUCT_POLLING_SQL = f"""
+WITH b AS (SELECT DISTINCT batch_id FROM event_counts ORDER BY batch_id DESC LIMIT {POLL_POINTS}),
+r AS (SELECT CASE eventType WHEN 'PRODUCT_VIEWED' THEN 'viewed' WHEN 'PRODUCT_ADDED_TO_CART' THEN 'cart'
+                            WHEN 'PRODUCT_PURCHASED' THEN 'purchased' END AS metric, batch_id, eventCount
+      FROM event_counts WHERE product = '{LOOKED_UP_PRODUCT}'),
+g AS (SELECT b.batch_id, m.metric FROM b, (VALUES ('viewed'), ('cart'), ('purchased')) m(metric))
+SELECT '{LOOKED_UP_PRODUCT}' AS product, g.metric, g.batch_id,
+       coalesce((SELECT max(eventCount) FROM r WHERE r.metric = g.metric AND r.batch_id <= g.batch_id), 0)::BIGINT
+         AS value,
+       upper(g.metric[1]) || g.metric[2:] AS label, upper(g.metric[1]) || g.metric[2:] || ' Events' AS title
+FROM g
+"""

@@ -181,3 +181,31 @@ PRODUCT_CATALOGUE_FROM_EVENTS_SQL = f"""
 SELECT product, min("timestamp") AS first_seen, max("timestamp") AS last_seen, count(*)::BIGINT AS records
 FROM ({DECODED}) WHERE product IS NOT NULL GROUP BY product
 """
+
+
+def backfill_changelog_daily(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Batch layer: the changelog rebuilt as if each UTC day had been one micro-batch.
+
+    Written partitioned by batch id with dynamic overwrite, so re-running a
+    day replaces that day's rows. Returns the changelog read back.
+    """
+    from shoptally.operators.backfill import daily_changelog
+    from shoptally.sources.changelog import read_batches, write_batches
+    from shoptally.sources.workspace import new_folder
+
+    target = target or new_folder(spark, "backfill")
+    write_batches(daily_changelog(tables.wire_records(spark, folder), BACKFILL_EPOCH), target)
+    return read_batches(spark, target)
+
+
+# Day 0 of the backfilled changelog.
+BACKFILL_EPOCH = "2026-03-02 00:00:00+00"
+
+BACKFILL_CHANGELOG_DAILY_SQL = f"""
+SELECT product, eventType,
+       sum(count(*)) OVER (PARTITION BY product, eventType ORDER BY batch_id)::BIGINT AS eventCount, batch_id
+FROM (SELECT *, floor((epoch_us("timestamp") - epoch_us(TIMESTAMPTZ '{BACKFILL_EPOCH}')) / 86400000000)::BIGINT
+                  AS batch_id
+      FROM ({DECODED}))
+GROUP BY product, eventType, batch_id
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.columns import metric_of
@@ -21,7 +21,11 @@ from shoptally.operators.keys import full_join_on_keys
 from shoptally.operators.ordered import with_previous
 from shoptally.schema import COUNT_KEY, COUNTER_OF_METRIC, METRIC_OF_TYPE
 
-LATEST = F.max(F.struct("batch_id", "eventCount"))
+
+
+def latest_of_key() -> Column:
+    """Aggregate picking a key's row with the greatest batch id, then the largest count."""
+    return F.max(F.struct("batch_id", "eventCount"))
 
 
 def filter_product(df: DataFrame, product_id: str, column: str = "product") -> DataFrame:
@@ -36,14 +40,14 @@ def filter_product(df: DataFrame, product_id: str, column: str = "product") -> D
 
 def latest_counts(changelog: DataFrame, keys: Sequence[str] = COUNT_KEY) -> DataFrame:
     """Each key's current count: its ``eventCount`` at its greatest ``batch_id``."""
-    return changelog.groupBy(*keys).agg(LATEST.alias("_l")).select(
+    return changelog.groupBy(*keys).agg(latest_of_key().alias("_l")).select(
         *keys, F.col("_l.eventCount").alias("eventCount")
     )
 
 
 def latest_rows(changelog: DataFrame, keys: Sequence[str] = COUNT_KEY) -> DataFrame:
     """Each key's current count with the batch it was last written in."""
-    return changelog.groupBy(*keys).agg(LATEST.alias("_l")).select(
+    return changelog.groupBy(*keys).agg(latest_of_key().alias("_l")).select(
         *keys,
         F.col("_l.eventCount").alias("eventCount"),
         F.col("_l.batch_id").alias("batch_id"),
@@ -188,7 +192,7 @@ def overcount(changelog: DataFrame, metrics: Mapping[str, str] = METRIC_OF_TYPE)
     """Per product and metric: true count, the original dashboard's sum, and their gap."""
     rows = compact(changelog).where(F.col("eventType").isin(*metrics))
     per_key = rows.groupBy("product", "eventType").agg(
-        LATEST.alias("_l"), F.sum("eventCount").alias("summed")
+        latest_of_key().alias("_l"), F.sum("eventCount").alias("summed")
     )
     return per_key.select(
         "product",

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.columns import epoch_micros, first_sample_at_or_after, from_epoch_micros
 from shoptally.operators.asof import HOUR_US, count_at
-from shoptally.operators.changelog import LATEST
+from shoptally.operators.changelog import latest_of_key
 from shoptally.operators.records import classify_events, decode_events
 from shoptally.operators.series import SECOND, micros, sample_grid, valid_sessions, with_metrics
 from shoptally.sources.changelog import changelog_writer, read_batches
@@ -102,7 +102,7 @@ def start_session_series(
 
 
 def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(LATEST.alias("_l")).select(*keys, F.col("_l.eventCount").alias("eventCount"))
+    return rows.groupBy(*keys).agg(latest_of_key().alias("_l")).select(*keys, F.col("_l.eventCount").alias("eventCount"))
 
 
 def series_from_changelogs(

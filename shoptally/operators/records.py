@@ -86,16 +86,37 @@ def with_quarantine_reason(records: DataFrame, event_types: Sequence[str] = EVEN
     return records.withColumn("reason", quarantine_reason(event_types))
 
 
+QUARANTINED_COLUMNS = ("topic", "partition", "offset", "key", "value", "reason")
+PASSED_COLUMNS = ("topic", "partition", "offset", "timestamp", "eventType", "product")
+
+
+def judge_records(records: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """Distinct records with their raw bytes, decoded text, reason and ``outcome``.
+
+    ``outcome`` is ``quarantined`` or ``passed``, so that one write
+    partitioned by it stores both the quarantine table and the passed events
+    in a single pass over the records.
+    """
+    judged = with_quarantine_reason(distinct_records(records), event_types)
+    return judged.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        "key",
+        "value",
+        as_text("key").alias("eventType"),
+        as_text("value").alias("product"),
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined")).alias("outcome"),
+    )
+
+
 def split_quarantine(
     records: DataFrame, event_types: Sequence[str] = EVENT_TYPES
 ) -> tuple[DataFrame, DataFrame]:
     """Split distinct records into (failing records with reason, decoded good events)."""
-    judged = with_quarantine_reason(distinct_records(records), event_types)
-    failing = judged.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", "reason"
-    )
-    passing = decode_events(
-        judged.where(F.col("reason").isNull()),
-        keep=("topic", "partition", "offset", "timestamp"),
-    )
+    judged = judge_records(records, event_types)
+    failing = judged.where(F.col("outcome") == "quarantined").select(*QUARANTINED_COLUMNS)
+    passing = judged.where(F.col("outcome") == "passed").select(*PASSED_COLUMNS)
     return failing, passing

@@ -63,16 +63,18 @@ FROM ({DECODED}) GROUP BY product
 def quarantine_wire_records(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside records that cannot become a known product event, with the reason.
 
-    Failing records are written to a quarantine table and read back; the
-    passing records are written, decoded, to an events table beside it.
+    One pass judges every distinct record and writes a table partitioned by
+    outcome: ``outcome=quarantined`` is the quarantine table (raw key and
+    value with the reason), ``outcome=passed`` the decoded events passed on.
+    Returns the quarantine table as read back.
     """
     from shoptally.sources.workspace import new_folder
 
-    failing, passing = records.split_quarantine(tables.wire_records(spark, folder))
+    judged = records.judge_records(tables.wire_records(spark, folder))
     out = new_folder(spark, "quarantine")
-    failing.write.parquet(f"{out}/quarantined")
-    passing.write.parquet(f"{out}/events")
-    return spark.read.schema(failing.schema).parquet(f"{out}/quarantined")
+    judged.write.partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(judged.schema).parquet(out)
+    return stored.where(F.col("outcome") == "quarantined").select(*records.QUARANTINED_COLUMNS)
 
 
 QUARANTINE_WIRE_RECORDS_SQL = f"""

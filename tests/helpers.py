@@ -37,6 +37,11 @@ def duck_multiset(folder, sql, columns):
     return collections.Counter(tuple(norm(r[i]) for i in idx) for r in cur.fetchall())
 
 
+def null_last(row):
+    return tuple((0, x) if x is not None else (1, "") for x in row)
+
+
 def rows(df, *cols):
+    """Collected rows as tuples, sorted with NULLs last."""
     cols = cols or df.columns
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=null_last)

@@ -21,7 +21,7 @@ def daily_changelog(records: DataFrame, epoch: datetime | str) -> DataFrame:
     days, not by the records.
     """
     start = datetime.fromisoformat(epoch) if isinstance(epoch, str) else epoch
-    decoded = decode_events(distinct_records(records), keep=("timestamp",))
+    decoded = decode_events(distinct_records(records, ["key", "value", "timestamp"]), keep=("timestamp",))
     days = decoded.withColumn(
         "batch_id", F.floor((epoch_micros("timestamp") - F.lit(micros(start))) / F.lit(micros(DAY))).cast("long")
     )

@@ -4,9 +4,10 @@ The streaming count appends, per micro-batch, each touched key's cumulative
 count since the stream began, with the micro-batch id. Summing such rows
 over-counts (three views in three batches read as 1 + 2 + 3 = 6), so the true
 count of a key is its count on the row with the greatest batch id. Every
-reduction here is a single partial-then-final aggregate: per key, the
-greatest ``(batch_id, eventCount)`` pair wins, which also picks the largest
-count when a retried batch stored rows that disagree.
+reduction here is a single partial-then-final hash aggregate with fixed-width
+buffers: ``max_by(eventCount, batch_id)`` per key. Rows one key has in one
+batch are copies written by a retried batch; should they ever disagree,
+:func:`compact` first keeps the largest.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from shoptally.schema import COUNT_KEY, COUNTER_OF_METRIC, METRIC_OF_TYPE
 
 
 
-def latest_of_key() -> Column:
-    """Aggregate picking a key's row with the greatest batch id, then the largest count."""
-    return F.max(F.struct("batch_id", "eventCount"))
+def latest_of_key(count: str = "eventCount", batch: str = "batch_id") -> Column:
+    """Aggregate giving a key's count on its row with the greatest batch id."""
+    return F.max_by(count, batch)
 
 
 def filter_product(df: DataFrame, product_id: str, column: str = "product") -> DataFrame:
@@ -40,17 +41,13 @@ def filter_product(df: DataFrame, product_id: str, column: str = "product") -> D
 
 def latest_counts(changelog: DataFrame, keys: Sequence[str] = COUNT_KEY) -> DataFrame:
     """Each key's current count: its ``eventCount`` at its greatest ``batch_id``."""
-    return changelog.groupBy(*keys).agg(latest_of_key().alias("_l")).select(
-        *keys, F.col("_l.eventCount").alias("eventCount")
-    )
+    return changelog.groupBy(*keys).agg(latest_of_key().alias("eventCount"))
 
 
 def latest_rows(changelog: DataFrame, keys: Sequence[str] = COUNT_KEY) -> DataFrame:
     """Each key's current count with the batch it was last written in."""
-    return changelog.groupBy(*keys).agg(latest_of_key().alias("_l")).select(
-        *keys,
-        F.col("_l.eventCount").alias("eventCount"),
-        F.col("_l.batch_id").alias("batch_id"),
+    return changelog.groupBy(*keys).agg(
+        latest_of_key().alias("eventCount"), F.max("batch_id").alias("batch_id")
     )
 
 
@@ -84,14 +81,17 @@ def product_summary(
     retried batch is summed once. Other types are ignored and a missing type
     is 0. NULL is one product.
 
-    Latest mode is one aggregate keyed by product: the greatest
-    ``(batch_id, eventCount)`` per type is taken with conditional maxima, so
-    there is no second shuffle for the pivot.
+    Latest mode is one hash aggregate keyed by product: each type's latest
+    count is a conditional ``max_by``, so there is no second shuffle for the
+    pivot.
     """
     if mode == "latest":
         aggs = [
             F.coalesce(
-                F.max(F.when(F.col("eventType") == F.lit(t), F.struct("batch_id", "eventCount")))["eventCount"],
+                F.max_by(
+                    F.when(F.col("eventType") == F.lit(t), F.col("eventCount")),
+                    F.when(F.col("eventType") == F.lit(t), F.col("batch_id")),
+                ),
                 F.lit(0),
             )
             .cast("long")
@@ -192,14 +192,14 @@ def overcount(changelog: DataFrame, metrics: Mapping[str, str] = METRIC_OF_TYPE)
     """Per product and metric: true count, the original dashboard's sum, and their gap."""
     rows = compact(changelog).where(F.col("eventType").isin(*metrics))
     per_key = rows.groupBy("product", "eventType").agg(
-        latest_of_key().alias("_l"), F.sum("eventCount").alias("summed")
+        latest_of_key().alias("latest"), F.sum("eventCount").alias("summed")
     )
     return per_key.select(
         "product",
         metric_of("eventType", metrics).alias("metric"),
-        F.col("_l.eventCount").alias("latest"),
+        "latest",
         F.col("summed").cast("long").alias("summed"),
-        (F.col("summed") - F.col("_l.eventCount")).cast("long").alias("overcount"),
+        (F.col("summed") - F.col("latest")).cast("long").alias("overcount"),
     )
 
 
@@ -233,10 +233,8 @@ def merge_current(current: DataFrame, changes: DataFrame) -> DataFrame:
     """
     incoming = changes.select(*COUNT_KEY, "eventCount", F.col("batch_id").alias("last_batch_id"))
     both = current.select(*COUNT_KEY, "eventCount", "last_batch_id").unionByName(incoming)
-    return both.groupBy(*COUNT_KEY).agg(F.max(F.struct("last_batch_id", "eventCount")).alias("_l")).select(
-        *COUNT_KEY,
-        F.col("_l.eventCount").alias("eventCount"),
-        F.col("_l.last_batch_id").alias("last_batch_id"),
+    return both.groupBy(*COUNT_KEY).agg(
+        F.max_by("eventCount", "last_batch_id").alias("eventCount"), F.max("last_batch_id").alias("last_batch_id")
     )
 
 

@@ -13,8 +13,8 @@ from shoptally.schema import COUNT_KEY, EVENT_TYPES
 
 
 def distinct_emitted(emitted: DataFrame) -> DataFrame:
-    """One row per emitted event: a tick sent twice repeats its (tick, eventType) rows."""
-    return emitted.dropDuplicates(["tick", "eventType"])
+    """One row per emitted event: a tick sent twice repeats its rows as exact copies."""
+    return emitted.select("tick", "ts", "eventType", "product").distinct()
 
 
 def emitted_counts(emitted: DataFrame) -> DataFrame:

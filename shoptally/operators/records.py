@@ -11,13 +11,20 @@ from shoptally.functions.columns import as_text, as_utf8, is_known_type, metric_
 from shoptally.schema import EVENT_TYPES, METRIC_OF_TYPE, RECORD_ID
 
 
-def distinct_records(records: DataFrame, record_id: Sequence[str] = RECORD_ID) -> DataFrame:
-    """One row per record: rows sharing topic, partition and offset are copies.
-
-    Plans as a partial and a final hash aggregate on the record id, so copies
-    collapse before the shuffle and a record copied many times costs little.
+def distinct_records(
+    records: DataFrame, columns: Sequence[str] | None = None, record_id: Sequence[str] = RECORD_ID
+) -> DataFrame:
+    """One row per record, with the record id and ``columns`` (default: all).
+
+    Rows sharing topic, partition and offset are exact copies of one record,
+    so a distinct over the id and the columns a job needs is the same as
+    de-duplicating on the id. It plans as a partial and a final hash
+    aggregate with no aggregate buffers: copies collapse before the shuffle,
+    a record copied many times costs little, and only the needed columns
+    cross the network.
     """
-    return records.dropDuplicates(list(record_id))
+    wanted = [c for c in (columns or records.columns) if c not in record_id]
+    return records.select(*record_id, *wanted).distinct()
 
 
 def decode_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +65,7 @@ def classify_events(
 
 def metric_points(records: DataFrame, metrics: Mapping[str, str] = METRIC_OF_TYPE) -> DataFrame:
     """Distinct records of known types as ``(product, metric, ts)`` points."""
-    decoded = decode_events(distinct_records(records), keep=("timestamp",))
+    decoded = decode_events(distinct_records(records, ["key", "value", "timestamp"]), keep=("timestamp",))
     return classify_events(decoded, metrics).select(
         "product", "metric", F.col("timestamp").alias("ts")
     )
@@ -97,7 +104,7 @@ def judge_records(records: DataFrame, event_types: Sequence[str] = EVENT_TYPES)
     partitioned by it stores both the quarantine table and the passed events
     in a single pass over the records.
     """
-    judged = with_quarantine_reason(distinct_records(records), event_types)
+    judged = with_quarantine_reason(distinct_records(records, ["key", "value", "timestamp"]), event_types)
     return judged.select(
         "topic",
         "partition",

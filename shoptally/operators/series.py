@@ -97,9 +97,14 @@ def count_series(
     return counted.select("product", "metric", from_epoch_micros("t_us").alias("sample_ts"), "value")
 
 
+def distinct_sessions(sessions: DataFrame) -> DataFrame:
+    """One row per session id: rows repeating an id are exact copies."""
+    return sessions.select("session_id", "product", "start", "stop").distinct()
+
+
 def valid_sessions(sessions: DataFrame) -> DataFrame:
     """Tracking sessions that can produce a series: one row per id, stopped, not before start."""
-    return sessions.dropDuplicates(["session_id"]).where(
+    return distinct_sessions(sessions).where(
         F.col("stop").isNotNull() & (F.col("stop") >= F.col("start"))
     )
 
@@ -195,6 +200,6 @@ def session_reason() -> Column:
 
 def with_session_reason(sessions: DataFrame) -> DataFrame:
     """Distinct sessions with their quarantine reason."""
-    return sessions.dropDuplicates(["session_id"]).select(
+    return distinct_sessions(sessions).select(
         "session_id", "product", "start", "stop", session_reason().alias("reason")
     )

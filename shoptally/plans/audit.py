@@ -19,7 +19,7 @@ TICKS_PER_PARTITION = 100_000
 
 
 def _received(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = records.decode_events(records.distinct_records(tables.wire_records(spark, folder)))
+    decoded = records.decode_events(records.distinct_records(tables.wire_records(spark, folder), ("key", "value")))
     return counts.count_events(decoded)
 
 

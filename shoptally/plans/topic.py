@@ -10,6 +10,9 @@ from shoptally.operators import counts, records
 from shoptally.plans.duck import DECODED, DISTINCT_RECORDS, KNOWN_TYPES, METRIC_CASE, text_of
 from shoptally.sources import tables
 
+KEY_VALUE = ("key", "value")
+KEY_VALUE_TIME = ("key", "value", "timestamp")
+
 
 def decode_wire_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed row as (eventType, product) text, copies included."""
@@ -21,7 +24,7 @@ DECODE_WIRE_RECORDS_SQL = f"SELECT {text_of('key')} AS eventType, {text_of('valu
 
 def count_events(spark: SparkSession, folder: str) -> DataFrame:
     """Records per product and event type over the whole landed topic, in one batch."""
-    decoded = records.decode_events(records.distinct_records(tables.wire_records(spark, folder)))
+    decoded = records.decode_events(records.distinct_records(tables.wire_records(spark, folder), KEY_VALUE))
     return counts.count_events(decoded).select("product", "eventType", "eventCount")
 
 
@@ -34,7 +37,7 @@ FROM ({DECODED}) GROUP BY product, eventType
 def classify_events(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records of the three known types, tagged with their dashboard metric."""
     decoded = records.decode_events(
-        records.distinct_records(tables.wire_records(spark, folder)), keep=("topic", "partition", "offset")
+        records.distinct_records(tables.wire_records(spark, folder), KEY_VALUE), keep=("topic", "partition", "offset")
     )
     return records.classify_events(decoded).select("topic", "partition", "offset", "product", "eventType", "metric")
 
@@ -47,7 +50,7 @@ FROM ({DECODED}) WHERE eventType IN {KNOWN_TYPES}
 
 def pivot_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, its viewed, cart and purchased record counts side by side."""
-    decoded = records.decode_events(records.distinct_records(tables.wire_records(spark, folder)))
+    decoded = records.decode_events(records.distinct_records(tables.wire_records(spark, folder), KEY_VALUE))
     return counts.pivot_events(decoded)
 
 
@@ -94,7 +97,7 @@ WHERE reason IS NOT NULL
 
 def unknown_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Event types outside the three known ones, with their records and distinct products."""
-    decoded = records.decode_events(records.distinct_records(tables.wire_records(spark, folder)))
+    decoded = records.decode_events(records.distinct_records(tables.wire_records(spark, folder), KEY_VALUE))
     unknown = decoded.where(~F.coalesce(is_known_type("eventType"), F.lit(False)))
     return unknown.groupBy("eventType").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("product").alias("products")
@@ -166,7 +169,7 @@ FROM wire_records GROUP BY 1
 def product_catalogue_from_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every product id seen on the topic, with first and last record time and record count."""
     decoded = records.decode_events(
-        records.distinct_records(tables.wire_records(spark, folder)), keep=("timestamp",)
+        records.distinct_records(tables.wire_records(spark, folder), KEY_VALUE_TIME), keep=("timestamp",)
     )
     return (
         decoded.where(F.col("product").isNotNull())

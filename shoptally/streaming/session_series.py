@@ -102,7 +102,7 @@ def start_session_series(
 
 
 def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(latest_of_key().alias("_l")).select(*keys, F.col("_l.eventCount").alias("eventCount"))
+    return rows.groupBy(*keys).agg(latest_of_key().alias("eventCount"))
 
 
 def series_from_changelogs(

@@ -39,5 +39,4 @@ def start_product_summary(
 def current_summary(spark: SparkSession, changelog: str) -> DataFrame:
     """Each product's counters as of the latest batch that changed them."""
     rows = read_batches(spark, changelog, SUMMARY_CHANGELOG_SCHEMA)
-    latest = rows.groupBy("product").agg(F.max(F.struct("batch_id", *COUNTERS)).alias("_l"))
-    return latest.select("product", *[F.col(f"_l.{c}").alias(c) for c in COUNTERS])
+    return rows.groupBy("product").agg(*[F.max_by(c, "batch_id").alias(c) for c in COUNTERS])

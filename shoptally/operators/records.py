@@ -100,9 +100,7 @@ PASSED_COLUMNS = ("topic", "partition", "offset", "timestamp", "eventType", "pro
 def judge_records(records: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Distinct records with their raw bytes, decoded text, reason and ``outcome``.
 
-    ``outcome`` is ``quarantined`` or ``passed``, so that one write
-    partitioned by it stores both the quarantine table and the passed events
-    in a single pass over the records.
+    ``outcome`` is ``quarantined`` or ``passed``.
     """
     judged = with_quarantine_reason(distinct_records(records, ["key", "value", "timestamp"]), event_types)
     return judged.select(
@@ -127,3 +125,15 @@ def split_quarantine(
     failing = judged.where(F.col("outcome") == "quarantined").select(*QUARANTINED_COLUMNS)
     passing = judged.where(F.col("outcome") == "passed").select(*PASSED_COLUMNS)
     return failing, passing
+
+
+def quarantine(records: DataFrame, table: str, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """Write failing records with their reason to the ``table`` folder; return the passing events.
+
+    The passing events stay lazy: whoever consumes them (a count, a landing
+    table) reads the records again, so the quarantine write stays as small as
+    the share of bad records.
+    """
+    failing, passing = split_quarantine(records, event_types)
+    failing.write.parquet(table)
+    return passing

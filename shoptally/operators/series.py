@@ -194,7 +194,7 @@ def session_reason() -> Column:
     return (
         F.when(F.col("stop").isNull(), F.lit("not_stopped"))
         .when(F.col("stop") < F.col("start"), F.lit("stop_before_start"))
-        .when(F.length(F.regexp_replace("product", r"^\s+|\s+$", "")) == 0, F.lit("empty_product"))
+        .when(F.length(F.regexp_replace("product", r"(?U)^\s+|\s+$", "")) == 0, F.lit("empty_product"))
     )
 
 
@@ -203,3 +203,10 @@ def with_session_reason(sessions: DataFrame) -> DataFrame:
     return distinct_sessions(sessions).select(
         "session_id", "product", "start", "stop", session_reason().alias("reason")
     )
+
+
+def quarantine_sessions(sessions: DataFrame, table: str) -> DataFrame:
+    """Write failing sessions with their reason to the ``table`` folder; return valid sessions, each once."""
+    judged = with_session_reason(sessions)
+    judged.where(F.col("reason").isNotNull()).write.parquet(table)
+    return judged.where(F.col("reason").isNull()).drop("reason")

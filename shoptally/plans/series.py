@@ -59,17 +59,14 @@ def session_final_counters(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_tracking_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside tracking sessions that cannot produce a series, with the reason.
 
-    Failing sessions are written to a quarantine table and read back; valid
-    sessions, each once, are written beside it.
+    Failing sessions are written to a quarantine table, which is returned as
+    read back; valid sessions pass on, each once.
     """
     from shoptally.sources.workspace import new_folder
 
-    judged = series.with_session_reason(tables.tracking_sessions(spark, folder))
-    out = new_folder(spark, "session-quarantine")
-    failing = judged.where(F.col("reason").isNotNull())
-    failing.write.parquet(f"{out}/quarantined")
-    judged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/sessions")
-    return spark.read.schema(failing.schema).parquet(f"{out}/quarantined")
+    table = new_folder(spark, "session-quarantine")
+    series.quarantine_sessions(tables.tracking_sessions(spark, folder), table)
+    return spark.read.parquet(table)
 
 
 QUARANTINE_TRACKING_SESSIONS_SQL = """

@@ -66,18 +66,14 @@ FROM ({DECODED}) GROUP BY product
 def quarantine_wire_records(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside records that cannot become a known product event, with the reason.
 
-    One pass judges every distinct record and writes a table partitioned by
-    outcome: ``outcome=quarantined`` is the quarantine table (raw key and
-    value with the reason), ``outcome=passed`` the decoded events passed on.
-    Returns the quarantine table as read back.
+    Failing records are written to a quarantine table, which is returned as
+    read back; the other records pass on as decoded events.
     """
     from shoptally.sources.workspace import new_folder
 
-    judged = records.judge_records(tables.wire_records(spark, folder))
-    out = new_folder(spark, "quarantine")
-    judged.write.partitionBy("outcome").parquet(out)
-    stored = spark.read.schema(judged.schema).parquet(out)
-    return stored.where(F.col("outcome") == "quarantined").select(*records.QUARANTINED_COLUMNS)
+    table = new_folder(spark, "quarantine")
+    records.quarantine(tables.wire_records(spark, folder), table)
+    return spark.read.parquet(table).select(*records.QUARANTINED_COLUMNS)
 
 
 QUARANTINE_WIRE_RECORDS_SQL = f"""

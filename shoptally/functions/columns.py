@@ -71,6 +71,16 @@ def utc_clock_label(ts: Column | str) -> Column:
     )
 
 
+def clock_label(ts: Column | str, pattern: str = "HH:mm:ss", zone: str = "UTC") -> Column:
+    """A timestamp's wall-clock time in ``zone``, formatted with a datetime ``pattern``.
+
+    The instant is shifted to the zone's wall clock and back by the session
+    zone, so the label does not depend on the session's time zone.
+    """
+    wall = F.to_utc_timestamp(F.from_utc_timestamp(col_of(ts), zone), F.current_timezone())
+    return F.date_format(wall, pattern)
+
+
 def epoch_micros(ts: Column | str) -> Column:
     return F.unix_micros(col_of(ts))
 

@@ -72,6 +72,7 @@ def product_summary(
     mode: str = "latest",
     metrics: Mapping[str, str] = METRIC_OF_TYPE,
     dedupe_batches: bool = True,
+    products: str | DataFrame | None = None,
 ) -> DataFrame:
     """Every product's viewed, cart and purchased counters from the changelog.
 
@@ -81,10 +82,24 @@ def product_summary(
     retried batch is summed once. Other types are ignored and a missing type
     is 0. NULL is one product.
 
+    With ``products`` (one id, or a DataFrame whose first column holds ids),
+    the result has exactly one row per requested id, zeros for an unknown
+    one, and the changelog is first restricted to those ids.
+
     Latest mode is one hash aggregate keyed by product: each type's latest
     count is a conditional ``max_by``, so there is no second shuffle for the
     pivot.
     """
+    if products is not None:
+        if isinstance(products, str):
+            spark = changelog.sparkSession
+            ids = spark.createDataFrame([(products,)], "product string")
+            rows = filter_product(changelog, products)
+        else:
+            ids = products.select(products.columns[0]).withColumnRenamed(products.columns[0], "product")
+            rows = changelog.join(ids.where(F.col("product").isNotNull()).distinct(), "product", "left_semi")
+        summaries = product_summary(rows, mode, metrics, dedupe_batches)
+        return summaries_for(summaries, ids, "product", metrics)
     if mode == "latest":
         aggs = [
             F.coalesce(
@@ -126,10 +141,20 @@ def summaries_for(
     them, with adaptive execution splitting a skewed id.
     """
     counters = [COUNTER_OF_METRIC[m] for m in metrics.values()]
-    s = summaries.select(F.col("product").alias("_product"), *counters)
+    s = summaries.select(F.col("product").alias("_product"), *[F.col(c).alias(f"_{c}") for c in counters])
     joined = requests.join(s, requests[id_column] == s["_product"], "left")
     return joined.select(
-        *requests.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counters]
+        *[requests[c] for c in requests.columns],
+        *[F.coalesce(F.col(f"_{c}"), F.lit(0)).cast("long").alias(c) for c in counters],
+    )
+
+
+def summaries_to_json(summary: DataFrame, keep: Sequence[str] = ("product",)) -> DataFrame:
+    """Each summary as the dashboard's JSON document, next to the ``keep`` columns."""
+    from shoptally.functions.columns import summary_json
+
+    return summary.select(
+        *keep, summary_json("viewed_count", "cart_count", "purchased_count").alias("json")
     )
 
 
@@ -147,7 +172,7 @@ def sum_counts_by_type(changelog: DataFrame, product_id: str) -> DataFrame:
     )
 
 
-def unpivot_summary(summary: DataFrame, metrics: Mapping[str, str] = METRIC_OF_TYPE) -> DataFrame:
+def unpivot_metrics(summary: DataFrame, metrics: Mapping[str, str] = METRIC_OF_TYPE) -> DataFrame:
     """Three points per product, one per metric, zeros included."""
     named = summary.select("product", *[F.col(COUNTER_OF_METRIC[m]).alias(m) for m in metrics.values()])
     return named.unpivot(["product"], list(metrics.values()), "metric", "value")

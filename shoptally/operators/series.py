@@ -21,6 +21,7 @@ from shoptally.functions.columns import (
     from_epoch_micros,
     metric_label,
     metric_title,
+    clock_label,
     utc_clock_label,
 )
 from shoptally.operators.asof import count_at
@@ -175,14 +176,22 @@ def last_points(series: DataFrame, keys: Sequence[str], n: int = 20, order: str
     return series.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
 
 
+def label_times(series: DataFrame, pattern: str | None = None, zone: str = "UTC") -> DataFrame:
+    """Add ``time_label``: each point's time of day, ``HH:mm:ss`` in UTC unless a pattern is given."""
+    label = utc_clock_label("sample_ts") if pattern is None and zone == "UTC" else clock_label(
+        "sample_ts", pattern or "HH:mm:ss", zone
+    )
+    return series.withColumn("time_label", label)
+
+
+def label_metrics(series: DataFrame) -> DataFrame:
+    """Add each metric's display name (``Cart``) and chart title (``Cart Events``)."""
+    return series.withColumn("label", metric_label("metric")).withColumn("title", metric_title("metric"))
+
+
 def with_chart_labels(series: DataFrame) -> DataFrame:
     """Add the chart's clock-time label, metric display name and title to each point."""
-    return series.select(
-        *series.columns,
-        utc_clock_label("sample_ts").alias("time_label"),
-        metric_label("metric").alias("label"),
-        metric_title("metric").alias("title"),
-    )
+    return label_metrics(label_times(series))
 
 
 def session_reason() -> Column:

@@ -11,7 +11,7 @@ from shoptally.operators import counts, emitter, records
 from shoptally.plans.changelog import LATEST_SQL
 from shoptally.plans.duck import DECODED
 from shoptally.sources import tables
-from shoptally.sources.topic import publish_records, read_records
+from shoptally.sources.topic import publish_events, read_records
 from shoptally.sources.workspace import new_folder
 
 # Ticks per folder partition of published records.
@@ -97,7 +97,7 @@ def publish_emitted_events(spark: SparkSession, folder: str, target: str | None
         F.floor(F.col("tick") / F.lit(TICKS_PER_PARTITION)).alias("tick_range"),
     )
     target = target or new_folder(spark, "published")
-    publish_records(published, target, partition_by=("tick_range",))
+    publish_events(published, target, partition_by=("tick_range",))
     return read_records(spark, target).select("tick", "key", "value", "timestamp")
 
 

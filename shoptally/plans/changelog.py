@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.columns import summary_json
 from shoptally.operators import changelog as cl
 from shoptally.sources import tables
 
@@ -63,8 +62,7 @@ PRODUCT_SUMMARY_SUM_MODE_SQL = _summary_sql(COMPACT_SQL)
 
 def product_summary_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's response document with its three true counters."""
-    s = cl.product_summary(tables.event_counts(spark, folder), mode="latest")
-    return s.select("product", summary_json("viewed_count", "cart_count", "purchased_count").alias("json"))
+    return cl.summaries_to_json(cl.product_summary(tables.event_counts(spark, folder), mode="latest"))
 
 
 PRODUCT_SUMMARY_JSON_SQL = f"""
@@ -95,7 +93,7 @@ CHANGELOG_ROWS_FOR_PRODUCT_SQL = f"SELECT * FROM event_counts WHERE product = '{
 
 def unpivot_product_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's three true counters as three named points."""
-    return cl.unpivot_summary(cl.product_summary(tables.event_counts(spark, folder), mode="latest"))
+    return cl.unpivot_metrics(cl.product_summary(tables.event_counts(spark, folder), mode="latest"))
 
 
 UNPIVOT_PRODUCT_SUMMARY_SQL = f"""

@@ -28,7 +28,7 @@ def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The continuous count run over the whole topic: final counts from its changelog."""
     out = new_folder(spark, "event-counter")
-    q = counter.start_event_counter(
+    q = counter.run_pipeline(
         topic_stream(spark, folder), f"{out}/event_counts", f"{out}/_checkpoint", RUN_TO_END
     )
     q.awaitTermination()

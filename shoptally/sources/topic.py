@@ -43,7 +43,7 @@ def read_event_stream(
     return reader.load(path)
 
 
-def publish_records(
+def publish_events(
     records: DataFrame,
     path: str | None = None,
     format: str = "parquet",

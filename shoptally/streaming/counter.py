@@ -50,7 +50,18 @@ def start(
     return writer.foreachBatch(sink).start()
 
 
-def start_event_counter(
+def write_changelog(
+    counts: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    trigger: Mapping[str, object] | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Append each micro-batch of a streaming count, in update mode, to a changelog under its batch id."""
+    return start(counts, changelog_writer(changelog), checkpoint, trigger, "update", query_name)
+
+
+def run_pipeline(
     records: DataFrame,
     changelog: str,
     checkpoint: str,
@@ -64,9 +75,7 @@ def start_event_counter(
     new checkpoint, so reusing a changelog with a fresh checkpoint would mix
     two runs.
     """
-    return start(
-        running_counts(records, dedupe_delay), changelog_writer(changelog), checkpoint, trigger, "update", query_name
-    )
+    return write_changelog(running_counts(records, dedupe_delay), changelog, checkpoint, trigger, query_name)
 
 
 def counts_from_changelog(spark: SparkSession, changelog: str) -> DataFrame:

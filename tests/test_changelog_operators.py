@@ -156,3 +156,16 @@ def test_merge_current_is_idempotent_and_order_free(spark):
         current = cl.merge_current(current, log.where(f"batch_id = {b}"))
     again = cl.merge_current(all_at_once, log.where("batch_id = 3"))
     assert rows(current) == rows(all_at_once) == rows(again)
+
+
+def test_summary_for_requested_products(spark):
+    log = changelog(spark, WORKED)
+    one = rows(cl.product_summary(log, products="3"))
+    assert one == [("3", 3, 0, 1)]
+    many = cl.product_summary(log, "sum", products=ids(spark, "3", "9", None))
+    assert rows(many) == [("3", 6, 0, 1), ("9", 0, 0, 0), (None, 0, 0, 0)]
+
+
+def test_unpivot_metrics_gives_three_points(spark):
+    points = cl.unpivot_metrics(cl.product_summary(changelog(spark, WORKED)))
+    assert rows(points.where("product = '3'"), "metric", "value") == [("cart", 0), ("purchased", 1), ("viewed", 3)]

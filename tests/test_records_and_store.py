@@ -95,3 +95,11 @@ def test_current_counts_merge_in_order(spark):
     table.merge_in_order(log, 1)
     table.merge(log.where("batch_id = 1"))
     assert rows(table.read()) == [("3", "PRODUCT_VIEWED", 4, 2), (None, None, 5, 1)]
+
+
+def test_clock_label_in_another_zone_and_pattern(spark):
+    from shoptally.functions.columns import clock_label
+
+    df = spark.createDataFrame([(T,)], "ts timestamp")
+    r = df.select(clock_label("ts"), clock_label("ts", "HH:mm", "Asia/Tokyo")).first()
+    assert tuple(r) == ("07:08:09", "16:08")

@@ -42,7 +42,7 @@ WORKED = [
 
 def run_counter(spark, source, out):
     stream = read_event_stream(spark, source, max_files_per_trigger=1)
-    q = counter.start_event_counter(stream, f"{out}/log", f"{out}/ck", {"availableNow": True})
+    q = counter.run_pipeline(stream, f"{out}/log", f"{out}/ck", {"availableNow": True})
     q.awaitTermination()
 
 

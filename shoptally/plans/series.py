@@ -23,19 +23,25 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
     return records.metric_points(tables.wire_records(spark, folder))
 
 
-def cumulative_count_series(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_count_series(
+    spark: SparkSession, folder: str, start: datetime = SERIES_START, stop: datetime = SERIES_STOP
+) -> DataFrame:
     """Each product's cumulative viewed, cart and purchased counts, sampled daily at 00:00 UTC."""
-    return series.count_series(_points(spark, folder), SERIES_START, SERIES_STOP, series.DAY)
+    return series.count_series(_points(spark, folder), start, stop, series.DAY)
 
 
-def latest_twenty_hourly_samples(spark: SparkSession, folder: str) -> DataFrame:
+def latest_twenty_hourly_samples(
+    spark: SparkSession, folder: str, start: datetime = SERIES_START, stop: datetime = SERIES_STOP
+) -> DataFrame:
     """The newest twenty points of each product and metric's hourly cumulative series."""
-    return series.count_series(_points(spark, folder), SERIES_START, SERIES_STOP, series.HOUR, newest=CHART_POINTS)
+    return series.count_series(_points(spark, folder), start, stop, series.HOUR, newest=CHART_POINTS)
 
 
-def chart_point_labels(spark: SparkSession, folder: str) -> DataFrame:
+def chart_point_labels(
+    spark: SparkSession, folder: str, start: datetime = SERIES_START, stop: datetime = SERIES_STOP
+) -> DataFrame:
     """The daily cumulative series with each point's clock label, metric name and title."""
-    return series.with_chart_labels(cumulative_count_series(spark, folder))
+    return series.with_chart_labels(cumulative_count_series(spark, folder, start, stop))
 
 
 def tracked_session_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,7 @@ def count_at(
     chunk_us: int = HOUR_US,
     weight: str | None = None,
     agg: str = "sum",
+    probe_chunks: DataFrame | None = None,
 ) -> DataFrame:
     """Each probe row with ``value`` = number of points with equal keys and ``time`` <= its own.
 
@@ -47,6 +48,10 @@ def count_at(
     unchanged. With ``weight``, points count that much instead of 1; with
     ``agg="max"``, ``value`` is the largest weight at or before the probe
     (the latest value of a counter that only grows), 0 if there is none.
+
+    ``probe_chunks`` (keys and ``_chunk``) may list the chunks that hold
+    probes, when that is cheaper to derive than from the probes themselves,
+    for instance from the start and stop of the ranges the probes sample.
     """
     if agg not in ("sum", "max"):
         raise ValueError("agg must be 'sum' or 'max'")
@@ -73,7 +78,12 @@ def count_at(
     pts = pts.withColumn("_p", F.col("_p").cast(prb.schema["_p"].dataType))
     rows = pts.unionByName(prb).withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us)))
 
-    per_chunk = rows.groupBy(*keys, "_chunk").agg(combine("_w").alias("_n"))
+    if probe_chunks is None:
+        markers = rows
+    else:
+        markers = pts.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us))).select(*keys, "_chunk", "_w")
+        markers = markers.unionByName(probe_chunks.select(*keys, "_chunk", F.lit(0).cast("long").alias("_w")))
+    per_chunk = markers.groupBy(*keys, "_chunk").agg(combine("_w").alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(
         *keys,

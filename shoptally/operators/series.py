@@ -24,7 +24,7 @@ from shoptally.functions.columns import (
     clock_label,
     utc_clock_label,
 )
-from shoptally.operators.asof import count_at
+from shoptally.operators.asof import HOUR_US, count_at
 from shoptally.schema import COUNTER_OF_METRIC, METRIC_OF_TYPE, METRICS
 
 SECOND = timedelta(seconds=1)
@@ -110,6 +110,16 @@ def valid_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
+def tracked_chunks(sessions: DataFrame, chunk_us: int = HOUR_US, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The event-time chunks each valid session's samples fall in, per metric."""
+    s = valid_sessions(sessions).select(
+        "product", epoch_micros("start").alias("_s"), epoch_micros("stop").alias("_e")
+    )
+    first = F.floor(F.col("_s") / F.lit(chunk_us))
+    last = F.floor(F.col("_e") / F.lit(chunk_us))
+    return with_metrics(s, metrics).select("product", "metric", F.explode(F.sequence(first, last)).alias("_chunk"))
+
+
 def tracked_probes(
     sessions: DataFrame,
     step: timedelta = SECOND,
@@ -139,9 +149,9 @@ def tracked_series(
     sample_ts, value.
     """
     probes = tracked_probes(sessions, step, newest, metrics)
-    tracked = probes.select("product").distinct()
+    tracked = distinct_sessions(sessions).select("product").distinct()
     pts = points_in_micros(points).join(tracked, "product", "left_semi")
-    counted = count_at(pts, probes, ["product", "metric"])
+    counted = count_at(pts, probes, ["product", "metric"], probe_chunks=tracked_chunks(sessions, metrics=metrics))
     return counted.select(
         "session_id", "product", "metric", from_epoch_micros("t_us").alias("sample_ts"), "value"
     )

@@ -91,3 +91,14 @@ def test_with_previous_matches_a_plain_lag_across_chunks(spark):
         ordered = sorted((o, v) for k, o, v in data if k == key)
         expected += [((key or ""), o, ordered[i - 1][1] if i else None) for i, (o, _) in enumerate(ordered)]
     assert got == sorted(expected)
+
+
+def test_count_at_with_given_probe_chunks(spark):
+    rng = random.Random(4)
+    pts = [(rng.choice(["a", "b"]), rng.randint(0, 400)) for _ in range(200)]
+    probes = [(k, t) for k in ["a", "b"] for t in range(100, 300, 7)]
+    p = spark.createDataFrame(pts, "k string, t_us long")
+    q = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(probes)], "k string, t_us long, i long")
+    chunks = spark.createDataFrame([(k, c) for k in ["a", "b"] for c in range(100 // 37, 300 // 37 + 1)], "k string, _chunk long")
+    got = sorted((r["k"], r["t_us"], r["value"]) for r in count_at(p, q, ["k"], chunk_us=37, probe_chunks=chunks).collect())
+    assert got == brute_count(pts, probes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.operators.records import decode_events
@@ -25,15 +26,19 @@ def start_landing(
     trigger: Mapping[str, object] | None = None,
     dedupe_delay: str | None = None,
 ) -> StreamingQuery:
-    """Append decoded records to a Parquet events folder.
+    """Append decoded records to a Parquet events folder, partitioned by UTC event date.
 
     The file sink commits each micro-batch's files in its own log, and readers
     of the folder see committed files only; with the checkpoint, a restart
-    neither loses nor repeats rows.
+    neither loses nor repeats rows. The ``event_date`` partitions let later
+    jobs skip the days they do not read.
     """
+    days = F.floor(F.unix_seconds("timestamp") / F.lit(86_400)).cast("int")
     writer = (
         decoded_records(records, dedupe_delay)
+        .withColumn("event_date", F.date_from_unix_date(days))
         .writeStream.format("parquet")
+        .partitionBy("event_date")
         .outputMode("append")
         .option("path", events)
         .option("checkpointLocation", checkpoint)

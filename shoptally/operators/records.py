@@ -97,13 +97,13 @@ QUARANTINED_COLUMNS = ("topic", "partition", "offset", "key", "value", "reason")
 PASSED_COLUMNS = ("topic", "partition", "offset", "timestamp", "eventType", "product")
 
 
-def judge_records(records: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+def validate_records(records: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Distinct records with their raw bytes, decoded text, reason and ``outcome``.
 
     ``outcome`` is ``quarantined`` or ``passed``.
     """
-    judged = with_quarantine_reason(distinct_records(records, ["key", "value", "timestamp"]), event_types)
-    return judged.select(
+    checked = with_quarantine_reason(distinct_records(records, ["key", "value", "timestamp"]), event_types)
+    return checked.select(
         "topic",
         "partition",
         "offset",
@@ -121,9 +121,9 @@ def split_quarantine(
     records: DataFrame, event_types: Sequence[str] = EVENT_TYPES
 ) -> tuple[DataFrame, DataFrame]:
     """Split distinct records into (failing records with reason, decoded good events)."""
-    judged = judge_records(records, event_types)
-    failing = judged.where(F.col("outcome") == "quarantined").select(*QUARANTINED_COLUMNS)
-    passing = judged.where(F.col("outcome") == "passed").select(*PASSED_COLUMNS)
+    checked = validate_records(records, event_types)
+    failing = checked.where(F.col("outcome") == "quarantined").select(*QUARANTINED_COLUMNS)
+    passing = checked.where(F.col("outcome") == "passed").select(*PASSED_COLUMNS)
     return failing, passing
 
 

@@ -226,6 +226,6 @@ def with_session_reason(sessions: DataFrame) -> DataFrame:
 
 def quarantine_sessions(sessions: DataFrame, table: str) -> DataFrame:
     """Write failing sessions with their reason to the ``table`` folder; return valid sessions, each once."""
-    judged = with_session_reason(sessions)
-    judged.where(F.col("reason").isNotNull()).write.parquet(table)
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    checked = with_session_reason(sessions)
+    checked.where(F.col("reason").isNotNull()).write.parquet(table)
+    return checked.where(F.col("reason").isNull()).drop("reason")

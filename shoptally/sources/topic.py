@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.schema import TOPIC, WIRE_SCHEMA
 
@@ -49,23 +50,45 @@ def publish_events(
     format: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: tuple[str, ...] = (),
-) -> None:
+    checkpoint: str | None = None,
+    trigger: Mapping[str, object] | None = None,
+) -> StreamingQuery | None:
     """Publish keyed records (``key``, ``value`` and optional columns).
 
     To a folder, the write replaces the partitions it holds, so publishing the
     same events again does not add copies. To Kafka, records go to the topic
     in ``options`` (default ``product-events``); equal keys land in the same
     topic partition.
+
+    A streaming ``records`` (for instance the event generator's stream,
+    encoded) is published continuously with a checkpoint and the handle is
+    returned: the file sink writes each micro-batch exactly once, and Kafka
+    at least once.
     """
     opts = dict(options or {})
+    if records.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming publish needs a checkpoint folder")
+        if format == "kafka":
+            opts.setdefault("topic", TOPIC)
+            writer = records.select("key", "value").writeStream.format("kafka").options(**opts)
+        else:
+            writer = records.writeStream.format(format).options(**opts).option("path", path)
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+        writer = writer.option("checkpointLocation", checkpoint)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start()
     if format == "kafka":
         opts.setdefault("topic", TOPIC)
         records.select("key", "value").write.format("kafka").options(**opts).save()
-        return
+        return None
     writer = records.write.format(format).options(**opts).mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
+    return None
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -57,3 +57,17 @@ def test_stream_agrees_with_batch(spark):
     assert ticks and ticks == set(range(len(ticks)))
     batch = rows(generate_events(spark, len(ticks), n_products=9, seed=5), "tick", "eventType", "product")
     assert streamed == batch
+
+
+def test_generated_stream_publishes_as_readable_records(spark, scratch):
+    from shoptally.sources.topic import publish_events
+
+    stream = encode_events(generate_event_stream(spark, n_products=4, seed=2, rows_per_batch=30), keep=("tick",))
+    q = publish_events(stream, f"{scratch}/topic", checkpoint=f"{scratch}/ck", trigger={"availableNow": True})
+    q.awaitTermination()
+    back = decode_events(spark.read.parquet(f"{scratch}/topic"), keep=("tick",))
+    n_ticks = back.select("tick").distinct().count()
+    assert back.count() == 3 * n_ticks
+    assert rows(back, "tick", "eventType", "product") == rows(
+        generate_events(spark, n_ticks, n_products=4, seed=2), "tick", "eventType", "product"
+    )

@@ -4,17 +4,19 @@ A session's sample at ``start + k`` seconds counts its product's events of
 a metric up to that time, history before the start included. Two stateful
 counts carry that, each appending its changed cells per micro-batch:
 
-* chunk counts: events per (product, metric, hour chunk) of event time;
-* session increments: events inside a session's chunks, per (session,
-  metric, first sample k that sees them), from a stream-static join of the
-  records with the sessions on (product, chunk).
-
-A record joins only the sessions of its product whose hours it falls in, so
-the join never pairs a record with every session of its product. A sample is
-then the chunk counts before the session's first chunk plus the session's
-increments up to k, both read off with as-of running sums. Late records update
-the cells of their own time, so the result does not depend on arrival order
-or micro-batch boundaries.
+* chunk counts: events per (product, metric, hour chunk) of event time, the
+  history any session may need;
+* fine counts: events per (product, metric, millisecond), kept only for
+  the hours some session covers, found by a left-semi stream-static join
+  with the sessions' (product, hour) pairs. A record is kept at most once,
+  however many sessions watch its product.
+
+Reading the series adds, per session, the chunk counts before its first
+hour to the fine counts up to each sample, both taken with as-of running
+sums. Session starts are whole milliseconds, so counting events by their
+millisecond ceiling is exact. Late records update the cells of their own
+time, so the result does not depend on arrival order or micro-batch
+boundaries.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptally.functions.columns import epoch_micros, first_sample_at_or_after, from_epoch_micros
+from shoptally.functions.columns import epoch_micros, from_epoch_micros
 from shoptally.operators.asof import HOUR_US, count_at
 from shoptally.operators.changelog import latest_of_key
 from shoptally.operators.records import classify_events, decode_events
-from shoptally.operators.series import SECOND, micros, sample_grid, valid_sessions, with_metrics
+from shoptally.operators.series import SECOND, micros, sample_grid, tracked_chunks, valid_sessions, with_metrics
 from shoptally.sources.changelog import changelog_writer, read_batches
 from shoptally.streaming.counter import distinct_stream, start
 
@@ -45,11 +47,11 @@ CHUNK_COUNTS_SCHEMA = T.StructType(
     ]
 )
 
-INCREMENTS_SCHEMA = T.StructType(
+FINE_COUNTS_SCHEMA = T.StructType(
     [
-        T.StructField("session_id", T.LongType(), True),
+        T.StructField("product", T.StringType(), True),
         T.StructField("metric", T.StringType(), True),
-        T.StructField("k", T.LongType(), True),
+        T.StructField("t_ms", T.LongType(), True),
         T.StructField("eventCount", T.LongType(), True),
         T.StructField("batch_id", T.LongType(), True),
     ]
@@ -76,28 +78,21 @@ def start_session_series(
     sessions: DataFrame,
     folder: str,
     trigger: Mapping[str, object] | None = None,
-    step: timedelta = SECOND,
     chunk_us: int = HOUR_US,
     dedupe_delay: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both counts, with changelogs and checkpoints under ``folder``."""
-    events = _metric_events(records, dedupe_delay)
-    chunk_counts = events.groupBy(
-        "product", "metric", F.floor(F.col("t_us") / F.lit(chunk_us)).alias("chunk")
-    ).agg(F.count(F.lit(1)).alias("eventCount"))
-
-    chunks = session_chunks(sessions, chunk_us)
-    joined = events.withColumn("chunk", F.floor(F.col("t_us") / F.lit(chunk_us))).join(
-        chunks, ["product", "chunk"]
-    )
-    increments = (
-        joined.where(F.col("t_us") <= F.col("stop_us"))
-        .withColumn("k", first_sample_at_or_after(F.col("t_us"), F.col("start_us"), micros(step)))
-        .groupBy("session_id", "metric", "k")
+    events = _metric_events(records, dedupe_delay).withColumn("chunk", F.floor(F.col("t_us") / F.lit(chunk_us)))
+    chunk_counts = events.groupBy("product", "metric", "chunk").agg(F.count(F.lit(1)).alias("eventCount"))
+
+    covered = session_chunks(sessions, chunk_us).select("product", "chunk").distinct()
+    fine_counts = (
+        events.join(covered, ["product", "chunk"], "left_semi")
+        .groupBy("product", "metric", F.ceil(F.col("t_us") / F.lit(1000)).cast("long").alias("t_ms"))
         .agg(F.count(F.lit(1)).alias("eventCount"))
     )
     q1 = start(chunk_counts, changelog_writer(f"{folder}/chunk_counts"), f"{folder}/_checkpoints/chunks", trigger)
-    q2 = start(increments, changelog_writer(f"{folder}/increments"), f"{folder}/_checkpoints/increments", trigger)
+    q2 = start(fine_counts, changelog_writer(f"{folder}/fine_counts"), f"{folder}/_checkpoints/fine", trigger)
     return q1, q2
 
 
@@ -114,31 +109,38 @@ def series_from_changelogs(
     newest: int | None = None,
 ) -> DataFrame:
     """The sessions' series as of the latest committed micro-batch."""
-    chunk_counts = _latest(read_batches(spark, f"{folder}/chunk_counts", CHUNK_COUNTS_SCHEMA), ["product", "metric", "chunk"])
-    increments = _latest(read_batches(spark, f"{folder}/increments", INCREMENTS_SCHEMA), ["session_id", "metric", "k"])
+    keys = ["product", "metric"]
+    chunk_points = _latest(
+        read_batches(spark, f"{folder}/chunk_counts", CHUNK_COUNTS_SCHEMA), ["product", "metric", "chunk"]
+    ).select(*keys, (F.col("chunk") * chunk_us).alias("t_us"), "eventCount")
+    fine_points = _latest(
+        read_batches(spark, f"{folder}/fine_counts", FINE_COUNTS_SCHEMA), ["product", "metric", "t_ms"]
+    ).select(*keys, (F.col("t_ms") * 1000).alias("t_us"), "eventCount")
 
     s = valid_sessions(sessions).select(
         "session_id", "product", epoch_micros("start").alias("start_us"), epoch_micros("stop").alias("stop_us")
     )
     per_metric = with_metrics(s)
-    before_probes = per_metric.select(
-        "product", "metric", "session_id", (F.floor(F.col("start_us") / F.lit(chunk_us)) * chunk_us - 1).alias("t_us")
+    # Just before the session's first hour: all history there comes from chunk counts,
+    # and fine counts before it (kept for other sessions) must not count twice.
+    edge = per_metric.select(
+        *keys, "session_id", (F.floor(F.col("start_us") / F.lit(chunk_us)) * chunk_us - 1).alias("t_us")
     )
-    history = count_at(
-        chunk_counts.select("product", "metric", (F.col("chunk") * chunk_us).alias("t_us"), "eventCount"),
-        before_probes,
-        ["product", "metric"],
-        weight="eventCount",
-    ).select("session_id", "metric", F.lit(0).cast("long").alias("t_us"), F.col("value").alias("eventCount"))
-
-    steps = increments.select("session_id", "metric", F.col("k").alias("t_us"), "eventCount").unionByName(history)
+    history = count_at(chunk_points, edge, keys, weight="eventCount").withColumnRenamed("value", "_history")
+    overlap = count_at(fine_points, edge, keys, weight="eventCount").withColumnRenamed("value", "_overlap")
+    base = history.join(overlap.select("session_id", "metric", "_overlap"), ["session_id", "metric"]).select(
+        "session_id", "metric", (F.col("_history") - F.col("_overlap")).alias("_base")
+    )
+
     grid = sample_grid(per_metric, F.col("start_us"), F.col("stop_us"), micros(step), newest)
-    probes = grid.select("session_id", "metric", F.col("k").alias("t_us"), "product", "start_us")
-    valued = count_at(steps, probes, ["session_id", "metric"], weight="eventCount", chunk_us=3600)
-    return valued.select(
+    probes = grid.select(*keys, "t_us", "session_id")
+    fine = count_at(
+        fine_points, probes, keys, weight="eventCount", probe_chunks=tracked_chunks(sessions, chunk_us)
+    )
+    return fine.join(base, ["session_id", "metric"]).select(
         "session_id",
         "product",
         "metric",
-        from_epoch_micros(F.col("start_us") + F.col("t_us") * micros(step)).alias("sample_ts"),
-        "value",
+        from_epoch_micros("t_us").alias("sample_ts"),
+        (F.col("value") + F.col("_base")).alias("value"),
     )

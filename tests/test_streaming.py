@@ -158,3 +158,37 @@ def test_streamed_session_series_matches_batch_with_late_records(spark, scratch)
     assert rows(streamed) == rows(batch)
     viewed_1 = [v for _, v in rows(batch.where("session_id = 1 AND metric = 'viewed'"), "sample_ts", "value")]
     assert viewed_1 == [2, 2, 2, 2, 3, 3, 4]
+
+
+def _add_batch(spark, folder, name, batch, mtime):
+    part = f"{folder}-parts/{name}"
+    spark.createDataFrame(batch, WIRE_SCHEMA).coalesce(1).write.parquet(part)
+    for n in os.listdir(part):
+        if n.endswith(".parquet"):
+            os.link(f"{part}/{n}", f"{folder}/{name}.parquet")
+            os.utime(f"{folder}/{name}.parquet", (mtime, mtime))
+
+
+def test_product_summary_and_session_series_continue_after_restart(spark, scratch):
+    sessions = spark.createDataFrame(
+        [(1, "3", T0, T0 + timedelta(seconds=4))], "session_id long, product string, start timestamp, stop timestamp"
+    )
+    src_folder = f"{scratch}/in"
+    stage(spark, src_folder, WORKED[:1])
+
+    def run():
+        src = read_event_stream(spark, src_folder, max_files_per_trigger=1)
+        summary.start_product_summary(src, f"{scratch}/s", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
+        src = read_event_stream(spark, src_folder, max_files_per_trigger=1)
+        for q in session_series.start_session_series(src, sessions, f"{scratch}/ss", {"availableNow": True}):
+            q.awaitTermination()
+
+    run()
+    for i, batch in enumerate(WORKED[1:], start=1):
+        _add_batch(spark, src_folder, f"batch-{i:04d}", batch, 1_950_000_000 + i)
+    run()
+    assert rows(summary.current_summary(spark, f"{scratch}/s")) == [
+        ("0", 0, 0, 2), ("1", 0, 2, 0), ("3", 3, 0, 1), ("4", 0, 1, 0)
+    ]
+    viewed = session_series.series_from_changelogs(spark, sessions, f"{scratch}/ss").where("metric = 'viewed'")
+    assert [v for _, v in rows(viewed, "sample_ts", "value")] == [1, 2, 3, 3, 3]

@@ -210,3 +210,29 @@ FROM (SELECT *, floor((epoch_us("timestamp") - epoch_us(TIMESTAMPTZ '{BACKFILL_E
       FROM ({DECODED}))
 GROUP BY product, eventType, batch_id
 """
+
+
+def late_record_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, how many records arrived late and by how much at most.
+
+    A record is late when a record at a lower offset of its partition has a
+    later timestamp; the largest gap is the delay a watermark needs to lose
+    no records.
+    """
+    from shoptally.operators.lateness import lateness_profile
+
+    return lateness_profile(tables.wire_records(spark, folder))
+
+
+LATE_RECORD_PROFILE_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset", epoch_us("timestamp") AS ts_us,
+         max(epoch_us("timestamp")) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_us
+  FROM (SELECT DISTINCT * FROM wire_records)),
+l AS (SELECT *, floor(greatest(coalesce(before_us, 0) - ts_us, 0) / 1000)::BIGINT AS lateness_ms FROM r)
+SELECT topic, "partition", count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE lateness_ms > 0)::BIGINT AS late_records,
+       max(lateness_ms)::BIGINT AS max_lateness_ms
+FROM l GROUP BY topic, "partition"
+"""

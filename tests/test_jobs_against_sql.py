@@ -16,6 +16,7 @@ JOBS = [
     (topic.duplicate_wire_records, topic.DUPLICATE_WIRE_RECORDS_SQL),
     (topic.product_catalogue_from_events, topic.PRODUCT_CATALOGUE_FROM_EVENTS_SQL),
     (topic.backfill_changelog_daily, topic.BACKFILL_CHANGELOG_DAILY_SQL),
+    (topic.late_record_profile, topic.LATE_RECORD_PROFILE_SQL),
     (changelog.latest_counts, changelog.LATEST_COUNTS_SQL),
     (changelog.product_summary_latest, changelog.PRODUCT_SUMMARY_LATEST_SQL),
     (changelog.product_summary_sum_mode, changelog.PRODUCT_SUMMARY_SUM_MODE_SQL),

@@ -103,3 +103,26 @@ def test_clock_label_in_another_zone_and_pattern(spark):
     df = spark.createDataFrame([(T,)], "ts timestamp")
     r = df.select(clock_label("ts"), clock_label("ts", "HH:mm", "Asia/Tokyo")).first()
     assert tuple(r) == ("07:08:09", "16:08")
+
+
+def test_record_lateness_against_earlier_offsets(spark):
+    from datetime import timedelta
+
+    from shoptally.operators.lateness import lateness_profile, record_lateness
+
+    # Made-up partition 0: offset 2 is 5 s older than offset 1; offset 3 is on time.
+    data = [
+        (b"PRODUCT_VIEWED", b"1", "product-events", 0, 0, T, 0),
+        (b"PRODUCT_VIEWED", b"1", "product-events", 0, 1, T + timedelta(seconds=10), 0),
+        (b"PRODUCT_VIEWED", b"1", "product-events", 0, 2, T + timedelta(seconds=5), 0),
+        (b"PRODUCT_VIEWED", b"1", "product-events", 0, 2, T + timedelta(seconds=5), 0),
+        (b"PRODUCT_VIEWED", b"1", "product-events", 0, 3, T + timedelta(seconds=11), 0),
+        (b"PRODUCT_VIEWED", b"1", "product-events", 1, 0, T, 0),
+    ]
+    wire = spark.createDataFrame(data, WIRE_SCHEMA)
+    assert rows(record_lateness(wire, offsets_per_chunk=2), "partition", "offset", "lateness_ms") == [
+        (0, 0, 0), (0, 1, 0), (0, 2, 5000), (0, 3, 0), (1, 0, 0)
+    ]
+    assert rows(lateness_profile(wire), "partition", "records", "late_records", "max_lateness_ms") == [
+        (0, 4, 1, 5000), (1, 1, 0, 0)
+    ]

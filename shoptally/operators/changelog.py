@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions.columns import metric_of
+from shoptally.functions.columns import metric_of, summary_json
 from shoptally.operators.keys import full_join_on_keys
 from shoptally.operators.ordered import with_previous
 from shoptally.schema import COUNT_KEY, COUNTER_OF_METRIC, METRIC_OF_TYPE
@@ -151,8 +151,6 @@ def summaries_for(
 
 def summaries_to_json(summary: DataFrame, keep: Sequence[str] = ("product",)) -> DataFrame:
     """Each summary as the dashboard's JSON document, next to the ``keep`` columns."""
-    from shoptally.functions.columns import summary_json
-
     return summary.select(
         *keep, summary_json("viewed_count", "cart_count", "purchased_count").alias("json")
     )

@@ -135,5 +135,5 @@ def quarantine(records: DataFrame, table: str, event_types: Sequence[str] = EVEN
     the share of bad records.
     """
     failing, passing = split_quarantine(records, event_types)
-    failing.write.parquet(table)
+    failing.hint("rebalance").write.parquet(table)
     return passing

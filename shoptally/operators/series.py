@@ -227,5 +227,5 @@ def with_session_reason(sessions: DataFrame) -> DataFrame:
 def quarantine_sessions(sessions: DataFrame, table: str) -> DataFrame:
     """Write failing sessions with their reason to the ``table`` folder; return valid sessions, each once."""
     checked = with_session_reason(sessions)
-    checked.where(F.col("reason").isNotNull()).write.parquet(table)
+    checked.where(F.col("reason").isNotNull()).hint("rebalance").write.parquet(table)
     return checked.where(F.col("reason").isNull()).drop("reason")

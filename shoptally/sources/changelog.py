@@ -4,6 +4,11 @@ Rows are written partitioned by ``batch_id`` with dynamic partition
 overwrite, so writing a micro-batch again (a retry after a failure, or a
 re-run of a backfilled day) replaces that batch's rows instead of adding a
 second copy. Readers see the ``batch_id`` partition column as a long.
+
+Before writing, rows are rebalanced on the partition column: adaptive
+execution then sizes the files (coalescing small tasks, splitting a batch too
+large for one), instead of every task writing a small file into every batch
+it holds.
 """
 
 from __future__ import annotations
@@ -20,7 +25,8 @@ from shoptally.schema import CHANGELOG_SCHEMA
 def write_batches(rows: DataFrame, path: str, partition_by: Sequence[str] = ("batch_id",)) -> None:
     """Write rows that carry their batch id, replacing only the batches they hold."""
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -49,7 +49,7 @@ class CatalogTable:
     def replace_with(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder, then point the table at it. Returns the folder."""
         target = new_folder(self.spark, self.name)
-        rows.select(*self.schema.fieldNames()).write.parquet(target)
+        rows.select(*self.schema.fieldNames()).hint("rebalance").write.parquet(target)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(target)}")
         self.spark.catalog.refreshTable(self.name)
         return target

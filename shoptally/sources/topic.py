@@ -84,7 +84,8 @@ def publish_events(
         opts.setdefault("topic", TOPIC)
         records.select("key", "value").write.format("kafka").options(**opts).save()
         return None
-    writer = records.write.format(format).options(**opts).mode("overwrite")
+    balanced = records.hint("rebalance", *partition_by) if partition_by else records.hint("rebalance")
+    writer = balanced.write.format(format).options(**opts).mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)

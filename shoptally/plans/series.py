@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.operators import records, series
-from shoptally.plans.duck import DECODED, KNOWN_TYPES, METRIC_CASE
+from shoptally.plans.duck import DISTINCT_RECORDS, text_of
 from shoptally.sources import tables
 from shoptally.sources.workspace import new_folder
 
@@ -85,12 +85,26 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
+# Products are matched on their bytes, never on text: bytes that are not UTF-8
+# only render as U+FFFD and must not meet a product typed with that character.
+_BYTES_KEY = "CASE WHEN value IS NULL THEN 'N' ELSE 'V' || hex(value) END"
+
 # Known-type points with the running count at each, ties sharing the count.
 _POINTS_SQL = f"""
-SELECT CASE WHEN product IS NULL THEN 'N' ELSE 'V' || product END AS pkey, metric, ts,
-       count(*) OVER (PARTITION BY product, metric ORDER BY ts RANGE UNBOUNDED PRECEDING) AS n
-FROM (SELECT product, {METRIC_CASE} AS metric, "timestamp" AS ts FROM ({DECODED})
-      WHERE eventType IN {KNOWN_TYPES})
+SELECT pkey, metric, ts,
+       count(*) OVER (PARTITION BY pkey, metric ORDER BY ts RANGE UNBOUNDED PRECEDING) AS n
+FROM (SELECT {_BYTES_KEY} AS pkey,
+             CASE WHEN key = 'PRODUCT_VIEWED'::BLOB THEN 'viewed'
+                  WHEN key = 'PRODUCT_ADDED_TO_CART'::BLOB THEN 'cart'
+                  WHEN key = 'PRODUCT_PURCHASED'::BLOB THEN 'purchased' END AS metric,
+             "timestamp" AS ts
+      FROM ({DISTINCT_RECORDS}))
+WHERE metric IS NOT NULL
+"""
+
+_METRIC_PRODUCTS_SQL = f"""
+SELECT DISTINCT {text_of('value')} AS product, {_BYTES_KEY} AS pkey FROM ({DISTINCT_RECORDS})
+WHERE key IN ('PRODUCT_VIEWED'::BLOB, 'PRODUCT_ADDED_TO_CART'::BLOB, 'PRODUCT_PURCHASED'::BLOB)
 """
 
 _METRICS_SQL = "(VALUES ('viewed'), ('cart'), ('purchased')) m(metric)"
@@ -100,8 +114,8 @@ def _grid_series_sql(first: str, step: str) -> str:
     return f"""
 WITH p AS ({_POINTS_SQL}),
 g AS (
-  SELECT product, CASE WHEN product IS NULL THEN 'N' ELSE 'V' || product END AS pkey, m.metric, s.sample_ts
-  FROM (SELECT DISTINCT product FROM ({DECODED}) WHERE eventType IN {KNOWN_TYPES}),
+  SELECT product, pkey, m.metric, s.sample_ts
+  FROM ({_METRIC_PRODUCTS_SQL}),
        {_METRICS_SQL},
        generate_series(TIMESTAMPTZ '{first}', TIMESTAMPTZ '2026-03-30 00:00:00+00', INTERVAL {step}) s(sample_ts))
 SELECT g.product, g.metric, g.sample_ts, coalesce(p.n, 0)::BIGINT AS value
@@ -133,7 +147,7 @@ def _session_series_sql(newest: int | None) -> str:
 WITH p AS ({_POINTS_SQL}),
 s AS (SELECT *, floor((epoch_us(stop) - epoch_us(start)) / 1000000)::BIGINT AS last_k FROM ({_VALID_SESSIONS_SQL})),
 g AS (
-  SELECT session_id, product, 'V' || product AS pkey, m.metric,
+  SELECT session_id, product, 'V' || hex(encode(product)) AS pkey, m.metric,
          make_timestamptz(epoch_us(start) + k * 1000000) AS sample_ts
   FROM s, {_METRICS_SQL}, generate_series({first}, last_k) t(k))
 SELECT g.session_id, g.product, g.metric, g.sample_ts, coalesce(p.n, 0)::BIGINT AS value

@@ -72,6 +72,5 @@ def stream_tracked_session_series(spark: SparkSession, folder: str) -> DataFrame
     """Tracked-session series kept current by a stream over the topic."""
     out = new_folder(spark, "session-series")
     sessions = tables.tracking_sessions(spark, folder)
-    for q in session_series.start_session_series(topic_stream(spark, folder), sessions, out, RUN_TO_END):
-        q.awaitTermination()
+    session_series.start_session_series(topic_stream(spark, folder), sessions, out, RUN_TO_END).awaitTermination()
     return session_series.series_from_changelogs(spark, sessions, out)

@@ -1,22 +1,24 @@
 """Tracked-session series kept up to date as records stream in.
 
 A session's sample at ``start + k`` seconds counts its product's events of
-a metric up to that time, history before the start included. Two stateful
-counts carry that, each appending its changed cells per micro-batch:
-
-* chunk counts: events per (product, metric, hour chunk) of event time, the
-  history any session may need;
-* fine counts: events per (product, metric, millisecond), kept only for
-  the hours some session covers, found by a left-semi stream-static join
-  with the sessions' (product, hour) pairs. A record is kept at most once,
-  however many sessions watch its product.
-
-Reading the series adds, per session, the chunk counts before its first
-hour to the fine counts up to each sample, both taken with as-of running
-sums. Session starts are whole milliseconds, so counting events by their
-millisecond ceiling is exact. Late records update the cells of their own
-time, so the result does not depend on arrival order or micro-batch
-boundaries.
+a metric up to that time, history before the start included. One stream
+de-duplicates the records; each micro-batch then writes, under its batch id,
+what it adds:
+
+* chunk counts: its events per (product, metric, hour chunk) of event time,
+  the history any session may need;
+* fine counts: its events per (product, metric, millisecond), for the hours
+  some session covers, found by a left-semi join with the sessions'
+  (product, hour) pairs. A record is kept at most once, however many
+  sessions watch its product.
+
+Totals are sums over batches, so the only streaming state is the
+de-duplication; a replayed batch overwrites its own partition. Reading the
+series adds, per session, the chunk counts before its first hour to the fine
+counts up to each sample, both taken with as-of running sums. Session starts
+are whole milliseconds, so counting events by their millisecond ceiling is
+exact. Late records add to the cells of their own time, so the result does
+not depend on arrival order or micro-batch boundaries.
 """
 
 from __future__ import annotations
@@ -28,13 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from shoptally.functions.columns import epoch_micros, from_epoch_micros
 from shoptally.operators.asof import HOUR_US, count_at
-from shoptally.operators.changelog import latest_of_key
 from shoptally.operators.records import classify_events, decode_events
 from shoptally.operators.series import SECOND, micros, sample_grid, tracked_chunks, valid_sessions, with_metrics
-from shoptally.sources.changelog import changelog_writer, read_batches
+from shoptally.sources.changelog import read_batches, write_batch
 from shoptally.streaming.counter import distinct_stream, start
 
 CHUNK_COUNTS_SCHEMA = T.StructType(
@@ -80,24 +82,30 @@ def start_session_series(
     trigger: Mapping[str, object] | None = None,
     chunk_us: int = HOUR_US,
     dedupe_delay: str | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both counts, with changelogs and checkpoints under ``folder``."""
+) -> StreamingQuery:
+    """Start the stream, with its per-batch counts and checkpoint under ``folder``."""
     events = _metric_events(records, dedupe_delay).withColumn("chunk", F.floor(F.col("t_us") / F.lit(chunk_us)))
-    chunk_counts = events.groupBy("product", "metric", "chunk").agg(F.count(F.lit(1)).alias("eventCount"))
 
-    covered = session_chunks(sessions, chunk_us).select("product", "chunk").distinct()
-    fine_counts = (
-        events.join(covered, ["product", "chunk"], "left_semi")
-        .groupBy("product", "metric", F.ceil(F.col("t_us") / F.lit(1000)).cast("long").alias("t_ms"))
-        .agg(F.count(F.lit(1)).alias("eventCount"))
-    )
-    q1 = start(chunk_counts, changelog_writer(f"{folder}/chunk_counts"), f"{folder}/_checkpoints/chunks", trigger)
-    q2 = start(fine_counts, changelog_writer(f"{folder}/fine_counts"), f"{folder}/_checkpoints/fine", trigger)
-    return q1, q2
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            chunk_counts = batch.groupBy("product", "metric", "chunk").agg(F.count(F.lit(1)).alias("eventCount"))
+            write_batch(chunk_counts, batch_id, f"{folder}/chunk_counts")
+            covered = session_chunks(sessions, chunk_us).select("product", "chunk").distinct()
+            fine_counts = (
+                batch.join(covered, ["product", "chunk"], "left_semi")
+                .groupBy("product", "metric", F.ceil(F.col("t_us") / F.lit(1000)).cast("long").alias("t_ms"))
+                .agg(F.count(F.lit(1)).alias("eventCount"))
+            )
+            write_batch(fine_counts, batch_id, f"{folder}/fine_counts")
+        finally:
+            batch.unpersist()
+
+    return start(events, write, f"{folder}/_checkpoint", trigger, output_mode="append")
 
 
-def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(latest_of_key().alias("eventCount"))
+def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("eventCount").alias("eventCount"))
 
 
 def series_from_changelogs(
@@ -110,10 +118,10 @@ def series_from_changelogs(
 ) -> DataFrame:
     """The sessions' series as of the latest committed micro-batch."""
     keys = ["product", "metric"]
-    chunk_points = _latest(
+    chunk_points = _totals(
         read_batches(spark, f"{folder}/chunk_counts", CHUNK_COUNTS_SCHEMA), ["product", "metric", "chunk"]
     ).select(*keys, (F.col("chunk") * chunk_us).alias("t_us"), "eventCount")
-    fine_points = _latest(
+    fine_points = _totals(
         read_batches(spark, f"{folder}/fine_counts", FINE_COUNTS_SCHEMA), ["product", "metric", "t_ms"]
     ).select(*keys, (F.col("t_ms") * 1000).alias("t_us"), "eventCount")
 

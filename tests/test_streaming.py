@@ -148,8 +148,7 @@ def test_streamed_session_series_matches_batch_with_late_records(spark, scratch)
         "session_id long, product string, start timestamp, stop timestamp",
     )
     src = read_event_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
-    for q in session_series.start_session_series(src, sessions, f"{scratch}/ss", {"availableNow": True}):
-        q.awaitTermination()
+    session_series.start_session_series(src, sessions, f"{scratch}/ss", {"availableNow": True}).awaitTermination()
     streamed = session_series.series_from_changelogs(spark, sessions, f"{scratch}/ss")
     from shoptally.operators.records import metric_points
 
@@ -180,8 +179,7 @@ def test_product_summary_and_session_series_continue_after_restart(spark, scratc
         src = read_event_stream(spark, src_folder, max_files_per_trigger=1)
         summary.start_product_summary(src, f"{scratch}/s", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
         src = read_event_stream(spark, src_folder, max_files_per_trigger=1)
-        for q in session_series.start_session_series(src, sessions, f"{scratch}/ss", {"availableNow": True}):
-            q.awaitTermination()
+        session_series.start_session_series(src, sessions, f"{scratch}/ss", {"availableNow": True}).awaitTermination()
 
     run()
     for i, batch in enumerate(WORKED[1:], start=1):

@@ -236,11 +236,11 @@ def consistency_violations(changelog: DataFrame) -> DataFrame:
     """
     per_batch = changelog.groupBy(*COUNT_KEY, "batch_id").agg(
         F.max("eventCount").alias("eventCount"),
-        F.count_distinct("eventCount").alias("_values"),
+        F.min("eventCount").alias("_least"),
     )
     prev = with_previous(per_batch, COUNT_KEY, "batch_id", "eventCount", "_prev")
     per_key = prev.groupBy(*COUNT_KEY).agg(
-        F.count_if(F.col("_values") > 1).cast("long").alias("conflicting_batches"),
+        F.count_if(F.col("_least") != F.col("eventCount")).cast("long").alias("conflicting_batches"),
         F.count_if(F.col("eventCount") < F.col("_prev")).cast("long").alias("drops"),
     )
     return per_key.where((F.col("conflicting_batches") > 0) | (F.col("drops") > 0))

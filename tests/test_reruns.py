@@ -17,3 +17,23 @@ def test_backfilling_again_replaces_each_day(spark, data_dir, scratch):
     once = rows(topic.backfill_changelog_daily(spark, folder, f"{scratch}/log"))
     twice = rows(topic.backfill_changelog_daily(spark, folder, f"{scratch}/log"))
     assert once == twice
+
+
+def test_lookups_over_an_empty_changelog_give_zeros_and_a_missing_one_fails(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from shoptally.plans import lookups
+    from shoptally.schema import CHANGELOG_SCHEMA, LOOKUP_SCHEMA
+
+    spark.createDataFrame([(1, None, "3"), (2, None, None)], LOOKUP_SCHEMA).write.parquet(
+        f"{scratch}/store/product_lookups.parquet"
+    )
+    with pytest.raises(AnalysisException):
+        lookups.product_lookup_responses(spark, f"{scratch}/store").collect()
+    spark.createDataFrame([], CHANGELOG_SCHEMA).write.parquet(f"{scratch}/store/event_counts.parquet")
+    got = rows(lookups.product_lookup_responses(spark, f"{scratch}/store"), "lookup_id", "viewed_count", "json")
+    assert got == [
+        (1, 0, '{"cart_count":0,"purchased_count":0,"viewed_count":0}'),
+        (2, 0, '{"cart_count":0,"purchased_count":0,"viewed_count":0}'),
+    ]

@@ -190,3 +190,17 @@ def test_product_summary_and_session_series_continue_after_restart(spark, scratc
     ]
     viewed = session_series.series_from_changelogs(spark, sessions, f"{scratch}/ss").where("metric = 'viewed'")
     assert [v for _, v in rows(viewed, "sample_ts", "value")] == [1, 2, 3, 3, 3]
+
+
+def test_bounded_dedupe_counts_copies_within_the_delay_once(spark, scratch):
+    batches = [
+        [record(0, V, b"3", 0), record(1, V, b"3", 60)],
+        [record(1, V, b"3", 60), record(2, V, b"3", 120)],
+    ]
+    stage(spark, f"{scratch}/in", batches)
+    stream = read_event_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    q = counter.run_pipeline(
+        stream, f"{scratch}/log", f"{scratch}/ck", {"availableNow": True}, dedupe_delay="1 hour"
+    )
+    q.awaitTermination()
+    assert rows(counter.counts_from_changelog(spark, f"{scratch}/log"), "eventCount") == [(3,)]

@@ -22,10 +22,21 @@ from pyspark.sql import types as T
 from shoptally.schema import CHANGELOG_SCHEMA
 
 
-def write_batches(rows: DataFrame, path: str, partition_by: Sequence[str] = ("batch_id",)) -> None:
-    """Write rows that carry their batch id, replacing only the batches they hold."""
+def write_batches(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = ("batch_id",),
+    sort_by: Sequence[str] = ("product",),
+) -> None:
+    """Write rows that carry their batch id, replacing only the batches they hold.
+
+    Within each file rows are sorted by ``sort_by`` (when present), so Parquet
+    row-group statistics let a filter on one product skip most of a batch.
+    """
+    order = [c for c in sort_by if c in rows.columns]
     (
         rows.hint("rebalance", *partition_by)
+        .sortWithinPartitions(*partition_by, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

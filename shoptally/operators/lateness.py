@@ -19,7 +19,7 @@ from shoptally.functions.columns import epoch_micros
 from shoptally.operators.asof import count_at
 from shoptally.operators.records import distinct_records
 
-OFFSETS_PER_CHUNK = 1 << 20
+OFFSETS_PER_CHUNK = 1 << 16
 
 
 def record_lateness(records: DataFrame, offsets_per_chunk: int = OFFSETS_PER_CHUNK) -> DataFrame:

@@ -70,23 +70,30 @@ class CurrentCounts:
 
     Each merge reads the table, applies :func:`merge_current` and swaps the
     result in; merging a batch twice, or out of order, leaves it unchanged.
+    The table is registered by its first merge; until then it reads as empty.
     """
 
-    def __init__(self, table: CatalogTable):
-        self.table = table
+    def __init__(self, spark: SparkSession, name: str = "current_counts"):
+        self.spark, self.name, self.table = spark, name, None
 
     @classmethod
     def create(cls, spark: SparkSession, name: str = "current_counts") -> "CurrentCounts":
-        path = new_folder(spark, name)
-        spark.createDataFrame([], CURRENT_COUNTS_SCHEMA).write.parquet(path)
-        return cls(CatalogTable.over(spark, path, name, CURRENT_COUNTS_SCHEMA))
+        return cls(spark, name)
 
     def read(self) -> DataFrame:
+        if self.table is None:
+            return self.spark.createDataFrame([], CURRENT_COUNTS_SCHEMA)
         return self.table.read()
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert changelog rows (product, eventType, eventCount, batch_id)."""
-        self.table.replace_with(merge_current(self.read(), changes))
+        merged = merge_current(self.read(), changes)
+        if self.table is None:
+            path = new_folder(self.spark, self.name)
+            merged.select(*CURRENT_COUNTS_SCHEMA.fieldNames()).hint("rebalance").write.parquet(path)
+            self.table = CatalogTable.over(self.spark, path, self.name, CURRENT_COUNTS_SCHEMA)
+        else:
+            self.table.replace_with(merged)
 
     def merge_in_order(self, changelog: DataFrame, batches_per_merge: int) -> None:
         """Merge the changelog in ascending ranges of ``batches_per_merge`` batch ids."""

@@ -143,7 +143,12 @@ def series_from_changelogs(
     grid = sample_grid(per_metric, F.col("start_us"), F.col("stop_us"), micros(step), newest)
     probes = grid.select(*keys, "t_us", "session_id")
     fine = count_at(
-        fine_points, probes, keys, weight="eventCount", probe_chunks=tracked_chunks(sessions, chunk_us)
+        fine_points,
+        probes,
+        keys,
+        weight="eventCount",
+        chunk_us=chunk_us,
+        probe_chunks=tracked_chunks(sessions, chunk_us),
     )
     return fine.join(base, ["session_id", "metric"]).select(
         "session_id",

@@ -204,3 +204,17 @@ def test_bounded_dedupe_counts_copies_within_the_delay_once(spark, scratch):
     )
     q.awaitTermination()
     assert rows(counter.counts_from_changelog(spark, f"{scratch}/log"), "eventCount") == [(3,)]
+
+
+def test_session_series_with_another_chunk_size(spark, scratch):
+    stage(spark, f"{scratch}/in", WORKED)
+    sessions = spark.createDataFrame(
+        [(1, "3", T0, T0 + timedelta(seconds=4))], "session_id long, product string, start timestamp, stop timestamp"
+    )
+    src = read_event_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    ten_min = 600_000_000
+    session_series.start_session_series(
+        src, sessions, f"{scratch}/ss", {"availableNow": True}, chunk_us=ten_min
+    ).awaitTermination()
+    got = session_series.series_from_changelogs(spark, sessions, f"{scratch}/ss", chunk_us=ten_min)
+    assert [v for _, v in rows(got.where("metric = 'viewed'"), "sample_ts", "value")] == [1, 2, 3, 3, 3]

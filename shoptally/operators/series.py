@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.columns import (
+    clock_label,
     epoch_micros,
+    first_sample_at_or_after,
     from_epoch_micros,
     metric_label,
     metric_title,
-    clock_label,
     utc_clock_label,
 )
 from shoptally.operators.asof import HOUR_US, count_at
@@ -89,13 +90,27 @@ def count_series(
     point gets every metric and every sample, zeros included; NULL is a
     product of its own. Columns: product, metric, sample_ts, value.
     """
+    start_us, stop_us, step_us = micros(start), micros(stop), micros(step)
+    last = (stop_us - start_us) // step_us
     pts = points_in_micros(points)
     products = pts.select("product").distinct()
-    probes = sample_grid(
-        with_metrics(products, metrics), F.lit(micros(start)), F.lit(micros(stop)), micros(step), newest
-    ).drop("k")
-    counted = count_at(pts, probes, ["product", "metric"])
-    return counted.select("product", "metric", from_epoch_micros("t_us").alias("sample_ts"), "value")
+    # Each event counts from the first sample at or after it: a key has at most one row per sample.
+    per_sample = (
+        pts.withColumn("k", first_sample_at_or_after(F.col("t_us"), F.lit(start_us), step_us))
+        .where(F.col("k") <= last)
+        .groupBy("product", "metric", "k")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    probes = sample_grid(with_metrics(products, metrics), F.lit(start_us), F.lit(stop_us), step_us, newest)
+    counted = count_at(
+        per_sample, probes.drop("t_us"), ["product", "metric"], time="k", weight="n", chunk_us=max(last + 1, 1)
+    )
+    return counted.select(
+        "product",
+        "metric",
+        from_epoch_micros(F.lit(start_us) + F.col("k") * F.lit(step_us)).alias("sample_ts"),
+        "value",
+    )
 
 
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
@@ -150,8 +165,17 @@ def tracked_series(
     """
     probes = tracked_probes(sessions, step, newest, metrics)
     tracked = distinct_sessions(sessions).select("product").distinct()
-    pts = points_in_micros(points).join(tracked, "product", "left_semi")
-    counted = count_at(pts, probes, ["product", "metric"], probe_chunks=tracked_chunks(sessions, metrics=metrics))
+    # Sessions start on whole milliseconds, so events counted by their millisecond
+    # ceiling meet the same samples; a key has at most one row per millisecond.
+    per_ms = (
+        points_in_micros(points)
+        .join(tracked, "product", "left_semi")
+        .groupBy("product", "metric", (F.ceil(F.col("t_us") / F.lit(1000)) * 1000).cast("long").alias("t_us"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counted = count_at(
+        per_ms, probes, ["product", "metric"], weight="n", probe_chunks=tracked_chunks(sessions, metrics=metrics)
+    )
     return counted.select(
         "session_id", "product", "metric", from_epoch_micros("t_us").alias("sample_ts"), "value"
     )

@@ -102,3 +102,22 @@ def test_count_at_with_given_probe_chunks(spark):
     chunks = spark.createDataFrame([(k, c) for k in ["a", "b"] for c in range(100 // 37, 300 // 37 + 1)], "k string, _chunk long")
     got = sorted((r["k"], r["t_us"], r["value"]) for r in count_at(p, q, ["k"], chunk_us=37, probe_chunks=chunks).collect())
     assert got == brute_count(pts, probes)
+
+
+def test_series_never_decreases_and_ends_at_the_total(spark):
+    rng = random.Random(9)
+    products = ["1", "01", None]
+    data = [
+        (rng.choice(products), rng.choice(["viewed", "cart"]), T0 + timedelta(seconds=rng.randint(-30, 120)))
+        for _ in range(400)
+    ]
+    pts = spark.createDataFrame(data, "product string, metric string, ts timestamp")
+    stop = T0 + timedelta(seconds=120)
+    s = count_series(pts, T0, stop, timedelta(seconds=7))
+    by_key = {}
+    for p, m, _, v in rows(s, "product", "metric", "sample_ts", "value"):
+        by_key.setdefault((p, m), []).append(v)
+    for (p, m), values in by_key.items():
+        assert values == sorted(values)
+        last_sample = T0 + timedelta(seconds=7 * (len(values) - 1))
+        assert values[-1] == sum(1 for q, n, t in data if q == p and n == m and t <= last_sample)

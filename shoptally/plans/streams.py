@@ -43,9 +43,7 @@ def land_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "landed")
     q = landing.start_landing(topic_stream(spark, folder), f"{out}/events", f"{out}/_checkpoint", RUN_TO_END)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/events").select(
-        "topic", "partition", "offset", "timestamp", "eventType", "product"
-    )
+    return landing.read_landed(spark, f"{out}/events")
 
 
 LAND_DECODED_EVENTS_SQL = f'SELECT topic, "partition", "offset", "timestamp", eventType, product FROM ({DECODED})'

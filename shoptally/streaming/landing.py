@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.operators.records import decode_events
-from shoptally.streaming.counter import distinct_stream
+from shoptally.sources.changelog import write_micro_batch
+from shoptally.streaming.counter import distinct_stream, start
 
 EVENT_COLUMNS = ("topic", "partition", "offset", "timestamp")
 
@@ -28,21 +29,23 @@ def start_landing(
 ) -> StreamingQuery:
     """Append decoded records to a Parquet events folder, partitioned by UTC event date.
 
-    The file sink commits each micro-batch's files in its own log, and readers
-    of the folder see committed files only; with the checkpoint, a restart
-    neither loses nor repeats rows. The ``event_date`` partitions let later
-    jobs skip the days they do not read.
+    Each micro-batch is written under its own ``batch_id`` inside each
+    ``event_date`` with dynamic partition overwrite, so a batch replayed after
+    a failure replaces its first attempt. With the checkpoint, a restart
+    neither loses nor repeats rows. Rows are hash-partitioned by date before the
+    write, so a micro-batch makes a few files per date rather than one per task,
+    and the
+    ``event_date`` partitions let later jobs skip the days they do not read.
     """
     days = F.floor(F.unix_seconds("timestamp") / F.lit(86_400)).cast("int")
-    writer = (
-        decoded_records(records, dedupe_delay)
-        .withColumn("event_date", F.date_from_unix_date(days))
-        .writeStream.format("parquet")
-        .partitionBy("event_date")
-        .outputMode("append")
-        .option("path", events)
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    dated = decoded_records(records, dedupe_delay).withColumn("event_date", F.date_from_unix_date(days))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_micro_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), events, ("event_date", "batch_id"))
+
+    return start(dated, write, checkpoint, trigger, output_mode="append")
+
+
+def read_landed(spark: SparkSession, events: str) -> DataFrame:
+    """The landed events, one row per distinct record."""
+    return spark.read.parquet(events).select(*EVENT_COLUMNS, "eventType", "product")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.columns import metric_of, summary_json
 from shoptally.operators.keys import full_join_on_keys
 from shoptally.operators.ordered import with_previous
-from shoptally.schema import COUNT_KEY, COUNTER_OF_METRIC, METRIC_OF_TYPE
+from shoptally.schema import COUNT_KEY, METRIC_OF_TYPE, counter_column
 
 
 
@@ -110,7 +110,7 @@ def product_summary(
                 F.lit(0),
             )
             .cast("long")
-            .alias(COUNTER_OF_METRIC[m])
+            .alias(counter_column(m))
             for t, m in metrics.items()
         ]
         return changelog.groupBy("product").agg(*aggs)
@@ -119,7 +119,7 @@ def product_summary(
         aggs = [
             F.coalesce(F.sum(F.when(F.col("eventType") == F.lit(t), F.col("eventCount"))), F.lit(0))
             .cast("long")
-            .alias(COUNTER_OF_METRIC[m])
+            .alias(counter_column(m))
             for t, m in metrics.items()
         ]
         return rows.groupBy("product").agg(*aggs)
@@ -140,7 +140,7 @@ def summaries_for(
     estimate is under the broadcast threshold, and otherwise sort-merge joins
     them, with adaptive execution splitting a skewed id.
     """
-    counters = [COUNTER_OF_METRIC[m] for m in metrics.values()]
+    counters = [counter_column(m) for m in metrics.values()]
     s = summaries.select(F.col("product").alias("_product"), *[F.col(c).alias(f"_{c}") for c in counters])
     joined = requests.join(s, requests[id_column] == s["_product"], "left")
     return joined.select(
@@ -172,7 +172,7 @@ def sum_counts_by_type(changelog: DataFrame, product_id: str) -> DataFrame:
 
 def unpivot_metrics(summary: DataFrame, metrics: Mapping[str, str] = METRIC_OF_TYPE) -> DataFrame:
     """Three points per product, one per metric, zeros included."""
-    named = summary.select("product", *[F.col(COUNTER_OF_METRIC[m]).alias(m) for m in metrics.values()])
+    named = summary.select("product", *[F.col(counter_column(m)).alias(m) for m in metrics.values()])
     return named.unpivot(["product"], list(metrics.values()), "metric", "value")
 
 

@@ -26,7 +26,7 @@ from shoptally.functions.columns import (
     utc_clock_label,
 )
 from shoptally.operators.asof import HOUR_US, count_at
-from shoptally.schema import COUNTER_OF_METRIC, METRIC_OF_TYPE, METRICS
+from shoptally.schema import METRIC_OF_TYPE, METRICS, counter_column
 
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
@@ -195,7 +195,7 @@ def final_counters(
         *[
             F.coalesce(F.max(F.when(F.col("metric") == m, F.col("value"))), F.lit(0))
             .cast("long")
-            .alias(COUNTER_OF_METRIC[m])
+            .alias(counter_column(m))
             for m in names
         ],
     )

@@ -12,8 +12,15 @@ METRICS = ("viewed", "cart", "purchased")
 
 METRIC_OF_TYPE = dict(zip(EVENT_TYPES, METRICS))
 
-# Summary column holding each metric's counter.
-COUNTER_OF_METRIC = {m: f"{m}_count" for m in METRICS}
+
+
+def counter_column(metric: str) -> str:
+    """Summary column holding a metric's counter (``cart`` -> ``cart_count``)."""
+    return f"{metric}_count"
+
+
+# Summary column holding each known metric's counter.
+COUNTER_OF_METRIC = {m: counter_column(m) for m in METRICS}
 
 # Name of the topic the shop publishes its events to.
 TOPIC = "product-events"

@@ -169,3 +169,17 @@ def test_summary_for_requested_products(spark):
 def test_unpivot_metrics_gives_three_points(spark):
     points = cl.unpivot_metrics(cl.product_summary(changelog(spark, WORKED)))
     assert rows(points.where("product = '3'"), "metric", "value") == [("cart", 0), ("purchased", 1), ("viewed", 3)]
+
+
+def test_a_custom_event_vocabulary(spark):
+    from shoptally.operators.counts import pivot_events
+
+    # Made-up vocabulary: signups counted as their own metric next to views.
+    vocabulary = {"PRODUCT_VIEWED": "viewed", "signup": "signup"}
+    log = changelog(spark, [("7", "signup", 4, 0), ("7", V, 2, 0), ("7", C, 9, 0)])
+    assert rows(cl.product_summary(log, metrics=vocabulary)) == [("7", 2, 4)]
+    assert rows(cl.unpivot_metrics(cl.product_summary(log, metrics=vocabulary), vocabulary), "metric", "value") == [
+        ("signup", 4), ("viewed", 2)
+    ]
+    events = spark.createDataFrame([("signup", "7"), (V, "7"), (V, "7")], "eventType string, product string")
+    assert rows(pivot_events(events, vocabulary)) == [("7", 2, 1)]

@@ -11,3 +11,18 @@ def test_writes_the_job_result(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     main(["pivot_event_counts", folder, "--output", f"{scratch}/out"])
     assert rows(spark.read.parquet(f"{scratch}/out")) == rows(topic.pivot_event_counts(spark, folder))
+
+
+def test_every_plan_job_is_on_the_command_line():
+    import inspect
+
+    from shoptally.plans import audit, changelog, lookups, series, streams
+
+    jobs = set()
+    for module in (topic, audit, changelog, lookups, series, streams):
+        for name, fn in vars(module).items():
+            if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
+                params = list(inspect.signature(fn).parameters)
+                if params[:2] == ["spark", "folder"]:
+                    jobs.add(name)
+    assert jobs - {"topic_stream"} == set(JOBS)

@@ -70,6 +70,8 @@ JOBS: dict[str, Job] = {
         streams.land_decoded_events,
         streams.stream_product_summary,
         streams.stream_tracked_session_series,
+        streams.update_mode_changelog_rows,
+        streams.resume_event_counts_after_stop,
     )
 }
 

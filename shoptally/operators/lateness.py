@@ -3,7 +3,7 @@
 Within a topic partition, offsets give arrival order. A record is late when
 some record at a lower offset of its partition carries a later timestamp;
 its lateness is that gap. The profile tells how long a watermark must wait
-(``dedupe_delay`` of the streaming jobs) to lose no records.
+to lose no records.
 
 A topic partition can hold most of the topic, since partitions follow the
 key, so the running maximum over offsets is the chunked as-of operator, not

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.columns import metric_label, metric_title
-from shoptally.operators.asof import count_at
 from shoptally.operators.changelog import filter_product
 from shoptally.operators.records import classify_events
 from shoptally.operators.series import with_metrics
@@ -25,7 +24,7 @@ def poll_series(
 
     Columns: product, metric, batch_id, value, label, title. A poll's value is
     the metric's count on its latest row at or before that batch, 0 before the
-    first; counts only grow, so that is a running maximum.
+    first, so counts that fall after a stream lost its checkpoint show as they are.
     """
     rows = classify_events(filter_product(changelog, product_id), metrics).select(
         "metric", F.col("batch_id").alias("t"), "eventCount", F.lit(product_id).alias("product")
@@ -34,8 +33,11 @@ def poll_series(
     if points is not None:
         polls = polls.orderBy(F.col("batch_id").desc()).limit(points)
     probes = with_metrics(polls.withColumn("product", F.lit(product_id))).withColumnRenamed("batch_id", "t")
-    valued = count_at(rows, probes, ["product", "metric"], time="t", weight="eventCount", agg="max", chunk_us=4096)
-    return valued.select(
+    both = rows.withColumn("poll", F.lit(0)).unionByName(probes.withColumn("poll", F.lit(1)), allowMissingColumns=True)
+    # One product has at most a row per batch and metric.
+    so_far = Window.partitionBy("metric").orderBy("t", "poll").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.coalesce(F.last("eventCount", ignorenulls=True).over(so_far), F.lit(0))
+    return both.withColumn("value", latest).where("poll = 1").select(
         "product",
         "metric",
         F.col("t").alias("batch_id"),

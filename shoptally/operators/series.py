@@ -163,18 +163,27 @@ def tracked_series(
     clears the chart, not the counters. Columns: session_id, product, metric,
     sample_ts, value.
     """
-    probes = tracked_probes(sessions, step, newest, metrics)
     tracked = distinct_sessions(sessions).select("product").distinct()
-    # Sessions start on whole milliseconds, so events counted by their millisecond
-    # ceiling meet the same samples; a key has at most one row per millisecond.
-    per_ms = (
+    per_time = (
         points_in_micros(points)
         .join(tracked, "product", "left_semi")
-        .groupBy("product", "metric", (F.ceil(F.col("t_us") / F.lit(1000)) * 1000).cast("long").alias("t_us"))
+        .groupBy("product", "metric", "t_us")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return series_of_counts(per_time, sessions, step, newest, metrics)
+
+
+def series_of_counts(
+    counts: DataFrame,
+    sessions: DataFrame,
+    step: timedelta = SECOND,
+    newest: int | None = None,
+    metrics: Sequence[str] = METRICS,
+) -> DataFrame:
+    """The same series from events already counted: ``(product, metric, t_us, n)``."""
+    probes = tracked_probes(sessions, step, newest, metrics)
     counted = count_at(
-        per_ms, probes, ["product", "metric"], weight="n", probe_chunks=tracked_chunks(sessions, metrics=metrics)
+        counts, probes, ["product", "metric"], weight="n", probe_chunks=tracked_chunks(sessions, metrics=metrics)
     )
     return counted.select(
         "session_id", "product", "metric", from_epoch_micros("t_us").alias("sample_ts"), "value"

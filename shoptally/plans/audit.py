@@ -84,8 +84,8 @@ WHERE s.eventCount IS DISTINCT FROM r.eventCount
 def publish_emitted_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Encode the emitter's logged events as keyed records and publish each once.
 
-    Records go to a folder partitioned by tick range; publishing again
-    replaces those partitions, so no event is published twice. Returns the
+    Records are added to a folder partitioned by tick range, unless they were
+    published there before, so no event is published twice. Returns the
     records read back from the folder.
     """
     events = emitter.distinct_emitted(tables.emitted_events(spark, folder))
@@ -97,8 +97,8 @@ def publish_emitted_events(spark: SparkSession, folder: str, target: str | None
         F.floor(F.col("tick") / F.lit(TICKS_PER_PARTITION)).alias("tick_range"),
     )
     target = target or new_folder(spark, "published")
-    publish_events(published, target, partition_by=("tick_range",))
-    return read_records(spark, target).select("tick", "key", "value", "timestamp")
+    publish_events(published, target, partition_by=("tick_range",), identity=("tick_range", "tick", "key"))
+    return read_records(spark, target, published.schema).select("tick", "key", "value", "timestamp")
 
 
 PUBLISH_EMITTED_EVENTS_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptally.operators import changelog as cl
 from shoptally.operators.polling import poll_series
+from shoptally.schema import CHANGELOG_SCHEMA
 from shoptally.sources import tables
 from shoptally.sources.store import CatalogTable, CurrentCounts
 
@@ -190,14 +191,18 @@ HAVING count(*) FILTER (WHERE n > 1) > 0 OR count(*) FILTER (WHERE c < prev) > 0
 """
 
 
-def compact_changelog(spark: SparkSession, folder: str) -> DataFrame:
+def compact_changelog(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Rewrite the stored changelog without the rows retried batches appended twice.
 
-    The changelog is registered as a table, the compacted rows are written to
+    ``name`` is the catalog table that readers use; without one, the folder's
+    changelog is registered as a new table. The compacted rows are written to
     a new location, and the table is then pointed at it in one catalog
     operation, so readers see the old rows or the new ones, never a mix.
     """
-    table = CatalogTable.over(spark, tables.table_path(folder, "event_counts"), "event_counts")
+    if name is None:
+        table = CatalogTable.over(spark, tables.table_path(folder, "event_counts"), "event_counts")
+    else:
+        table = CatalogTable(spark, name, CHANGELOG_SCHEMA)
     table.replace_with(cl.compact(table.read()))
     return table.read()
 
@@ -205,10 +210,14 @@ def compact_changelog(spark: SparkSession, folder: str) -> DataFrame:
 COMPACT_CHANGELOG_SQL = COMPACT_SQL
 
 
+# Batches that one merge takes: each rewrites the current counts once.
+BATCHES_PER_MERGE = 500
+
+
 def upsert_current_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A current-counts table kept by merging changelog batches in batch order."""
     table = CurrentCounts.create(spark)
-    table.merge(tables.event_counts(spark, folder))
+    table.merge_in_order(tables.event_counts(spark, folder), BATCHES_PER_MERGE)
     return table.read()
 
 
@@ -243,7 +252,7 @@ r AS (SELECT CASE eventType WHEN 'PRODUCT_VIEWED' THEN 'viewed' WHEN 'PRODUCT_AD
       FROM event_counts WHERE product = '{LOOKED_UP_PRODUCT}'),
 g AS (SELECT b.batch_id, m.metric FROM b, (VALUES ('viewed'), ('cart'), ('purchased')) m(metric))
 SELECT '{LOOKED_UP_PRODUCT}' AS product, g.metric, g.batch_id,
-       coalesce((SELECT max(eventCount) FROM r WHERE r.metric = g.metric AND r.batch_id <= g.batch_id), 0)::BIGINT
+       coalesce((SELECT arg_max(eventCount, r.batch_id) FROM r WHERE r.metric = g.metric AND r.batch_id <= g.batch_id), 0)::BIGINT
          AS value,
        upper(g.metric[1]) || g.metric[2:] AS label, upper(g.metric[1]) || g.metric[2:] || ' Events' AS title
 FROM g

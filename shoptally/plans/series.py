@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptally.functions.columns import as_utf8
 from shoptally.operators import records, series
 from shoptally.plans.duck import DISTINCT_RECORDS, text_of
 from shoptally.sources import tables
@@ -24,6 +25,12 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
     return records.metric_points(tables.wire_records(spark, folder))
 
 
+def _tracked_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The points of products that some session tracks; other records are left out before copies are dropped."""
+    tracked = tables.tracking_sessions(spark, folder).select(as_utf8("product").alias("value")).distinct()
+    return records.metric_points(tables.wire_records(spark, folder).join(tracked, "value", "left_semi"))
+
+
 def cumulative_count_series(
     spark: SparkSession, folder: str, start: datetime = SERIES_START, stop: datetime = SERIES_STOP
 ) -> DataFrame:
@@ -47,30 +54,31 @@ def chart_point_labels(
 
 def tracked_session_series(spark: SparkSession, folder: str) -> DataFrame:
     """For each tracking session, its product's cumulative counts sampled every second."""
-    return series.tracked_series(_points(spark, folder), tables.tracking_sessions(spark, folder))
+    return series.tracked_series(_tracked_points(spark, folder), tables.tracking_sessions(spark, folder))
 
 
 def tracked_session_charts(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's chart data: the newest twenty one-second samples per metric, labelled."""
     s = series.tracked_series(
-        _points(spark, folder), tables.tracking_sessions(spark, folder), newest=CHART_POINTS
+        _tracked_points(spark, folder), tables.tracking_sessions(spark, folder), newest=CHART_POINTS
     )
     return series.with_chart_labels(s)
 
 
 def session_final_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The product's three counters at each session's last one-second sample."""
-    return series.final_counters(_points(spark, folder), tables.tracking_sessions(spark, folder))
+    return series.final_counters(_tracked_points(spark, folder), tables.tracking_sessions(spark, folder))
 
 
-def quarantine_tracking_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_tracking_sessions(spark: SparkSession, folder: str, valid: str | None = None) -> DataFrame:
     """Set aside tracking sessions that cannot produce a series, with the reason.
 
     Failing sessions are written to a quarantine table, which is returned as
-    read back; valid sessions pass on, each once.
+    read back; valid sessions are written to the folder ``valid``, each once.
     """
     table = new_folder(spark, "session-quarantine")
-    series.quarantine_sessions(tables.tracking_sessions(spark, folder), table)
+    passed = series.quarantine_sessions(tables.tracking_sessions(spark, folder), table)
+    passed.hint("rebalance").write.parquet(valid or new_folder(spark, "valid-sessions"))
     return spark.read.parquet(table)
 
 

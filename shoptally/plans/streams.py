@@ -10,9 +10,13 @@ trigger and return the handle instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.plans.duck import DECODED
+from shoptally.plans.topic import BACKFILL_CHANGELOG_DAILY_SQL
 from shoptally.sources import tables
+from shoptally.sources.changelog import read_batches
 from shoptally.sources.topic import read_event_stream
 from shoptally.sources.workspace import new_folder
 from shoptally.streaming import counter, landing, session_series, summary
@@ -22,7 +26,8 @@ RUN_TO_END = {"availableNow": True}
 
 def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The store's landed topic as a stream of records."""
-    return read_event_stream(spark, folder, glob="wire_records.parquet", max_files_per_trigger=max_files_per_trigger)
+    # A pattern lists a single file and a folder of part files alike.
+    return read_event_stream(spark, f"{folder}/wire_records.parque[t]", max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,5 +75,53 @@ def stream_tracked_session_series(spark: SparkSession, folder: str) -> DataFrame
     """Tracked-session series kept current by a stream over the topic."""
     out = new_folder(spark, "session-series")
     sessions = tables.tracking_sessions(spark, folder)
-    session_series.start_session_series(topic_stream(spark, folder), sessions, out, RUN_TO_END).awaitTermination()
+    session_series.start_session_series(topic_stream(spark, folder), out, RUN_TO_END).awaitTermination()
     return session_series.series_from_changelogs(spark, sessions, out)
+
+
+def _days(spark: SparkSession, folder: str) -> tuple[DataFrame, list[int]]:
+    """The topic with each record's UTC day, and the days present, in order. There is one per day of data."""
+    wire = tables.wire_records(spark, folder).withColumn("day", F.floor(F.unix_seconds("timestamp") / F.lit(86_400)))
+    return wire, [r["day"] for r in wire.select("day").distinct().orderBy("day").collect()]
+
+
+def _append(records: DataFrame, source: str) -> None:
+    records.drop("day").write.mode("append").parquet(source)
+
+
+def _count(spark: SparkSession, source: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+    return counter.run_pipeline(read_event_stream(spark, source), f"{out}/event_counts", f"{out}/_checkpoint", trigger)
+
+
+def update_mode_changelog_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows the streaming count appends when the topic arrives one UTC day per micro-batch."""
+    wire, days = _days(spark, folder)
+    source, out = new_folder(spark, "arriving-topic"), new_folder(spark, "update-mode")
+    for day in days:
+        _append(wire.where(F.col("day") == day), source)
+        _count(spark, source, out, RUN_TO_END).awaitTermination()
+    return read_batches(spark, f"{out}/event_counts")
+
+
+# With one micro-batch per day of data, batch ids number the days present.
+UPDATE_MODE_CHANGELOG_ROWS_SQL = f"""
+SELECT product, eventType, eventCount, (dense_rank() OVER (ORDER BY batch_id) - 1)::BIGINT AS batch_id
+FROM ({BACKFILL_CHANGELOG_DAILY_SQL})
+"""
+
+
+def resume_event_counts_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Count part of the topic, stop the running stream, and resume from its checkpoint once more has arrived."""
+    wire, days = _days(spark, folder)
+    source, out = new_folder(spark, "arriving-topic"), new_folder(spark, "resumed")
+    middle = days[len(days) // 2]
+    _append(wire.where(F.col("day") < middle), source)
+    running = _count(spark, source, out)
+    running.processAllAvailable()
+    running.stop()
+    _append(wire.where(F.col("day") >= middle), source)
+    _count(spark, source, out, RUN_TO_END).awaitTermination()
+    return counter.counts_from_changelog(spark, f"{out}/event_counts")
+
+
+RESUME_EVENT_COUNTS_AFTER_STOP_SQL = STREAM_EVENT_COUNTS_SQL

@@ -67,14 +67,15 @@ FROM ({DECODED}) GROUP BY product
 """
 
 
-def quarantine_wire_records(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_wire_records(spark: SparkSession, folder: str, events: str | None = None) -> DataFrame:
     """Set aside records that cannot become a known product event, with the reason.
 
     Failing records are written to a quarantine table, which is returned as
-    read back; the other records pass on as decoded events.
+    read back; the other records are written to the folder ``events`` as decoded events.
     """
     table = new_folder(spark, "quarantine")
-    records.quarantine(tables.wire_records(spark, folder), table)
+    passed = records.quarantine(tables.wire_records(spark, folder), table)
+    passed.hint("rebalance").write.parquet(events or new_folder(spark, "valid-events"))
     return spark.read.parquet(table).select(*records.QUARANTINED_COLUMNS)
 
 

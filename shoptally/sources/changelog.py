@@ -44,30 +44,20 @@ def write_batches(
     )
 
 
-# Tasks one partition value of a micro-batch is spread over.
-MICRO_BATCH_SPREAD = 4
-
-
 def write_micro_batch(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = ("batch_id",),
     sort_by: Sequence[str] = ("product",),
-    spread: int = MICRO_BATCH_SPREAD,
 ) -> None:
     """Write a streaming micro-batch's rows, replacing only the partitions they hold.
 
-    Adaptive execution is off inside streaming micro-batches, so the rebalance
-    hint would be ignored. Rows are hash-partitioned explicitly on the partition
-    columns and a small salt instead, so each partition value becomes at most
-    ``spread`` files, and a value holding most of the batch still uses
-    ``spread`` tasks.
+    The stream's own tasks write, so their number follows the shuffle partitions
+    and the volume, and no further shuffle is made.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(spread))
     order = [c for c in sort_by if c in rows.columns]
     (
-        rows.repartition(*[F.col(c) for c in partition_by], salt)
-        .sortWithinPartitions(*partition_by, *order)
+        rows.sortWithinPartitions(*partition_by, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -1,6 +1,7 @@
 """The changelog in a relational database, over JDBC.
 
-Appends never update or delete a row; the first append creates the table.
+Appends never update or delete a row; the first append creates the table, with
+the database's own type for text of any length.
 Reads can be split across tasks by ``batch_id`` ranges, and an equality
 filter on ``product`` is handed to the database as a WHERE clause.
 """
@@ -11,11 +12,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Column types for a table created on first append. Text keys as VARCHAR
-# rather than CLOB, so that the database can evaluate pushed-down equality.
-CHANGELOG_COLUMN_TYPES = "product VARCHAR(4000), eventType VARCHAR(4000)"
-
-
 def append_counts(
     rows: DataFrame,
     url: str,
@@ -25,7 +21,7 @@ def append_counts(
     batch_size: int = 10_000,
 ) -> None:
     """Append changelog rows to ``table``, creating it when absent; writes run in parallel."""
-    props = {"batchsize": str(batch_size), "createTableColumnTypes": CHANGELOG_COLUMN_TYPES}
+    props = {"batchsize": str(batch_size)}
     props.update(properties or {})
     if num_partitions is not None:
         props["numPartitions"] = str(num_partitions)

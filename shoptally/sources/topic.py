@@ -7,11 +7,12 @@ source's schema, which is also how tests feed repeatable micro-batches.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoptally.schema import TOPIC, WIRE_SCHEMA
 
@@ -26,13 +27,15 @@ def read_event_stream(
 ) -> DataFrame:
     """Topic records as a streaming DataFrame with the Kafka source's columns.
 
-    For Kafka, ``options`` must hold ``kafka.bootstrap.servers``; the topic
+    For Kafka, ``kafka.bootstrap.servers`` is taken from ``options``, or else from the
+    environment variable KAFKA_BOOTSTRAP_SERVERS, or else is localhost:9092. The topic
     defaults to ``product-events`` and reading starts at the earliest offset,
     so records sent before the first start are counted. For files, ``glob``
     restricts the folder to matching file names.
     """
     opts = dict(options or {})
     if format == "kafka":
+        opts.setdefault("kafka.bootstrap.servers", os.environ.get("KAFKA_BOOTSTRAP_SERVERS", "localhost:9092"))
         opts.setdefault("subscribe", TOPIC)
         opts.setdefault("startingOffsets", "earliest")
         return spark.readStream.format("kafka").options(**opts).load()
@@ -50,12 +53,14 @@ def publish_events(
     format: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: tuple[str, ...] = (),
+    identity: tuple[str, ...] = (),
     checkpoint: str | None = None,
     trigger: Mapping[str, object] | None = None,
 ) -> StreamingQuery | None:
     """Publish keyed records (``key``, ``value`` and optional columns).
 
-    To a folder, the write replaces the partitions it holds, so publishing the
+    To a folder, records are added to those already there. With ``identity``, the
+    columns that tell records apart, those published before are left out, so publishing the
     same events again does not add copies. To Kafka, records go to the topic
     in ``options`` (default ``product-events``); equal keys land in the same
     topic partition.
@@ -84,18 +89,16 @@ def publish_events(
         opts.setdefault("topic", TOPIC)
         records.select("key", "value").write.format("kafka").options(**opts).save()
         return None
-    balanced = records.hint("rebalance", *partition_by) if partition_by else records.hint("rebalance")
-    writer = balanced.write.format(format).options(**opts).mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.save(path)
+    if identity:
+        # An empty append makes sure that there is a folder to read.
+        records.limit(0).write.format(format).options(**opts).mode("append").partitionBy(*partition_by).save(path)
+        before = records.sparkSession.read.format(format).schema(records.schema).load(path)
+        records = records.join(before.select(*identity), list(identity), "left_anti").select(*records.columns)
+    writer = records.hint("rebalance", *partition_by).write.format(format).options(**opts).mode("append")
+    writer.partitionBy(*partition_by).save(path)
     return None
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records published to a folder, read back in batch."""
-    return spark.read.parquet(path)
-
-
-def with_topic(records: DataFrame, topic: str = TOPIC) -> DataFrame:
-    return records.withColumn("topic", F.lit(topic))
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Records published to a folder, read back in batch; none if nothing was published."""
+    return spark.read.schema(schema).parquet(path)

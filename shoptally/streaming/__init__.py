@@ -7,9 +7,8 @@ micro-batch under the batch id. A checkpoint ties the stream's offsets and
 state to that changelog, so a restart continues where it stopped, and a
 replayed micro-batch rewrites its own partition instead of adding rows.
 
-State: the de-duplication remembers every record id it has seen, which
-grows with the topic; give ``dedupe_delay`` to bound it by event time when
-copies are known to arrive close together (rows older than the watermark
-are then dropped as late). Count state grows only with the number of keys.
-Configure the RocksDB state store provider for large state.
+State: over files, the de-duplication remembers every record id it has seen,
+which grows with the topic. A Kafka subscription needs none of it: pass
+``copies=False``. Count state grows only with the number of keys. Configure the
+RocksDB state store provider for large state.
 """

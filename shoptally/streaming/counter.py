@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,24 +13,23 @@ from shoptally.operators.records import decode_events
 from shoptally.schema import RECORD_ID
 from shoptally.sources.changelog import changelog_writer, read_batches
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Stores a micro-batch: called with its rows and its batch id.
+Sink = Callable[[DataFrame, int], None]
 
 
-def distinct_stream(records: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
-    """Streamed records with copies dropped by record id.
+def distinct_stream(records: DataFrame, copies: bool = True) -> DataFrame:
+    """Streamed records, each once.
 
-    Without ``dedupe_delay`` every record id is remembered, which is exact for
-    copies arriving at any distance. With it, ids are forgotten once the
-    event-time watermark passes them.
+    Files may hold copies at any distance, so every record id is remembered; no
+    record is dropped as late. A Kafka subscription delivers each offset once per
+    checkpoint: with ``copies=False`` the stream keeps no state per record.
     """
-    if dedupe_delay is None:
-        return records.dropDuplicates(list(RECORD_ID))
-    return records.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(list(RECORD_ID))
+    return records.dropDuplicates(list(RECORD_ID)) if copies else records
 
 
-def running_counts(records: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+def running_counts(records: DataFrame, copies: bool = True) -> DataFrame:
     """Stateful count of distinct records per (product, eventType); every type counts."""
-    return count_events(decode_events(distinct_stream(records, dedupe_delay)))
+    return count_events(decode_events(distinct_stream(records, copies)))
 
 
 def start(
@@ -52,21 +51,26 @@ def start(
 
 def write_changelog(
     counts: DataFrame,
-    changelog: str,
+    changelog: str | Sink,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Append each micro-batch of a streaming count, in update mode, to a changelog under its batch id."""
-    return start(counts, changelog_writer(changelog), checkpoint, trigger, "update", query_name)
+    """Append each micro-batch of a streaming count, in update mode, to a changelog under its batch id.
+
+    ``changelog`` is a folder, or a function that stores a batch elsewhere, for
+    instance in a database. A batch may be handed over again after a failure.
+    """
+    sink = changelog if callable(changelog) else changelog_writer(changelog)
+    return start(counts, sink, checkpoint, trigger, "update", query_name)
 
 
 def run_pipeline(
     records: DataFrame,
-    changelog: str,
+    changelog: str | Sink,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
-    dedupe_delay: str | None = None,
+    copies: bool = True,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Run the continuous count: each micro-batch appends its touched keys' cumulative counts.
@@ -75,7 +79,7 @@ def run_pipeline(
     new checkpoint, so reusing a changelog with a fresh checkpoint would mix
     two runs.
     """
-    return write_changelog(running_counts(records, dedupe_delay), changelog, checkpoint, trigger, query_name)
+    return write_changelog(running_counts(records, copies), changelog, checkpoint, trigger, query_name)
 
 
 def counts_from_changelog(spark: SparkSession, changelog: str) -> DataFrame:

@@ -1,24 +1,14 @@
 """Tracked-session series kept up to date as records stream in.
 
 A session's sample at ``start + k`` seconds counts its product's events of
-a metric up to that time, history before the start included. One stream
-de-duplicates the records; each micro-batch then writes, under its batch id,
-what it adds:
-
-* chunk counts: its events per (product, metric, hour chunk) of event time,
-  the history any session may need;
-* fine counts: its events per (product, metric, millisecond), for the hours
-  some session covers, found by a left-semi join with the sessions'
-  (product, hour) pairs. A record is kept at most once, however many
-  sessions watch its product.
-
-Totals are sums over batches, so the only streaming state is the
-de-duplication; a replayed batch overwrites its own partition. Reading the
-series adds, per session, the chunk counts before its first hour to the fine
-counts up to each sample, both taken with as-of running sums. Session starts
-are whole milliseconds, so counting events by their millisecond ceiling is
-exact. Late records add to the cells of their own time, so the result does
-not depend on arrival order or micro-batch boundaries.
+a metric up to that time, history before the start included. The stream keeps
+what any session may need: under its batch id, each micro-batch writes its
+events per (product, metric, event time). Sessions are only looked at when the
+series is read, so one that starts, stops or arrives after its records streamed
+gives the same series as the batch job. Totals are sums over batches: late
+records add to the counts of their own time, and a replayed batch overwrites its own
+partition, so the result does not depend on arrival order or on where
+micro-batches end.
 """
 
 from __future__ import annotations
@@ -30,130 +20,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
-from shoptally.functions.columns import epoch_micros, from_epoch_micros
-from shoptally.operators.asof import HOUR_US, count_at
+from shoptally.functions.columns import epoch_micros
 from shoptally.operators.records import classify_events, decode_events
-from shoptally.operators.series import SECOND, micros, sample_grid, tracked_chunks, valid_sessions, with_metrics
+from shoptally.operators.series import SECOND, distinct_sessions, series_of_counts
 from shoptally.sources.changelog import read_batches, write_batch
 from shoptally.streaming.counter import distinct_stream, start
 
-CHUNK_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("product", T.StringType(), True),
-        T.StructField("metric", T.StringType(), True),
-        T.StructField("chunk", T.LongType(), True),
-        T.StructField("eventCount", T.LongType(), True),
-        T.StructField("batch_id", T.LongType(), True),
-    ]
-)
-
-FINE_COUNTS_SCHEMA = T.StructType(
+TIME_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("product", T.StringType(), True),
         T.StructField("metric", T.StringType(), True),
-        T.StructField("t_ms", T.LongType(), True),
-        T.StructField("eventCount", T.LongType(), True),
+        T.StructField("t_us", T.LongType(), True),
+        T.StructField("n", T.LongType(), True),
         T.StructField("batch_id", T.LongType(), True),
     ]
 )
 
 
-def _metric_events(records: DataFrame, dedupe_delay: str | None) -> DataFrame:
-    events = classify_events(decode_events(distinct_stream(records, dedupe_delay), keep=("timestamp",)))
-    return events.select("product", "metric", epoch_micros("timestamp").alias("t_us"))
-
-
-def session_chunks(sessions: DataFrame, chunk_us: int = HOUR_US) -> DataFrame:
-    """Each valid session once per event-time chunk it covers."""
-    s = valid_sessions(sessions).select(
-        "session_id", "product", epoch_micros("start").alias("start_us"), epoch_micros("stop").alias("stop_us")
-    )
-    first = F.floor(F.col("start_us") / F.lit(chunk_us))
-    last = F.floor(F.col("stop_us") / F.lit(chunk_us))
-    return s.withColumn("chunk", F.explode(F.sequence(first, last)))
-
-
 def start_session_series(
-    records: DataFrame,
-    sessions: DataFrame,
-    folder: str,
-    trigger: Mapping[str, object] | None = None,
-    chunk_us: int = HOUR_US,
-    dedupe_delay: str | None = None,
+    records: DataFrame, folder: str, trigger: Mapping[str, object] | None = None, copies: bool = True
 ) -> StreamingQuery:
     """Start the stream, with its per-batch counts and checkpoint under ``folder``."""
-    events = _metric_events(records, dedupe_delay).withColumn("chunk", F.floor(F.col("t_us") / F.lit(chunk_us)))
+    events = classify_events(decode_events(distinct_stream(records, copies), keep=("timestamp",)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            chunk_counts = batch.groupBy("product", "metric", "chunk").agg(F.count(F.lit(1)).alias("eventCount"))
-            write_batch(chunk_counts, batch_id, f"{folder}/chunk_counts")
-            covered = session_chunks(sessions, chunk_us).select("product", "chunk").distinct()
-            fine_counts = (
-                batch.join(covered, ["product", "chunk"], "left_semi")
-                .groupBy("product", "metric", F.ceil(F.col("t_us") / F.lit(1000)).cast("long").alias("t_ms"))
-                .agg(F.count(F.lit(1)).alias("eventCount"))
-            )
-            write_batch(fine_counts, batch_id, f"{folder}/fine_counts")
-        finally:
-            batch.unpersist()
+        counts = batch.groupBy("product", "metric", "t_us").agg(F.count(F.lit(1)).alias("n"))
+        write_batch(counts, batch_id, f"{folder}/time_counts")
 
-    return start(events, write, f"{folder}/_checkpoint", trigger, output_mode="append")
-
-
-def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("eventCount").alias("eventCount"))
+    points = events.select("product", "metric", epoch_micros("timestamp").alias("t_us"))
+    return start(points, write, f"{folder}/_checkpoint", trigger, output_mode="append")
 
 
 def series_from_changelogs(
-    spark: SparkSession,
-    sessions: DataFrame,
-    folder: str,
-    step: timedelta = SECOND,
-    chunk_us: int = HOUR_US,
-    newest: int | None = None,
+    spark: SparkSession, sessions: DataFrame, folder: str, step: timedelta = SECOND, newest: int | None = None
 ) -> DataFrame:
     """The sessions' series as of the latest committed micro-batch."""
-    keys = ["product", "metric"]
-    chunk_points = _totals(
-        read_batches(spark, f"{folder}/chunk_counts", CHUNK_COUNTS_SCHEMA), ["product", "metric", "chunk"]
-    ).select(*keys, (F.col("chunk") * chunk_us).alias("t_us"), "eventCount")
-    fine_points = _totals(
-        read_batches(spark, f"{folder}/fine_counts", FINE_COUNTS_SCHEMA), ["product", "metric", "t_ms"]
-    ).select(*keys, (F.col("t_ms") * 1000).alias("t_us"), "eventCount")
-
-    s = valid_sessions(sessions).select(
-        "session_id", "product", epoch_micros("start").alias("start_us"), epoch_micros("stop").alias("stop_us")
-    )
-    per_metric = with_metrics(s)
-    # Just before the session's first hour: all history there comes from chunk counts,
-    # and fine counts before it (kept for other sessions) must not count twice.
-    edge = per_metric.select(
-        *keys, "session_id", (F.floor(F.col("start_us") / F.lit(chunk_us)) * chunk_us - 1).alias("t_us")
-    )
-    history = count_at(chunk_points, edge, keys, weight="eventCount").withColumnRenamed("value", "_history")
-    overlap = count_at(fine_points, edge, keys, weight="eventCount").withColumnRenamed("value", "_overlap")
-    base = history.join(overlap.select("session_id", "metric", "_overlap"), ["session_id", "metric"]).select(
-        "session_id", "metric", (F.col("_history") - F.col("_overlap")).alias("_base")
-    )
-
-    grid = sample_grid(per_metric, F.col("start_us"), F.col("stop_us"), micros(step), newest)
-    probes = grid.select(*keys, "t_us", "session_id")
-    fine = count_at(
-        fine_points,
-        probes,
-        keys,
-        weight="eventCount",
-        chunk_us=chunk_us,
-        probe_chunks=tracked_chunks(sessions, chunk_us),
-    )
-    return fine.join(base, ["session_id", "metric"]).select(
-        "session_id",
-        "product",
-        "metric",
-        from_epoch_micros("t_us").alias("sample_ts"),
-        (F.col("value") + F.col("_base")).alias("value"),
-    )
+    tracked = distinct_sessions(sessions).select("product").distinct()
+    counts = read_batches(spark, f"{folder}/time_counts", TIME_COUNTS_SCHEMA).join(tracked, "product", "left_semi")
+    totals = counts.groupBy("product", "metric", "t_us").agg(F.sum("n").alias("n"))
+    return series_of_counts(totals, sessions, step, newest)

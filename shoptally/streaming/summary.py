@@ -29,10 +29,10 @@ def start_product_summary(
     changelog: str,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
-    dedupe_delay: str | None = None,
+    copies: bool = True,
 ) -> StreamingQuery:
     """Each micro-batch appends the changed products' three counters under its batch id."""
-    summary = pivot_events(decode_events(distinct_stream(records, dedupe_delay)))
+    summary = pivot_events(decode_events(distinct_stream(records, copies)))
     return start(summary, changelog_writer(changelog), checkpoint, trigger, "update")
 
 

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from helpers import rows
 from shoptally.operators import changelog as cl
 from shoptally.operators import series
+from shoptally.plans import streams
 from shoptally.schema import WIRE_SCHEMA
 from shoptally.sources.changelog import read_batches, write_batch
 from shoptally.sources.topic import read_event_stream
@@ -148,7 +149,7 @@ def test_streamed_session_series_matches_batch_with_late_records(spark, scratch)
         "session_id long, product string, start timestamp, stop timestamp",
     )
     src = read_event_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
-    session_series.start_session_series(src, sessions, f"{scratch}/ss", {"availableNow": True}).awaitTermination()
+    session_series.start_session_series(src, f"{scratch}/ss", {"availableNow": True}).awaitTermination()
     streamed = session_series.series_from_changelogs(spark, sessions, f"{scratch}/ss")
     from shoptally.operators.records import metric_points
 
@@ -179,7 +180,7 @@ def test_product_summary_and_session_series_continue_after_restart(spark, scratc
         src = read_event_stream(spark, src_folder, max_files_per_trigger=1)
         summary.start_product_summary(src, f"{scratch}/s", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
         src = read_event_stream(spark, src_folder, max_files_per_trigger=1)
-        session_series.start_session_series(src, sessions, f"{scratch}/ss", {"availableNow": True}).awaitTermination()
+        session_series.start_session_series(src, f"{scratch}/ss", {"availableNow": True}).awaitTermination()
 
     run()
     for i, batch in enumerate(WORKED[1:], start=1):
@@ -192,29 +193,42 @@ def test_product_summary_and_session_series_continue_after_restart(spark, scratc
     assert [v for _, v in rows(viewed, "sample_ts", "value")] == [1, 2, 3, 3, 3]
 
 
-def test_bounded_dedupe_counts_copies_within_the_delay_once(spark, scratch):
-    batches = [
-        [record(0, V, b"3", 0), record(1, V, b"3", 60)],
-        [record(1, V, b"3", 60), record(2, V, b"3", 120)],
-    ]
-    stage(spark, f"{scratch}/in", batches)
+def test_a_session_that_stops_after_its_records_streamed_has_its_series(spark, scratch):
+    stage(spark, f"{scratch}/in", [[record(k, V, b"3", k) for k in range(4)]])
+    src = read_event_stream(spark, f"{scratch}/in")
+    session_series.start_session_series(src, f"{scratch}/ss", {"availableNow": True}).awaitTermination()
+    later = spark.createDataFrame(
+        [(1, "3", T0, T0 + timedelta(seconds=3))], "session_id long, product string, start timestamp, stop timestamp"
+    )
+    got = session_series.series_from_changelogs(spark, later, f"{scratch}/ss").where("metric = 'viewed'")
+    assert [v for _, v in rows(got, "sample_ts", "value")] == [1, 2, 3, 4]
+
+
+def test_sessions_may_start_at_any_microsecond(spark):
+    start = T0 + timedelta(microseconds=700)
+    points = spark.createDataFrame(
+        [("3", "viewed", T0 + timedelta(microseconds=m)) for m in (400, 700, 701)], "product string, metric string, ts timestamp"
+    )
+    sessions = spark.createDataFrame([(1, "3", start, start)], "session_id long, product string, start timestamp, stop timestamp")
+    assert rows(series.tracked_series(points, sessions).where("metric = 'viewed'"), "value") == [(2,)]
+
+
+def test_a_stream_without_copies_counts_late_records_and_feeds_any_sink(spark, scratch):
+    stage(spark, f"{scratch}/in", [[record(0, V, b"3", 9000)], [record(1, V, b"3", 0)], [record(2, V, b"3", 9001)]])
     stream = read_event_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    seen = []
     q = counter.run_pipeline(
-        stream, f"{scratch}/log", f"{scratch}/ck", {"availableNow": True}, dedupe_delay="1 hour"
+        stream,
+        lambda batch, batch_id: seen.append((batch_id, [r["eventCount"] for r in batch.collect()])),
+        f"{scratch}/ck",
+        {"availableNow": True},
+        copies=False,
     )
     q.awaitTermination()
-    assert rows(counter.counts_from_changelog(spark, f"{scratch}/log"), "eventCount") == [(3,)]
+    assert seen == [(0, [1]), (1, [2]), (2, [3])]
 
 
-def test_session_series_with_another_chunk_size(spark, scratch):
-    stage(spark, f"{scratch}/in", WORKED)
-    sessions = spark.createDataFrame(
-        [(1, "3", T0, T0 + timedelta(seconds=4))], "session_id long, product string, start timestamp, stop timestamp"
-    )
-    src = read_event_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
-    ten_min = 600_000_000
-    session_series.start_session_series(
-        src, sessions, f"{scratch}/ss", {"availableNow": True}, chunk_us=ten_min
-    ).awaitTermination()
-    got = session_series.series_from_changelogs(spark, sessions, f"{scratch}/ss", chunk_us=ten_min)
-    assert [v for _, v in rows(got.where("metric = 'viewed'"), "sample_ts", "value")] == [1, 2, 3, 3, 3]
+def test_streams_read_a_topic_table_stored_as_a_folder(spark, scratch):
+    parts = spark.createDataFrame([r for b in WORKED for r in b], WIRE_SCHEMA).repartition(3)
+    parts.write.parquet(f"{scratch}/store/wire_records.parquet")
+    assert sum(r[0] for r in rows(streams.stream_event_counts(spark, f"{scratch}/store"), "eventCount")) == 9

@@ -94,7 +94,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, exact: bool = Fals
 def _searcher(k: int, exact: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def nearest(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if block.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+            return pd.DataFrame({"query_id": [], "ids": [], "score": []}, dtype=object)
         points, wanted = matrix(block["embedding"]), matrix(queries["embedding"])
         rough = points.astype(np.float32)
         near, start = np.stack(block["near"].to_numpy()), np.array([graph.medoid(rough)])

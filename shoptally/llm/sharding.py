@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from shoptally.llm.tables import stored
 
 SLOTS = 4_096
-#: A slot with more than this share of a shard's bytes is cut into PARTS slots by doc_id.
-HOT_SHARE = 0.02
+#: A slot with more than this share of all bytes is cut into PARTS slots by doc_id, and stays cut.
+HOT_SHARE = 0.0025
 PARTS = 256
 
 
@@ -94,7 +94,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, before: SlotMap | None = Non
     )
     # At most SLOTS rows, then at most SLOTS and PARTS for each hot slot, of which there are few by their share.
     slot_bytes = {r["virtual_slot"]: r["bytes"] for r in sized.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")).collect()}
-    hot = [s for s, size in slot_bytes.items() if size > HOT_SHARE * sum(slot_bytes.values()) / shards]
+    cut = {s for s, part in before.owner if part} if before else set()
+    hot = [s for s, size in slot_bytes.items() if s in cut or size > HOT_SHARE * sum(slot_bytes.values())]
     part = F.when(F.col("virtual_slot").isin(hot), 1 + F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(0).cast("int")
     placed = sized.withColumn("part", part)
     parts = placed.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()

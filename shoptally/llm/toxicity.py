@@ -173,13 +173,14 @@ def _strength(odds: np.ndarray) -> tuple[float, float]:
 
 
 def _fit_final(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression with a small penalty, by Newton steps."""
+    """Weights of a logistic regression with a small penalty, by Newton steps of bounded length."""
     x = np.concatenate([np.ones((len(x), 1)), x], axis=1)
     out = np.zeros(3)
-    for _ in range(25):
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ out, -30, 30)))
-        slope = x.T @ (toxic - p) - 0.01 * out
-        out = out + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3), slope)
+        slope = x.T @ (toxic - p) - 0.1 * out
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
+        out = out + step / max(1.0, np.abs(step).max())
     return out
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"[^\W\d_]+|\n")
 #: The model is fitted on at most this many labelled documents, in order of a hash.
-SAMPLE_DOCS = 8_000
+SAMPLE_DOCS = 6_000
 #: Lengths of the word beginnings that are features beside the word itself.
 BEGINNINGS = (4, 5, 6, 7)
 #: A feature labels tokens if so many toxic documents have it and it is so much likelier there, as a logarithm.
@@ -28,7 +28,7 @@ LEAST_DOCS = 6
 LEAST_ODDS = 3.0
 STEPS = 25
 #: Documents whose chains run side by side in a task.
-DOCS_AT_ONCE = 2_000
+DOCS_AT_ONCE = 1_000
 
 
 def features(word: str) -> list[str]:
@@ -110,34 +110,43 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> T
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample_docs)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
-    toxic = sample["toxic"].to_numpy(dtype=bool)
-    texts = [tokenize(t) for t in sample["text"]]
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id")
+    sample = sample.sample(frac=1.0, random_state=0)
+    toxic, texts = sample["toxic"].to_numpy(dtype=bool), sample["text"].to_numpy()
     # The chain learns from three quarters; how its marginals speak for a document shows on the rest.
     learns = np.arange(len(sample)) % 4 > 0
-    lexicon = _telling_features([set(texts[i][0]) for i in np.flatnonzero(learns)], toxic[learns])
-    fitted = np.flatnonzero(learns & (toxic | (np.arange(len(sample)) % 8 == 1)))
-    field = _fit_chain([texts[i] for i in fitted], toxic[fitted].tolist(), lexicon)
-    odds = field.document_odds([texts[i] for i in np.flatnonzero(~learns)])
-    field.final = _fit_final(np.array([_strength(own) for own in odds]).reshape(-1, 2), toxic[~learns])
+    lexicon = _telling_features(texts[learns & toxic], texts[learns & ~toxic])
+    fitted = learns & (toxic | (np.arange(len(sample)) % 8 == 1))
+    field = _fit_chain(texts[fitted], toxic[fitted].tolist(), lexicon)
+    strengths = [
+        _strength(own)
+        for part in np.array_split(texts[~learns], 1 + len(texts) // 1_000)
+        for own in field.document_odds([tokenize(t) for t in part])
+    ]
+    field.final = _fit_final(np.array(strengths).reshape(-1, 2), toxic[~learns])
     return field
 
 
-def _telling_features(words: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
-    """Log-odds of the features that are found almost only in toxic documents."""
-    seen = {True: Counter(), False: Counter()}
-    for own, label in zip(words, toxic.tolist(), strict=True):
-        seen[label].update({f for w in own for f in features(w)})
-    bad, good = max(1, toxic.sum()), max(1, (~toxic).sum())
-    odds = {f: np.log((n + 0.5) / bad) - np.log((seen[False][f] + 0.5) / good) for f, n in seen[True].items() if n >= LEAST_DOCS}
+def _telling_features(toxic: np.ndarray, clean: np.ndarray) -> dict[str, float]:
+    """Log-odds of the features that are found almost only in toxic texts."""
+    bad: Counter[str] = Counter()
+    for text in toxic:
+        bad.update({f for w in set(tokenize(text)[0]) for f in features(w)})
+    bad = Counter({f: n for f, n in bad.items() if n >= LEAST_DOCS})
+    good: Counter[str] = Counter()
+    for text in clean:
+        good.update({f for w in set(tokenize(text)[0]) for f in features(w) if f in bad})
+    base = np.log(max(1, len(clean)) / max(1, len(toxic)))
+    odds = {f: base + np.log((n + 0.5) / (good[f] + 0.5)) for f, n in bad.items()}
     return {f: float(x) for f, x in odds.items() if x >= LEAST_ODDS}
 
 
-def _fit_chain(texts: list[tuple[list[str], np.ndarray]], toxic: list[bool], lexicon: dict[str, float]) -> TokenField:
+def _fit_chain(texts: np.ndarray, toxic: list[bool], lexicon: dict[str, float]) -> TokenField:
     """Fit weights and state changes to the token labels by gradient ascent on their likelihood."""
     names = {f: i for i, f in enumerate(lexicon)}
     places, owners, labels, chains, at, chain = [], [], [], [], 0, 0
-    for (words, lines), label in zip(texts, toxic, strict=True):
+    for text, label in zip(texts, toxic, strict=True):
+        words, lines = tokenize(text)
         for word, line in zip(words, lines.tolist(), strict=True):
             own = [names[f] for f in features(word) if f in names]
             places += own

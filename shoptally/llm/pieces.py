@@ -8,7 +8,6 @@ it shares with the word before it, and only its own suffix is searched.
 
 from __future__ import annotations
 
-import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -26,6 +25,8 @@ MARKED_WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 #: Words that a task remembers, and pairs of pieces whose compatibility it remembers.
 WORDS_KEPT = 500_000
 PAIRS_KEPT = 500_000
+#: Texts are cut into words until they hold so many characters together, or one text does.
+CHARACTERS_AT_ONCE = 2_000_000
 #: A character without a piece of its own scores so much less than the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 
@@ -72,15 +73,24 @@ class Segmenter:
     segmentation. In a merge model a segmentation is right exactly if every two
     neighbouring pieces would be left standing side by side by merging, so the
     one compatible last piece is the best.
+
+    Pieces are numbered. Characters that are found in pieces but are none count as pieces here;
+    all others share the last number.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.endings = {piece[k:] for piece in vocabulary.scores for k in range(len(piece))}
-        self.unknown = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        scores = vocabulary.scores
+        self.names = [*scores, *sorted(set("".join(scores)) - scores.keys()), "?"]
+        self.packed = [vocabulary.packed_ids(piece) for piece in self.names]
+        unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.weights = [scores.get(piece, unknown) for piece in self.names[:-1]] + [unknown]
+        #: The number of each piece, and None for what only ends one: a search backwards stops at anything else.
+        self.numbers: dict[str, int | None] = {piece[k:]: None for piece in scores for k in range(len(piece))}
+        self.numbers |= {piece: n for n, piece in enumerate(self.names[:-1])}
         self.words: dict[str, bytes] = {}
         self.histories: dict[str, tuple[bool, list[float], list[str], list[str]]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def history(self, piece: str) -> tuple[bool, list[float], list[str], list[str]]:
         """How merging builds a piece from its characters, best score first, leftmost on ties.
@@ -123,52 +133,79 @@ class Segmenter:
                 j += 1
         return False
 
-    def segment_sorted(self, words: Iterable[str]) -> Iterator[list[str]]:
-        """The pieces of each of some sorted words."""
-        scores, endings, unigram, pairs = self.vocabulary.scores, self.endings, self.vocabulary.unigram, self.pairs
-        before, last, best = "", [""], [0.0]
+    def merged_end(self, word: str, end: int, last: list[int], best: list[float]) -> int:
+        """The last piece that merging leaves of a word's first ``end`` characters."""
+        numbers, pairs, count = self.numbers, self.pairs, len(self.names)
+        for start in range(end - 1, -1, -1):
+            own = numbers.get(word[start:end], -1)
+            if own is None:
+                continue
+            if own < 0:
+                break
+            pair = last[start] * count + own
+            fits = pairs.get(pair)
+            if fits is None:
+                # Nothing merges across the start of a word or a character that is in no piece.
+                alone = last[start] == count - 1
+                piece = self.names[own]
+                fits = pairs[pair] = self.history(piece)[0] if alone else self.compatible(self.names[last[start]], piece)
+            if fits:
+                return own
+        return count - 1
+
+    def likeliest_end(self, word: str, end: int, last: list[int], best: list[float]) -> int:
+        """The last piece of the likeliest segmentation of a word's first ``end`` characters, whose score joins ``best``."""
+        choice = len(self.names) - 1
+        top = best[end - 1] + self.weights[choice]
+        for start in range(end - 1, -1, -1):
+            own = self.numbers.get(word[start:end], -1)
+            if own is None:
+                continue
+            if own < 0:
+                break
+            if best[start] + self.weights[own] > top:
+                top, choice = best[start] + self.weights[own], own
+        best.append(top)
+        return choice
+
+    def segment_sorted(self, words: Iterable[str]) -> Iterator[bytes]:
+        """The packed piece ids of each of some sorted words."""
+        find_end = self.likeliest_end if self.vocabulary.unigram else self.merged_end
+        packed, sizes, other = self.packed, [len(piece) for piece in self.names], len(self.names) - 1
+        before, last, best = "", [other], [0.0]
         for word in words:
-            shared = len(os.path.commonprefix((before, word)))
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1 :], best[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                top, choice = -np.inf, word[end - 1]
-                if unigram:
-                    top = best[end - 1] + scores.get(choice, self.unknown)
-                for start in range(end - 1, -1, -1):
-                    piece = word[start:end]
-                    if piece not in endings:
-                        break
-                    if piece not in scores:
-                        continue
-                    if unigram:
-                        if best[start] + scores[piece] > top:
-                            top, choice = best[start] + scores[piece], piece
-                        continue
-                    pair = last[start], piece
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        fits = pairs[pair] = self.compatible(*pair) if start else self.history(piece)[0]
-                    if fits:
-                        choice = piece
-                        break
-                last.append(choice)
-                best.append(top)
-            before, end, pieces = word, len(word), []
+                last.append(find_end(word, end, last, best))
+            before, end, ids = word, len(word), []
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
-            yield pieces[::-1]
+                own = last[end]
+                ids.append(packed[own] if own < other else self.vocabulary.packed_ids(word[end - 1]))
+                end -= sizes[own]
+            yield b"".join(reversed(ids))
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray | None]:
-        """The piece ids of each text."""
+        """The piece ids of each text. Texts are cut into words some at a time, which bounds the words in memory."""
+        out, some, size = [], [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text or "")
+            if size > CHARACTERS_AT_ONCE:
+                out += self._encode_some(some)
+                some, size = [], 0
+        return out + self._encode_some(some)
+
+    def _encode_some(self, texts: list[str | None]) -> list[np.ndarray | None]:
         marked = [MARKED_WORD.findall(BLANK + t.replace(" ", BLANK)) if t else ([] if t == "" else None) for t in texts]
         if len(self.words) > WORDS_KEPT:
             self.words = {}
         if len(self.pairs) > PAIRS_KEPT:
             self.pairs = {}
         fresh = sorted(set(chain.from_iterable(words for words in marked if words)) - self.words.keys())
-        for word, pieces in zip(fresh, self.segment_sorted(fresh), strict=True):
-            self.words[word] = b"".join(map(self.vocabulary.packed_ids, pieces))
+        self.words.update(zip(fresh, self.segment_sorted(fresh), strict=True))
         known = self.words.__getitem__
         return [None if words is None else np.frombuffer(b"".join(map(known, words)), dtype=np.int32) for words in marked]
 

@@ -112,7 +112,8 @@ def test_unigram_models_take_the_best_sum():
         return max((scores[text[:n]] + best(text[n:]) for n in range(1, len(text) + 1) if text[:n] in scores), default=-np.inf)
 
     marked = sorted("▁" + w for w in ["a", "ab", "abab", "abba", "babab", "bbaab"])
-    for word, found in zip(marked, pieces.Segmenter(model).segment_sorted(marked)):
+    for word, packed in zip(marked, pieces.Segmenter(model).segment_sorted(marked)):
+        found = [list(scores)[i] for i in np.frombuffer(packed, dtype=np.int32)]
         assert "".join(found) == word and sum(scores[p] for p in found) == pytest.approx(best(word))
 
 

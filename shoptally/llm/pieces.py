@@ -23,10 +23,10 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 MARKED_WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 #: Words that a task remembers, and pairs of pieces whose compatibility it remembers.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 PAIRS_KEPT = 500_000
-#: Texts are cut into words until they hold so many characters together, or one text does.
-CHARACTERS_AT_ONCE = 2_000_000
+#: Characters or ids of texts that are worked on at a time, which bounds the memory for their words.
+SIZE_AT_ONCE = 2_000_000
 #: A character without a piece of its own scores so much less than the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 
@@ -85,9 +85,14 @@ class Segmenter:
         self.packed = [vocabulary.packed_ids(piece) for piece in self.names]
         unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.weights = [scores.get(piece, unknown) for piece in self.names[:-1]] + [unknown]
-        #: The number of each piece, and None for what only ends one: a search backwards stops at anything else.
-        self.numbers: dict[str, int | None] = {piece[k:]: None for piece in scores for k in range(len(piece))}
-        self.numbers |= {piece: n for n, piece in enumerate(self.names[:-1])}
+        self.numbers = {piece: n for n, piece in enumerate(self.names[:-1])}
+        self.openings = {piece[:k] for piece in self.names[:-1] for k in range(len(piece) + 1)} | {""}
+        # States of a walk along a text: the longest opening of a piece that ends here, what follows on each
+        # character, and the length and number of every piece that ends here. States are added as they are met.
+        self.reached: list[str] = [""]
+        self.following: list[dict[str, int]] = [{}]
+        self.ending: list[list[tuple[int, int]]] = [[]]
+        self.places = {"": 0}
         self.words: dict[str, bytes] = {}
         self.histories: dict[str, tuple[bool, list[float], list[str], list[str]]] = {}
         self.pairs: dict[int, bool] = {}
@@ -133,72 +138,77 @@ class Segmenter:
                 j += 1
         return False
 
-    def merged_end(self, word: str, end: int, last: list[int], best: list[float]) -> int:
-        """The last piece that merging leaves of a word's first ``end`` characters."""
-        numbers, pairs, count = self.numbers, self.pairs, len(self.names)
-        for start in range(end - 1, -1, -1):
-            own = numbers.get(word[start:end], -1)
-            if own is None:
-                continue
-            if own < 0:
-                break
-            pair = last[start] * count + own
-            fits = pairs.get(pair)
-            if fits is None:
+    def follow(self, state: int, character: str) -> int:
+        """The state that a character leads to."""
+        text = self.reached[state] + character
+        while text not in self.openings:
+            text = text[1:]
+        if text not in self.places:
+            self.places[text] = len(self.reached)
+            self.reached.append(text)
+            self.following.append({})
+            ends = [(n, text[-n:]) for n in range(1, len(text) + 1)]
+            self.ending.append([(n, self.numbers[piece]) for n, piece in ends if piece in self.numbers])
+        place = self.following[state][character] = self.places[text]
+        return place
+
+    def merged_end(self, ending: list[tuple[int, int]], last: list[int]) -> int:
+        """The last piece that merging leaves of a text, of those that end it, given the last pieces of its prefixes."""
+        other = len(self.names) - 1
+        for size, own in ending:
+            before, piece = last[-size], self.names[own]
+            pair = before * len(self.names) + own
+            if pair not in self.pairs:
                 # Nothing merges across the start of a word or a character that is in no piece.
-                alone = last[start] == count - 1
-                piece = self.names[own]
-                fits = pairs[pair] = self.history(piece)[0] if alone else self.compatible(self.names[last[start]], piece)
-            if fits:
+                self.pairs[pair] = self.history(piece)[0] if before == other else self.compatible(self.names[before], piece)
+            if self.pairs[pair]:
                 return own
-        return count - 1
+        return other
 
-    def likeliest_end(self, word: str, end: int, last: list[int], best: list[float]) -> int:
-        """The last piece of the likeliest segmentation of a word's first ``end`` characters, whose score joins ``best``."""
+    def likeliest_end(self, ending: list[tuple[int, int]], best: list[float]) -> int:
+        """The last piece of a text's likeliest segmentation, whose score joins those of its prefixes."""
         choice = len(self.names) - 1
-        top = best[end - 1] + self.weights[choice]
-        for start in range(end - 1, -1, -1):
-            own = self.numbers.get(word[start:end], -1)
-            if own is None:
-                continue
-            if own < 0:
-                break
-            if best[start] + self.weights[own] > top:
-                top, choice = best[start] + self.weights[own], own
+        top = best[-1] + self.weights[choice]
+        for size, own in ending:
+            if best[-size] + self.weights[own] > top:
+                top, choice = best[-size] + self.weights[own], own
         best.append(top)
         return choice
 
     def segment_sorted(self, words: Iterable[str]) -> Iterator[bytes]:
         """The packed piece ids of each of some sorted words."""
-        find_end = self.likeliest_end if self.vocabulary.unigram else self.merged_end
-        packed, sizes, other = self.packed, [len(piece) for piece in self.names], len(self.names) - 1
-        before, last, best = "", [other], [0.0]
+        following, endings, pairs, unigram = self.following, self.ending, self.pairs, self.vocabulary.unigram
+        packed, sizes, count = self.packed, [len(piece) for piece in self.names], len(self.names)
+        before, last, best, states = "", [count - 1], [0.0], [0]
         for word in words:
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1 :], best[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(find_end(word, end, last, best))
+            del last[shared + 1 :], best[shared + 1 :], states[shared + 1 :]
+            state = states[-1]
+            for character in word[shared:]:
+                after = following[state].get(character)
+                state = self.follow(state, character) if after is None else after
+                states.append(state)
+                if unigram:
+                    last.append(self.likeliest_end(endings[state], best))
+                    continue
+                for size, own in endings[state]:
+                    if pairs.get(last[-size] * count + own):
+                        break
+                else:
+                    own = self.merged_end(endings[state], last)
+                last.append(own)
             before, end, ids = word, len(word), []
             while end:
                 own = last[end]
-                ids.append(packed[own] if own < other else self.vocabulary.packed_ids(word[end - 1]))
+                ids.append(packed[own] if own < count - 1 else self.vocabulary.packed_ids(word[end - 1]))
                 end -= sizes[own]
-            yield b"".join(reversed(ids))
+            ids.reverse()
+            yield b"".join(ids)
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray | None]:
-        """The piece ids of each text. Texts are cut into words some at a time, which bounds the words in memory."""
-        out, some, size = [], [], 0
-        for text in texts:
-            some.append(text)
-            size += len(text or "")
-            if size > CHARACTERS_AT_ONCE:
-                out += self._encode_some(some)
-                some, size = [], 0
-        return out + self._encode_some(some)
-
-    def _encode_some(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """The piece ids of each text."""
         marked = [MARKED_WORD.findall(BLANK + t.replace(" ", BLANK)) if t else ([] if t == "" else None) for t in texts]
         if len(self.words) > WORDS_KEPT:
             self.words = {}
@@ -210,6 +220,12 @@ class Segmenter:
         return [None if words is None else np.frombuffer(b"".join(map(known, words)), dtype=np.int32) for words in marked]
 
 
+def _parts(batch: pd.DataFrame, sizes: pd.Series) -> Iterator[pd.DataFrame]:
+    """The batch's rows in order, a bounded size at a time, or one row that is larger."""
+    part = sizes.fillna(0).astype("int64").cumsum() // SIZE_AT_ONCE
+    return (some for _, some in batch.groupby(part.to_numpy()))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The documents with ``ids array<int>`` added, the pieces of the whole text.
 
@@ -223,7 +239,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(ids=segmenter.value.encode(batch["text"]))
+            for some in _parts(batch, batch["text"].str.len()):
+                yield some.assign(ids=segmenter.value.encode(some["text"]))
 
     return kept.mapInPandas(run, shape)
 
@@ -247,6 +264,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(decoded=[text(ids) for ids in batch["ids"]])
+            for some in _parts(batch, batch["ids"].str.len()):
+                yield some.assign(decoded=[text(ids) for ids in some["ids"]])
 
     return kept.mapInPandas(run, shape)

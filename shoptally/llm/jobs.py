@@ -63,8 +63,11 @@ def document_pieces(spark: SparkSession, folder: str, model: str | None = None)
     """Each document as SentencePiece ids, and whether they decode to its text again."""
     vocabulary = piece_vocabulary(model)
     encoded = pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    restored = F.col("decoded").eqNullSafe(F.translate("text", pieces.BLANK, " "))
-    return pieces.decode(encoded, vocabulary).select("doc_id", "ids", F.size("ids").alias("n_ids"), restored.alias("restored"))
+    # The text's digest goes along with the ids, not the text itself, which would double the rows' size.
+    digest = F.sha2(F.translate("text", pieces.BLANK, " "), 256)
+    decoded = pieces.decode(encoded.select("doc_id", "ids", digest.alias("digest")), vocabulary)
+    restored = F.sha2("decoded", 256).eqNullSafe(F.col("digest"))
+    return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), restored.alias("restored"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,10 +23,10 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 MARKED_WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 #: Words that a task remembers, and pairs of pieces whose compatibility it remembers.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 200_000
 PAIRS_KEPT = 500_000
 #: Characters or ids of texts that are worked on at a time, which bounds the memory for their words.
-SIZE_AT_ONCE = 2_000_000
+SIZE_AT_ONCE = 1_000_000
 #: A character without a piece of its own scores so much less than the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 

@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
         topic.approx_products_per_type,
         topic.product_catalogue_from_events,
         topic.late_record_profile,
+        topic.trending_products_hourly,
         topic.backfill_changelog_daily,
         changelog.latest_counts,
         changelog.product_summary_latest,
@@ -59,6 +60,7 @@ JOBS: dict[str, Job] = {
         audit.emitted_vs_received_counts,
         audit.reconcile_changelog_with_wire,
         audit.publish_emitted_events,
+        audit.generate_events,
         series.cumulative_count_series,
         series.latest_twenty_hourly_samples,
         series.chart_point_labels,
@@ -72,6 +74,8 @@ JOBS: dict[str, Job] = {
         streams.stream_tracked_session_series,
         streams.update_mode_changelog_rows,
         streams.resume_event_counts_after_stop,
+        streams.emitter_log_to_dashboard,
+        streams.lambda_serving_counts,
     )
 }
 

@@ -10,7 +10,7 @@ from shoptally.operators import changelog as cl
 from shoptally.operators import counts, emitter, records
 from shoptally.plans.changelog import LATEST_SQL
 from shoptally.plans.duck import DECODED
-from shoptally.sources import tables
+from shoptally.sources import generator, tables
 from shoptally.sources.topic import publish_events, read_records
 from shoptally.sources.workspace import new_folder
 
@@ -105,3 +105,19 @@ PUBLISH_EMITTED_EVENTS_SQL = """
 SELECT DISTINCT tick, encode(eventType) AS key, encode(product) AS value, ts AS "timestamp"
 FROM emitted_events
 """
+
+
+def generate_events(spark: SparkSession, folder: str, n_products: int = 5, seed: int = 42) -> DataFrame:
+    """The events the emitter makes for its logged ticks, one of each type per tick.
+
+    They are repeatable, so what a lost tick would have sent can be made again.
+    """
+    return generator.events_of_ticks(tables.emitter_ticks(spark, folder).distinct(), n_products, seed=seed)
+
+
+GENERATE_EVENTS_SQL = """
+SELECT tick, ts, eventType,
+       (CAST('0x' || substr(md5('42:' || tick || ':' || eventType), 1, 8) AS BIGINT) % 5)::VARCHAR AS product
+FROM (SELECT DISTINCT tick, ts FROM emitter_ticks),
+     (VALUES ('PRODUCT_VIEWED'), ('PRODUCT_ADDED_TO_CART'), ('PRODUCT_PURCHASED')) v(eventType)
+"""

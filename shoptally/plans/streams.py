@@ -9,17 +9,22 @@ trigger and return the handle instead.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptally.operators.changelog import summaries_to_json
+from shoptally.operators.counts import pivot_counts
+from shoptally.plans.audit import publish_emitted_events
 from shoptally.plans.duck import DECODED
 from shoptally.plans.topic import BACKFILL_CHANGELOG_DAILY_SQL
 from shoptally.sources import tables
 from shoptally.sources.changelog import read_batches
 from shoptally.sources.topic import read_event_stream
 from shoptally.sources.workspace import new_folder
-from shoptally.streaming import counter, landing, session_series, summary
+from shoptally.streaming import counter, landing, serving, session_series, summary
 
 RUN_TO_END = {"availableNow": True}
 
@@ -125,3 +130,51 @@ def resume_event_counts_after_stop(spark: SparkSession, folder: str) -> DataFram
 
 
 RESUME_EVENT_COUNTS_AFTER_STOP_SQL = STREAM_EVENT_COUNTS_SQL
+
+
+def emitter_log_to_dashboard(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The whole system in one run: publish the emitter's log, count it as a stream, answer for every product.
+
+    Topic, checkpoint and stored counts lie in the folder ``run``. A second run
+    over the same folder publishes and counts only what is new in the log.
+    """
+    run = run or new_folder(spark, "dashboard")
+    publish_emitted_events(spark, folder, f"{run}/topic")
+    # The topic holds each event once, so the stream need not remember which it has seen.
+    stream = read_event_stream(spark, f"{run}/topic")
+    q = counter.run_pipeline(stream, f"{run}/event_counts", f"{run}/_checkpoint", RUN_TO_END, copies=False)
+    q.awaitTermination()
+    answers = pivot_counts(counter.counts_from_changelog(spark, f"{run}/event_counts"))
+    return summaries_to_json(answers, keep=answers.columns)
+
+
+EMITTER_LOG_TO_DASHBOARD_SQL = """
+SELECT *, '{"cart_count":' || cart_count || ',"purchased_count":' || purchased_count
+          || ',"viewed_count":' || viewed_count || '}' AS json
+FROM (SELECT product,
+             count(*) FILTER (WHERE eventType = 'PRODUCT_VIEWED')::BIGINT AS viewed_count,
+             count(*) FILTER (WHERE eventType = 'PRODUCT_ADDED_TO_CART')::BIGINT AS cart_count,
+             count(*) FILTER (WHERE eventType = 'PRODUCT_PURCHASED')::BIGINT AS purchased_count
+      FROM (SELECT DISTINCT * FROM emitted_events) GROUP BY product)
+"""
+
+#: When the batch view of the serving layer ends, unless a caller says otherwise.
+VIEW_CUTOFF = datetime(2026, 3, 28, 20, tzinfo=timezone.utc)
+
+
+def lambda_serving_counts(spark: SparkSession, folder: str, cutoff: datetime = VIEW_CUTOFF) -> DataFrame:
+    """Counts of a stored batch view and of the stream that goes on where it ends, and their sum."""
+    view = new_folder(spark, "batch-view")
+    serving.write_batch_view(tables.wire_records(spark, folder), cutoff, view)
+    serving.start_speed_counts(topic_stream(spark, folder), view, RUN_TO_END).awaitTermination()
+    return serving.serve_counts(spark, view)
+
+
+LAMBDA_SERVING_COUNTS_SQL = f"""
+SELECT product, eventType, count(*) FILTER (WHERE NOT streamed)::BIGINT AS batch_count,
+       count(*) FILTER (WHERE streamed)::BIGINT AS speed_count, count(*)::BIGINT AS eventCount
+FROM (SELECT *, coalesce("offset" >= min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '{VIEW_CUTOFF}')
+                                       OVER (PARTITION BY topic, "partition"), false) AS streamed
+      FROM ({DECODED}))
+GROUP BY product, eventType
+"""

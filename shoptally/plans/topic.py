@@ -9,6 +9,7 @@ from shoptally.functions.columns import as_text, is_known_type
 from shoptally.operators import counts, records
 from shoptally.operators.backfill import daily_changelog
 from shoptally.operators.lateness import lateness_profile
+from shoptally.operators.trending import trending_products
 from shoptally.plans.duck import DECODED, DISTINCT_RECORDS, KNOWN_TYPES, METRIC_CASE, text_of
 from shoptally.sources import tables
 from shoptally.sources.changelog import read_batches, write_batches
@@ -233,3 +234,20 @@ SELECT topic, "partition", count(*)::BIGINT AS records,
        max(lateness_ms)::BIGINT AS max_lateness_ms
 FROM l GROUP BY topic, "partition"
 """
+
+
+def trending_products_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hour, the ten products viewed most, with their cart and purchase counts in that hour."""
+    return trending_products(tables.wire_records(spark, folder))
+
+
+TRENDING_PRODUCTS_HOURLY_SQL = f"""
+SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY viewed_count DESC, product))::INTEGER AS rank,
+       product, viewed_count, cart_count, purchased_count
+FROM (SELECT date_trunc('hour', "timestamp") AS hour_start, product,
+             count(*) FILTER (WHERE eventType = 'PRODUCT_VIEWED')::BIGINT AS viewed_count,
+             count(*) FILTER (WHERE eventType = 'PRODUCT_ADDED_TO_CART')::BIGINT AS cart_count,
+             count(*) FILTER (WHERE eventType = 'PRODUCT_PURCHASED')::BIGINT AS purchased_count
+      FROM ({DECODED}) WHERE product IS NOT NULL GROUP BY 1, 2)
+WHERE viewed_count > 0 QUALIFY rank <= 10
+"""

@@ -71,6 +71,14 @@ EMITTED_SCHEMA = T.StructType(
     ]
 )
 
+# Timer log of the event emitter: every tick, also those whose events were lost.
+TICK_SCHEMA = T.StructType(
+    [
+        T.StructField("tick", T.LongType(), True),
+        T.StructField("ts", T.TimestampType(), True),
+    ]
+)
+
 # Dashboard sessions that tracked one product from a start to a stop.
 SESSION_SCHEMA = T.StructType(
     [
@@ -102,6 +110,7 @@ SUMMARY_SCHEMA = T.StructType(
 TABLE_SCHEMAS = {
     "wire_records": WIRE_SCHEMA,
     "emitted_events": EMITTED_SCHEMA,
+    "emitter_ticks": TICK_SCHEMA,
     "event_counts": CHANGELOG_SCHEMA,
     "tracking_sessions": SESSION_SCHEMA,
     "product_lookups": LOOKUP_SCHEMA,

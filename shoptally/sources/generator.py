@@ -25,18 +25,18 @@ def product_draw(seed: int, tick: Column, event_type: Column, n_products: int) -
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(n_products)).cast("string")
 
 
-def _events_of_ticks(
-    ticks: DataFrame, n_products: int, event_types: Sequence[str], seed: int, start: datetime, interval: timedelta
+def events_of_ticks(
+    ticks: DataFrame, n_products: int = 5, event_types: Sequence[str] = EVENT_TYPES, seed: int = 0
 ) -> DataFrame:
+    """One event of each type for each row of (tick, ts); no tick's events depend on another tick."""
+    typed = ticks.select("tick", "ts", F.explode(F.array(*[F.lit(t) for t in event_types])).alias("eventType"))
+    return typed.withColumn("product", product_draw(seed, F.col("tick"), F.col("eventType"), n_products))
+
+
+def _with_time(ticks: DataFrame, start: datetime, interval: timedelta) -> DataFrame:
     step_us = int(interval / timedelta(microseconds=1))
     start_us = int((start - datetime(1970, 1, 1, tzinfo=timezone.utc)) / timedelta(microseconds=1))
-    typed = ticks.withColumn("eventType", F.explode(F.array(*[F.lit(t) for t in event_types])))
-    return typed.select(
-        "tick",
-        F.timestamp_micros(F.lit(start_us) + F.col("tick") * F.lit(step_us)).alias("ts"),
-        "eventType",
-        product_draw(seed, F.col("tick"), F.col("eventType"), n_products).alias("product"),
-    )
+    return ticks.withColumn("ts", F.timestamp_micros(F.lit(start_us) + F.col("tick") * F.lit(step_us)))
 
 
 def generate_events(
@@ -51,7 +51,7 @@ def generate_events(
 ) -> DataFrame:
     """``ticks`` ticks of events: tick, ts, eventType, product; three rows per tick."""
     base = spark.range(0, ticks, 1, partitions).withColumnRenamed("id", "tick")
-    return _events_of_ticks(base, n_products, event_types, seed, start, interval)
+    return events_of_ticks(_with_time(base, start, interval), n_products, event_types, seed)
 
 
 def generate_event_stream(
@@ -73,6 +73,5 @@ def generate_event_stream(
         ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
     else:
         ticks = spark.readStream.format("rate").option("rowsPerSecond", str(ticks_per_second)).load()
-    return _events_of_ticks(
-        ticks.select(F.col("value").alias("tick")), n_products, event_types, seed, start, interval
-    )
+    timed = _with_time(ticks.select(F.col("value").alias("tick")), start, interval)
+    return events_of_ticks(timed, n_products, event_types, seed)

@@ -36,6 +36,10 @@ def emitted_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "emitted_events")
 
 
+def emitter_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "emitter_ticks")
+
+
 def tracking_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tracking_sessions")
 

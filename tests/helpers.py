@@ -4,7 +4,7 @@ import decimal
 
 import duckdb
 
-TABLES = ["wire_records", "emitted_events", "event_counts", "tracking_sessions", "product_lookups"]
+TABLES = ["wire_records", "emitted_events", "emitter_ticks", "event_counts", "tracking_sessions", "product_lookups"]
 
 
 def norm(v):

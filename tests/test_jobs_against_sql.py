@@ -51,6 +51,10 @@ JOBS = [
     (streams.land_decoded_events, streams.LAND_DECODED_EVENTS_SQL),
     (streams.stream_product_summary, streams.STREAM_PRODUCT_SUMMARY_SQL),
     (streams.stream_tracked_session_series, series.TRACKED_SESSION_SERIES_SQL),
+    (streams.emitter_log_to_dashboard, streams.EMITTER_LOG_TO_DASHBOARD_SQL),
+    (streams.lambda_serving_counts, streams.LAMBDA_SERVING_COUNTS_SQL),
+    (audit.generate_events, audit.GENERATE_EVENTS_SQL),
+    (topic.trending_products_hourly, topic.TRENDING_PRODUCTS_HOURLY_SQL),
 ]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.components import connected_components
-from shoptally.llm.tables import stored
+from shoptally.llm.tables import BROADCAST_IDS, small, stored
 
 #: Five words and 80 percent unless a caller asks for something else.
 WORDS = 5
@@ -267,8 +267,9 @@ def _spread(sketches: np.ndarray, most: float) -> np.ndarray:
 
 def verify_links(texts: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
     """The links (a, b) whose full shingle sets are similar enough."""
-    ends = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
-    sets = stored(texts.join(ends, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(_sets(words), "id long, s array<long>"), "sets")
+    ends = stored(links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct(), "ends")
+    # Few documents are in a proposed link. While their ids fit a broadcast, the texts of all others need no shuffle.
+    sets = stored(texts.join(small(ends, BROADCAST_IDS), "doc_id").dropDuplicates(["doc_id"]).mapInPandas(_sets(words), "id long, s array<long>"), "sets")
     both = (
         links.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b")

@@ -4,8 +4,10 @@ Documents with equal shingle sets are taken together first. Of the others, those
 that share a band of MinHash samples meet in a bucket. Each set's samples are
 folded into a small bitmap of parities, an odd sketch: the number of bits in
 which two of them differ tells how many samples differ, most precisely for very similar sets. A bucket
-proposes a spanning tree of its closest sketches rather than all pairs, and
-every proposed link is verified on the full sets.
+first proposes a spanning tree of its closest sketches rather than all pairs, and
+every proposed link is verified on the full sets. This joins most of each group. Where
+close members of a bucket are still in different groups, every such pair is then
+tested on the full sets, block by block.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ CHUNK = 4_096
 CARRIED = 16
 #: Besides the tree, each member of a bucket is linked with so many of its closest.
 CLOSEST = 2
+#: A bucket that still holds several groups is compared in blocks of at most about so many shingles. Each
+#: member counts as MEMBER_WEIGHT shingles more, which bounds a block's members too.
+BLOCK_SHINGLES = 500_000
+MEMBER_WEIGHT = 500
 
 _rng = np.random.default_rng(7)
 FACTORS = _rng.integers(1, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -126,13 +132,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     sets = stored(texts.mapInPandas(_signatures(words), "doc_id long, n_shingles long, digest string, sketch binary, bands array<long>"), "signatures")
-    first = F.min_by(F.struct("sketch", "bands"), "doc_id")
+    first = F.min_by(F.struct("n_shingles", "sketch", "bands"), "doc_id")
     leaders = stored(
         sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), first.alias("s")).select("digest", "id", "s.*"),
         "leaders",
     )
     proposed = stored(propose_links(leaders.select("id", "sketch", F.explode("bands").alias("band")), percent / 100), "proposed")
     groups = connected_components(verify_links(texts, proposed, words, percent))
+    more = missed_links(texts, leaders, groups, words, percent)
+    if not more.isEmpty():
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = leaders.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id")
     )
@@ -267,9 +276,7 @@ def _spread(sketches: np.ndarray, most: float) -> np.ndarray:
 
 def verify_links(texts: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
     """The links (a, b) whose full shingle sets are similar enough."""
-    ends = stored(links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct(), "ends")
-    # Few documents are in a proposed link. While their ids fit a broadcast, the texts of all others need no shuffle.
-    sets = stored(texts.join(small(ends, BROADCAST_IDS), "doc_id").dropDuplicates(["doc_id"]).mapInPandas(_sets(words), "id long, s array<long>"), "sets")
+    sets = shingle_sets(texts, links.select(F.col("a").alias("doc_id")).union(links.select("b")), words)
     both = (
         links.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b")
@@ -278,9 +285,116 @@ def verify_links(texts: DataFrame, links: DataFrame, words: int, percent: int) -
     return both.where(F.col("shared") * 100 >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
 
 
+def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, s), the shingle sets of the documents whose doc_id is among ``ids``."""
+    wanted = stored(ids.distinct(), "ends")
+    # Few documents are in a proposed link. While their ids fit a broadcast, the texts of all others need no shuffle.
+    own = texts.join(small(wanted, BROADCAST_IDS), "doc_id").dropDuplicates(["doc_id"])
+    return stored(own.mapInPandas(_sets(words), "id long, s array<long>"), "sets")
+
+
 def _sets(words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "s": [shingles(text, words) for text in batch["text"]]})
 
     return build
+
+
+def missed_links(texts: DataFrame, leaders: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join what ``groups`` (node, component) still keeps apart.
+
+    ``leaders`` has id, n_shingles, sketch and bands. Within each bucket, every pair of close sketches from
+    different components is tested on the full sets, unless links found before it in the same task join
+    the two. A large bucket is cut into blocks, and each pair of its blocks is a task of its own; the
+    largest component of a bucket is not compared with itself.
+    """
+    named = leaders.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = stored(named.withColumn("weight", F.col("n_shingles") + MEMBER_WEIGHT), "named")
+    parts = named.select("component", "weight", F.explode("bands").alias("band")).groupBy("band", "component").agg(F.sum("weight").alias("weight"))
+    buckets = parts.groupBy("band").agg(
+        F.max_by("component", "weight").alias("main"), F.max("weight").alias("main_weight"), F.sum("weight").alias("weight")
+    )
+    mixed = stored(buckets.where("weight > main_weight"), "buckets")
+    large = F.col("weight") > BLOCK_SHINGLES
+    bins = int((mixed.agg(F.sum(F.when(~large, F.col("weight")))).first()[0] or 0) // BLOCK_SHINGLES) + 1
+    cut = mixed.select(
+        "band",
+        "main",
+        F.when(large, F.col("band")).otherwise(F.pmod("band", F.lit(bins))).alias("task"),
+        F.when(large, F.ceil(F.col("main_weight") / BLOCK_SHINGLES)).otherwise(0).alias("main_blocks"),
+        F.when(large, F.ceil((F.col("weight") - F.col("main_weight")) / BLOCK_SHINGLES)).otherwise(1).alias("blocks"),
+    )
+    in_main = (F.col("component") == F.col("main")) & (F.col("main_blocks") > 0)
+    place = F.xxhash64("id", "band")
+    own = F.when(in_main, F.pmod(place, "main_blocks")).otherwise(F.col("main_blocks") + F.pmod(place, "blocks"))
+    others = F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(0), F.col("main_blocks") + F.col("blocks") - 1)
+    members = (
+        named.withColumn("band", F.explode("bands"))
+        .join(small(cut), "band")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(others))
+        .select("task", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "band", "own", "id", "component", "sketch", "bands")
+    )
+    tasks, shape = ["task", "low", "high"], "task long, low long, high long, band long, own long, id long, component long"
+    most = float(differing_bits(max(0.0, percent / 100 - SLACK)))
+    apart = stored(members.groupBy(*tasks).applyInPandas(_still_apart(most), shape), "apart")
+    sets = shingle_sets(texts, apart.select(F.col("id").alias("doc_id")), words)
+    return stored(apart.join(sets, "id").groupBy(*tasks).applyInPandas(_joining_links(percent), "a long, b long"), "missed")
+
+
+def _still_apart(most: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The members of a task that are close to one of another component. A pair counts in the first band it shares."""
+
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("band", ignore_index=True)
+        band, own, component = (rows[c].to_numpy() for c in ("band", "own", "component"))
+        sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint64).reshape(len(rows), SKETCH_BITS // 64)
+        bands, across = np.stack(rows["bands"].to_list()), rows["low"].iloc[0] != rows["high"].iloc[0]
+        starts = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
+        found = np.zeros(len(rows), dtype=bool)
+        for start, end in zip(starts, np.append(starts[1:], len(rows)), strict=True):
+            for at in range(start, end, 64):
+                some, rest = slice(at, min(at + 64, end)), slice(at, end)
+                open_pairs = component[some, None] != component[rest]
+                if across:
+                    open_pairs &= own[some, None] != own[rest]
+                x, y = np.nonzero(open_pairs)
+                x, y = x + at, y + at
+                near = np.bitwise_count(sketches[x] ^ sketches[y]).sum(axis=1) <= most
+                x, y = x[near], y[near]
+                shared = (bands[x] == bands[y]).argmax(axis=1)
+                first = bands[x, shared] == band[start]
+                found[x[first]] = found[y[first]] = True
+        return rows.loc[found, ["task", "low", "high", "band", "own", "id", "component"]]
+
+    return find
+
+
+def _joining_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Verified links that join all components of a task's buckets that any of its pairs links."""
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        links, across = [], rows["low"].iloc[0] != rows["high"].iloc[0]
+        for _, bucket in rows.sort_values(["band", "own"], ascending=False).groupby("band", sort=False):
+            ids, own, group = bucket["id"].to_numpy(), bucket["own"].to_numpy(), bucket["component"].to_numpy().copy()
+            sizes = bucket["s"].str.len().to_numpy()
+            ends = sizes.cumsum()
+            values, codes = np.unique(np.concatenate(bucket["s"].to_list()), return_inverse=True)
+            for x in range(len(ids) - 1):
+                apart = group[x + 1 :] != group[x]
+                if across:
+                    apart &= own[x + 1 :] != own[x]
+                if not apart.any():
+                    continue
+                held = np.zeros(len(values), dtype=bool)
+                held[codes[ends[x] - sizes[x] : ends[x]]] = True
+                shared = np.add.reduceat(held[codes[ends[x] :]], ends[x:-1] - ends[x], dtype=np.int64)
+                linked = apart & (shared * 100 >= percent * (sizes[x] + sizes[x + 1 :] - shared))
+                for y in np.flatnonzero(linked) + x + 1:
+                    if group[y] != group[x]:
+                        links.append((ids[x], ids[y]))
+                        group[group == group[y]] = group[x]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return join

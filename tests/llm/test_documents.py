@@ -50,6 +50,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_a_copy_that_only_the_original_links_joins_its_group(spark):
+    rng = random.Random(1)
+    original = [f"w{i}" for i in range(600)]
+
+    def changed(places, copy):
+        return " ".join(f"c{copy}x{i}" if i in places else w for i, w in enumerate(original))
+
+    copies = [changed(set(rng.sample(range(600), 3)), n) for n in range(400)]
+    # Far from one another, so that each of the last copies' changes costs three shingles.
+    last = [changed({20 + k + 38 * i for i in range(15)}, 1000 + k) for k in range(12)]
+    rows = [(i, t, "a") for i, t in enumerate([" ".join(original), *copies, *last])]
+    got = near_duplicates.near_duplicates(table(spark, rows), words=3, percent=85)
+    assert {r["component_id"] for r in got.collect()} == {0}
+
+
 def test_sources_are_mixed_to_their_targets(spark):
     rng = random.Random(5)
     rows = [(100 + i, "w " * rng.randrange(1, 40), rng.choice(["a", "a", "a", "b", "c"])) for i in range(3000)] + ODD[:3]

@@ -65,6 +65,22 @@ def test_a_copy_that_only_the_original_links_joins_its_group(spark):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_large_buckets_are_compared_block_by_block(spark, monkeypatch):
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(300)]
+    copies = []
+    for copy in range(120):
+        changed = set(rng.sample(range(300), 3))
+        copies.append(" ".join(f"c{copy}x{i}" if i in changed else w for i, w in enumerate(original)))
+    # Only the copies up to the hundredth are proposed to one another; blocks must join the others to them.
+    chain = spark.createDataFrame([(i, i + 1) for i in range(100)], "a long, b long")
+    monkeypatch.setattr(near_duplicates, "propose_links", lambda members, similarity: chain)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10_000)
+    rows = [(i, t, "a") for i, t in enumerate([*copies, "quite another text"])]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table(spark, rows), words=3, percent=85).collect()}
+    assert got == {i: 0 for i in range(120)} | {120: 120}
+
+
 def test_sources_are_mixed_to_their_targets(spark):
     rng = random.Random(5)
     rows = [(100 + i, "w " * rng.randrange(1, 40), rng.choice(["a", "a", "a", "b", "c"])) for i in range(3000)] + ODD[:3]

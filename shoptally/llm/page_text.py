@@ -2,7 +2,8 @@
 
 Pages of a host are parsed into trees of containers, and the trees are aligned
 by simple tree matching. What stays the same while the rest of the pages changes is
-template; the varying slot with most text holds the article. Parts that by their
+template; the smallest slot that holds all varying text is the article, unless pages
+mark one themselves. Parts that by their
 tag or class are menus, adverts, forms and the like are never article.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 BLOCK_PAGES = 200
 #: A part is template if this many pages, alike in it, differ elsewhere.
 LEAST_PAGES = 3
-#: The article is the smallest part that holds this share of the varying text.
+#: An article or main element is taken for the main text if it holds this share of the varying text.
 MAIN_SHARE = 0.7
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -192,6 +193,21 @@ def main_texts(pages: list[str | None]) -> list[str]:
             and len({above.texts[p] for p in own}) >= LEAST_PAGES
         )
 
+    def is_marked(slot: Slot) -> bool:
+        todo = [slot]
+        while todo:
+            one = todo.pop()
+            if one.label.startswith(("article.", "main.")):
+                return True
+            todo += one.inner
+        return False
+
+    def holds_all(slot: Slot, above: Slot) -> bool:
+        """Whether all that stands beside the slot is template."""
+        beside = {id(part) for s in above.inner if s is slot or is_template(s, above) for parts in s.parts.values() for part in parts}
+        left = ["\n".join(t for part in above.parts[p] for t in blocks(part, beside)) for p in above.texts if p in varied]
+        return not any(left) or (len(left) >= LEAST_PAGES and len(set(left)) == 1)
+
     main = root
     while True:
         total = sum(len(main.texts[p]) for p in main.texts if p in varied)
@@ -199,6 +215,8 @@ def main_texts(pages: list[str | None]) -> list[str]:
         largest = max(open_slots, key=lambda s: sum(len(t) for p, t in s.texts.items() if p in varied), default=None)
         if largest is None or sum(len(t) for p, t in largest.texts.items() if p in varied) < MAIN_SHARE * total or not total:
             break
+        if not is_marked(largest) and not holds_all(largest, main):
+            break
         main = largest
         if main.label.startswith(("article.", "main.")):
             break

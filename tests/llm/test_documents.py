@@ -164,7 +164,7 @@ def test_pages_lose_their_template_and_side_parts(spark):
     rows = [(i, f"http://h.example/{i}", page.replace("{0}", str(i))) for i in range(5)]
     rows += [(10, None, None), (11, "http://x.example/", ""), (12, "http://y.example/", "<p>only <i>this</i>")]
     got = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert all(got[i].endswith(f"Body {i} & more text\nlast line") and "menu" not in got[i] and "Same" not in got[i] for i in range(5))
+    assert all(got[i] == f"Head {i}\nBody {i} & more text\nlast line" for i in range(5))
     assert (got[10], got[11], got[12]) == ("", "", "only this")
 
 

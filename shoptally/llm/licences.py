@@ -7,6 +7,7 @@ the digests of known licence texts and notices. No text is compared with another
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ EQUIVALENT = {
 
 #: Standard notices, by SPDX id where there is one.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License");'],
+    "MPL-2.0": ["License, v. 2.0. If a copy of the MPL was not distributed with this"],
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
@@ -34,7 +36,39 @@ NOTICES = {
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
 
-#: Full texts of short licences, without their copyright lines.
+#: A line that declares licences by their SPDX ids.
+SPDX_LINE = r"SPDX-License-Identifier:[ \t]*(\(*\w[\w.+-]*\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*\w[\w.+-]*\)*)*)"
+
+#: Headings that may stand above a licence's text.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+}
+
+#: Where the terms of a long licence end; what follows tells how to apply them and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_BSD_THIRD = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Full texts of short licences, without their copyright lines. Longer ones are files in licence_texts, named by SPDX id.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -54,6 +88,8 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE.""",
+    "BSD-2-Clause": _BSD_START + _BSD_END,
+    "BSD-3-Clause": _BSD_START + _BSD_THIRD + _BSD_END,
 }
 
 
@@ -64,10 +100,23 @@ def canonical(text: Column) -> Column:
     return F.trim(reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), EQUIVALENT.items(), words))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(text, licence) of every known full text, in the forms it is usually given in."""
+    out = []
+    for name, text in TEXTS.items():
+        for title in ["", *TITLES.get(name, [])]:
+            out += [(f"{title}\n{text}", name), (f"{title}\nAll rights reserved.\n{text}", name)]
+    for file in files("shoptally.llm").joinpath("licence_texts").iterdir():
+        text, name = file.read_text(encoding="utf-8"), file.name.removesuffix(".txt")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        out += [(text, name), (terms + end, name), (terms, name)]
+    return out
+
+
 def known_digests(spark: SparkSession, extra: dict[str, list[str]] | None = None) -> DataFrame:
     """(digest, licence) of the built-in notices and texts, and of ``extra`` texts by licence."""
     rows = [(text, name) for name, texts in NOTICES.items() for text in texts]
-    rows += [(text, name) for name, text in TEXTS.items()]
+    rows += full_texts()
     rows += [(text, name) for name, texts in (extra or {}).items() for text in texts]
     known = spark.createDataFrame(rows, "text string, licence string")
     return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").dropDuplicates(["digest"])
@@ -87,13 +136,18 @@ def scan_documents(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Per document: doc_id, text_licence and notices.
 
     ``docs`` has doc_id and text. ``text_licence`` is the licence that the whole text is, or null. ``notices`` are the licences
-    that a line of it is a notice of, sorted. Repeated rows give one row; rows without a
+    that a line of it is a notice of or declares by SPDX id, sorted. Repeated rows give one row; rows without a
     doc_id are left out.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     lines = rows.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
     whole = scan(rows, known).groupBy("doc_id").agg(F.min("licence").alias("text_licence"))
-    found = scan(lines, known).groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
+    declared = rows.where(F.col("text").contains("SPDX-License-Identifier:")).select(
+        "doc_id", F.explode(F.regexp_extract_all("text", F.lit(SPDX_LINE), F.lit(1))).alias("ids")
+    )
+    ids = F.split(F.regexp_replace("ids", r"\s+WITH\s+[\w.+-]+|[()]", ""), r"\s+(?:OR|AND)\s+")
+    noticed = scan(lines, known).select("doc_id", "licence").unionByName(declared.select("doc_id", F.explode(ids).alias("licence")))
+    found = noticed.groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
     return (
         rows.select("doc_id")
         .distinct()

@@ -157,6 +157,24 @@ def test_licences_match_in_any_spelling(spark):
     assert all(got[r[0]] == (None, []) for r in ODD[:3]) and got[13][0] is None
 
 
+def test_common_licence_texts_and_notices_are_known(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    names = sorted(os.listdir(folder))
+    rows = [(i, open(os.path.join(folder, name), encoding="utf-8").read(), "a") for i, name in enumerate(names)]
+    apache = rows[names.index("Apache-2.0.txt")][1]
+    rows += [
+        (100, apache[: apache.index("END OF TERMS AND CONDITIONS")] + "END OF TERMS AND CONDITIONS\n", "a"),
+        (101, "MIT License\n\nCopyright (c) 2021 Some Body\n\n" + licences.TEXTS["MIT"], "a"),
+        (102, "# SPDX-License-Identifier: MIT\ncode", "a"),
+        (103, "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause */", "a"),
+        (104, '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not', "a"),
+    ]
+    got = {r["doc_id"]: r for r in licences.scan_documents(table(spark, rows), licences.known_digests(spark)).collect()}
+    assert [got[i]["text_licence"] for i in range(len(names))] == [name.removesuffix(".txt") for name in names]
+    assert (got[100]["text_licence"], got[101]["text_licence"]) == ("Apache-2.0", "MIT")
+    assert [got[i]["notices"] for i in (102, 103, 104)] == [["MIT"], ["BSD-2-Clause", "GPL-2.0-only"], ["Apache-2.0"]]
+
+
 def test_pages_lose_their_template_and_side_parts(spark):
     page = """<html><head><title>t</title><script>var x="<p>no</p>"</script></head><body><div class="menu">menu {0}</div>
     <div id="c"><h1>Head {0}</h1><div class="txt"><p>Body&nbsp;{0} &amp; more<br>text<p>last <b>line</b></div><div class="k9">Same everywhere</div>

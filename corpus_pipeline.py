@@ -39,10 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it; the copies are equal rows."""
-    taken = mixing.mix(docs).select("doc_id", "copies").where("copies > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(taken, "doc_id").withColumn("copy", copies).select(*docs.columns)
+    """Each document as often as the mix takes it; the copies are equal rows. Documents without an id take part."""
+    taken = mixing.mix(docs, carry=True).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

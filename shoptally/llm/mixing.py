@@ -51,7 +51,7 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     return capped.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0, carry: bool = False) -> DataFrame:
     """Per document: doc_id, size, source_size, target, copies and taken.
 
     ``docs`` has doc_id, text and source. ``size`` is the document's number of words, ``source_size``
@@ -59,9 +59,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     document is in the mix and ``taken`` the words this makes. A null source is a
     source of its own. Texts without words have size 0 and may be taken any number
     of times without effect. The choice depends on doc_id and seed only, so reruns agree; rows with
-    the same doc_id are chosen one by one, in an order given by their size. Other columns are ignored.
+    the same doc_id are chosen one by one, in an order given by their size. Other columns are ignored,
+    but with ``carry`` the whole row of ``docs`` comes along as the struct ``row``.
     """
-    sized = stored(docs.select("doc_id", "source", count_words("text").alias("size")), "sizes")
+    carried = [F.struct(*docs.columns).alias("row")] if carry else []
+    sized = stored(docs.select("doc_id", "source", count_words("text").alias("size"), *carried), "sizes")
     shares = small(stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "targets"))
     joined = sized.withColumnRenamed("source", "own").join(shares, F.col("own").eqNullSafe(F.col("source"))).drop("own")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -89,5 +91,5 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     chosen = edge.withColumn("extra", extra).drop("upto").unionByName(rest)
     copies = (F.col("whole") + F.col("extra")).cast("int")
     return chosen.select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *(["row"] if carry else [])
     )

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shoptally.llm import licences, mixing, near_duplicates, page_text, pieces, repeated_lines, sharding, toxicity
 
 # Made-up texts; the last columns clash with names the operators use inside.
@@ -96,6 +97,14 @@ def test_sources_are_mixed_to_their_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_need_no_id_of_their_own(spark):
+    rows = [(None, f"no id {i}", "a") for i in range(20)] + [(1, f"same id {i}", "a") for i in range(20)]
+    docs = table(spark, rows)
+    # One source alone is taken once, whole.
+    got = corpus_pipeline.mix_sources(spark, docs, "")
+    assert got.columns == docs.columns and sorted(r["text"] for r in got.collect()) == sorted(t for _, t, _ in rows)
+
+
 def test_repeated_lines_stay_in_the_first_document(spark):
     rows = [(1, "A common line\nown text of one\na COMMON line ", "a"), (2, " a common line\nshort\nmine alone", "a"),
             (3, "short\n\nA common LINE", "b"), (None, "a common line", "b"), (9, None, "b"), (8, "", "b")]

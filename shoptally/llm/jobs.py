@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptally.llm import (
     embedding_duplicates,
+    lexical_search,
     licences,
     mixing,
     near_duplicates,
@@ -19,12 +20,18 @@ from shoptally.llm import (
     page_text,
     pieces,
     repeated_lines,
+    resampling,
     sharding,
+    token_store,
     toxicity,
 )
+from shoptally.sources.workspace import new_folder
 
 #: The SentencePiece model's file in the folder of tokenizers.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: The byte-level tokenizer's file there, and the id that ends each document.
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 0
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +110,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return embedding_duplicates.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that score highest for each benchmark item's text."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they look like the benchmark's texts."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents written as token ids, and what the written files hold of each."""
+    path = new_folder(spark, "tokens")
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        token_store.write_tokens(table(spark, folder, "documents"), path, file.read(), end=END_ID)
+    read = token_store.read_documents(spark, path)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import audit, changelog, lookups, series, streams, topic
+from shoptally.plans import audit, batches, changelog, lookups, series, streams, topic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -68,11 +68,15 @@ JOBS: dict[str, Job] = {
         series.tracked_session_charts,
         series.session_final_counters,
         series.quarantine_tracking_sessions,
+        batches.update_mode_changelog_rows,
+        batches.hourly_counts_with_corrections,
+        batches.dashboard_poll_charts,
+        batches.product_watch_periods,
         streams.stream_event_counts,
         streams.land_decoded_events,
+        streams.landed_offset_ranges,
         streams.stream_product_summary,
         streams.stream_tracked_session_series,
-        streams.update_mode_changelog_rows,
         streams.resume_event_counts_after_stop,
         streams.emitter_log_to_dashboard,
         streams.lambda_serving_counts,

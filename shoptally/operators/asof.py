@@ -47,15 +47,19 @@ def count_at(
     other. Probe columns other than the keys and time are carried through
     unchanged. With ``weight``, points count that much instead of 1; with
     ``agg="max"``, ``value`` is the largest weight at or before the probe
-    (the latest value of a counter that only grows), 0 if there is none.
+    (the latest value of a counter that only grows), 0 if there is none. With
+    ``agg="last"`` it is the weight of the last point at or before the probe, whatever
+    it is, or null; ``time`` must then be unique within a key's points.
 
     ``probe_chunks`` (keys and ``_chunk``) may list the chunks that hold
     probes, when that is cheaper to derive than from the probes themselves,
     for instance from the start and stop of the ranges the probes sample.
     """
-    if agg not in ("sum", "max"):
-        raise ValueError("agg must be 'sum' or 'max'")
-    combine = F.sum if agg == "sum" else F.max
+    if agg not in ("sum", "max", "last"):
+        raise ValueError("agg must be 'sum', 'max' or 'last'")
+    last = agg == "last"
+    combine = {"sum": F.sum, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}[agg]
+    nothing = F.lit(None if last else 0).cast("long")
     keys = list(keys)
     payload = [c for c in probes.columns if c not in keys and c != time]
     if not payload:
@@ -72,7 +76,7 @@ def count_at(
         *keys,
         F.col(time).cast("long").alias("_t"),
         F.lit(_PROBE).alias("_ord"),
-        F.lit(0).cast("long").alias("_w"),
+        nothing.alias("_w"),
         F.struct(*(payload or ["_none"])).alias("_p"),
     )
     pts = pts.withColumn("_p", F.col("_p").cast(prb.schema["_p"].dataType))
@@ -81,15 +85,17 @@ def count_at(
     if probe_chunks is None:
         markers = rows
     else:
-        markers = pts.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us))).select(*keys, "_chunk", "_w")
-        markers = markers.unionByName(probe_chunks.select(*keys, "_chunk", F.lit(0).cast("long").alias("_w")))
-    per_chunk = markers.groupBy(*keys, "_chunk").agg(combine("_w").alias("_n"))
+        markers = pts.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us))).select(*keys, "_chunk", "_t", "_w")
+        chunks = probe_chunks.select(*keys, "_chunk", F.lit(None).cast("long").alias("_t"), nothing.alias("_w"))
+        markers = markers.unionByName(chunks)
+    of_chunk = F.max_by("_w", F.when(F.col("_w").isNotNull(), F.col("_t"))) if last else combine("_w")
+    per_chunk = markers.groupBy(*keys, "_chunk").agg(of_chunk.alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(
         *keys,
         F.lit(None).cast("long").alias("_t"),
         F.lit(_CARRY).alias("_ord"),
-        F.coalesce(combine("_n").over(earlier), F.lit(0)).cast("long").alias("_w"),
+        F.coalesce(combine("_n").over(earlier), nothing).cast("long").alias("_w"),
         F.lit(None).cast(prb.schema["_p"].dataType).alias("_p"),
         "_chunk",
     )

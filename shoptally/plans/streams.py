@@ -19,12 +19,10 @@ from shoptally.operators.changelog import summaries_to_json
 from shoptally.operators.counts import pivot_counts
 from shoptally.plans.audit import publish_emitted_events
 from shoptally.plans.duck import DECODED
-from shoptally.plans.topic import BACKFILL_CHANGELOG_DAILY_SQL
 from shoptally.sources import tables
-from shoptally.sources.changelog import read_batches
 from shoptally.sources.topic import read_event_stream
 from shoptally.sources.workspace import new_folder
-from shoptally.streaming import counter, landing, serving, session_series, summary
+from shoptally.streaming import counter, landing, ledger, serving, session_series, summary
 
 RUN_TO_END = {"availableNow": True}
 
@@ -59,6 +57,21 @@ def land_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
 LAND_DECODED_EVENTS_SQL = f'SELECT topic, "partition", "offset", "timestamp", eventType, product FROM ({DECODED})'
 
 
+def landed_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the topic's records once each, and tell which offsets have landed and how often some came again."""
+    out = new_folder(spark, "ledger")
+    ledger.start_ledger(topic_stream(spark, folder), out, RUN_TO_END).awaitTermination()
+    return ledger.landed_ranges(spark, out)
+
+
+LANDED_OFFSET_RANGES_SQL = """
+WITH counted AS (SELECT topic, "partition", "offset", count(*) AS n FROM wire_records GROUP BY ALL),
+runs AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM counted)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, (sum(n) - count(*))::BIGINT AS repeats
+FROM runs GROUP BY topic, "partition", run
+"""
+
+
 def stream_product_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's three counters kept current by a stream over the topic."""
     out = new_folder(spark, "product-summary")
@@ -98,23 +111,6 @@ def _count(spark: SparkSession, source: str, out: str, trigger: dict | None = No
     return counter.run_pipeline(read_event_stream(spark, source), f"{out}/event_counts", f"{out}/_checkpoint", trigger)
 
 
-def update_mode_changelog_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows the streaming count appends when the topic arrives one UTC day per micro-batch."""
-    wire, days = _days(spark, folder)
-    source, out = new_folder(spark, "arriving-topic"), new_folder(spark, "update-mode")
-    for day in days:
-        _append(wire.where(F.col("day") == day), source)
-        _count(spark, source, out, RUN_TO_END).awaitTermination()
-    return read_batches(spark, f"{out}/event_counts")
-
-
-# With one micro-batch per day of data, batch ids number the days present.
-UPDATE_MODE_CHANGELOG_ROWS_SQL = f"""
-SELECT product, eventType, eventCount, (dense_rank() OVER (ORDER BY batch_id) - 1)::BIGINT AS batch_id
-FROM ({BACKFILL_CHANGELOG_DAILY_SQL})
-"""
-
-
 def resume_event_counts_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Count part of the topic, stop the running stream, and resume from its checkpoint once more has arrived."""
     wire, days = _days(spark, folder)

@@ -98,6 +98,26 @@ LOOKUP_SCHEMA = T.StructType(
     ]
 )
 
+# Offset log of the streaming count: how far each micro-batch read each topic partition.
+BATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("last_offset", T.LongType(), True),
+    ]
+)
+
+# Dashboards' reads of one product's counters; a failed read has no batch.
+POLL_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.LongType(), True),
+        T.StructField("polled_at", T.TimestampType(), True),
+        T.StructField("product_id", T.StringType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+    ]
+)
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("product", T.StringType(), True),
@@ -114,4 +134,6 @@ TABLE_SCHEMAS = {
     "event_counts": CHANGELOG_SCHEMA,
     "tracking_sessions": SESSION_SCHEMA,
     "product_lookups": LOOKUP_SCHEMA,
+    "stream_batches": BATCH_SCHEMA,
+    "dashboard_polls": POLL_SCHEMA,
 }

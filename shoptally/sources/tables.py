@@ -46,3 +46,11 @@ def tracking_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_lookups")
+
+
+def stream_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stream_batches")
+
+
+def dashboard_polls(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "dashboard_polls")

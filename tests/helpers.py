@@ -4,7 +4,10 @@ import decimal
 
 import duckdb
 
-TABLES = ["wire_records", "emitted_events", "emitter_ticks", "event_counts", "tracking_sessions", "product_lookups"]
+TABLES = [
+    "wire_records", "emitted_events", "emitter_ticks", "event_counts", "tracking_sessions", "product_lookups",
+    "stream_batches", "dashboard_polls",
+]
 
 
 def norm(v):

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import as_multiset, duck_multiset
-from shoptally.plans import audit, changelog, lookups, series, streams, topic
+from shoptally.plans import audit, batches, changelog, lookups, series, streams, topic
 
 JOBS = [
     (topic.decode_wire_records, topic.DECODE_WIRE_RECORDS_SQL),
@@ -55,6 +55,11 @@ JOBS = [
     (streams.lambda_serving_counts, streams.LAMBDA_SERVING_COUNTS_SQL),
     (audit.generate_events, audit.GENERATE_EVENTS_SQL),
     (topic.trending_products_hourly, topic.TRENDING_PRODUCTS_HOURLY_SQL),
+    (streams.landed_offset_ranges, streams.LANDED_OFFSET_RANGES_SQL),
+    (batches.update_mode_changelog_rows, batches.UPDATE_MODE_CHANGELOG_ROWS_SQL),
+    (batches.hourly_counts_with_corrections, batches.HOURLY_COUNTS_WITH_CORRECTIONS_SQL),
+    (batches.dashboard_poll_charts, batches.DASHBOARD_POLL_CHARTS_SQL),
+    (batches.product_watch_periods, batches.PRODUCT_WATCH_PERIODS_SQL),
 ]
 
 

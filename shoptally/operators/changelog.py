@@ -4,10 +4,8 @@ The streaming count appends, per micro-batch, each touched key's cumulative
 count since the stream began, with the micro-batch id. Summing such rows
 over-counts (three views in three batches read as 1 + 2 + 3 = 6), so the true
 count of a key is its count on the row with the greatest batch id. Every
-reduction here is a single partial-then-final hash aggregate with fixed-width
-buffers: ``max_by(eventCount, batch_id)`` per key. Rows one key has in one
-batch are copies written by a retried batch; should they ever disagree,
-:func:`compact` first keeps the largest.
+reduction here is a single partial-then-final hash aggregate per key. Rows one key has in one
+batch are copies written by a retried batch; should they ever disagree, the largest count is taken.
 """
 
 from __future__ import annotations
@@ -23,10 +21,14 @@ from shoptally.operators.ordered import with_previous
 from shoptally.schema import COUNT_KEY, METRIC_OF_TYPE, counter_column
 
 
+def latest_of_key(count: str = "eventCount", batch: str = "batch_id", where: Column | None = None) -> Column:
+    """Aggregate giving a key's count at its greatest batch id, the largest one if copies of that batch differ.
 
-def latest_of_key(count: str = "eventCount", batch: str = "batch_id") -> Column:
-    """Aggregate giving a key's count on its row with the greatest batch id."""
-    return F.max_by(count, batch)
+    Batch and count are ordered as one number, which a hash aggregate can compare; a struct of both would be
+    sorted. With ``where``, only rows that meet it count.
+    """
+    order = F.col(batch).cast("decimal(19,0)") * F.lit(str(1 << 63)).cast("decimal(19,0)") + F.col(count)
+    return F.max_by(count, order if where is None else F.when(where, order))
 
 
 def filter_product(df: DataFrame, product_id: str, column: str = "product") -> DataFrame:
@@ -103,10 +105,7 @@ def product_summary(
     if mode == "latest":
         aggs = [
             F.coalesce(
-                F.max_by(
-                    F.when(F.col("eventType") == F.lit(t), F.col("eventCount")),
-                    F.when(F.col("eventType") == F.lit(t), F.col("batch_id")),
-                ),
+                latest_of_key(where=F.col("eventType") == F.lit(t)),
                 F.lit(0),
             )
             .cast("long")
@@ -257,7 +256,7 @@ def merge_current(current: DataFrame, changes: DataFrame) -> DataFrame:
     incoming = changes.select(*COUNT_KEY, "eventCount", F.col("batch_id").alias("last_batch_id"))
     both = current.select(*COUNT_KEY, "eventCount", "last_batch_id").unionByName(incoming)
     return both.groupBy(*COUNT_KEY).agg(
-        F.max_by("eventCount", "last_batch_id").alias("eventCount"), F.max("last_batch_id").alias("last_batch_id")
+        latest_of_key(batch="last_batch_id").alias("eventCount"), F.max("last_batch_id").alias("last_batch_id")
     )
 
 

@@ -9,7 +9,7 @@ trigger and return the handle instead.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,11 +159,16 @@ VIEW_CUTOFF = datetime(2026, 3, 28, 20, tzinfo=timezone.utc)
 
 
 def lambda_serving_counts(spark: SparkSession, folder: str, cutoff: datetime = VIEW_CUTOFF) -> DataFrame:
-    """Counts of a stored batch view and of the stream that goes on where it ends, and their sum."""
-    view = new_folder(spark, "batch-view")
-    serving.write_batch_view(tables.wire_records(spark, folder), cutoff, view)
-    serving.start_speed_counts(topic_stream(spark, folder), view, RUN_TO_END).awaitTermination()
-    return serving.serve_counts(spark, view)
+    """Counts of a stored batch view and of the stream that goes on where it ends, and their sum.
+
+    The view replaces one of the day before, which was served until the newer view's stream had caught up.
+    """
+    served = serving.ServedCounts(
+        spark, new_folder(spark, "serving"), lambda: tables.wire_records(spark, folder), lambda: topic_stream(spark, folder)
+    )
+    for end in (cutoff - timedelta(days=1), cutoff):
+        served.replace_view(end, RUN_TO_END)
+    return served.read()
 
 
 LAMBDA_SERVING_COUNTS_SQL = f"""

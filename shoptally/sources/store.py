@@ -1,4 +1,4 @@
-"""Tables whose contents are replaced as a whole, readers never seeing a mix.
+"""Tables whose contents are replaced while readers never see a mix of old and new.
 
 A table is a catalog entry pointing at a folder. New contents are written to
 a fresh folder and the entry is then re-pointed with ``ALTER TABLE ... SET
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptally.operators.changelog import merge_current
-from shoptally.schema import CHANGELOG_SCHEMA
+from shoptally.schema import CHANGELOG_SCHEMA, COUNT_KEY
+from shoptally.sources.pointer import Pointer
 from shoptally.sources.workspace import new_folder
 
 
@@ -68,37 +69,50 @@ CURRENT_COUNTS_SCHEMA = T.StructType(
 class CurrentCounts:
     """A current-counts table, one row per (product, eventType), kept by upserts.
 
-    Each merge reads the table, applies :func:`merge_current` and swaps the
-    result in; merging a batch twice, or out of order, leaves it unchanged.
-    The table is registered by its first merge; until then it reads as empty.
+    Keys are hashed into buckets, each in a folder of its own. A merge reads and writes
+    only the buckets that its changes fall into, and a pointer then moves to the new
+    folders in one step, so readers never see half a merge. Merging a batch twice, or out
+    of order, leaves the table as it is. ``CurrentCounts(spark, folder)`` goes on with a table that
+    an earlier session kept there, with the same number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, name: str = "current_counts"):
-        self.spark, self.name, self.table = spark, name, None
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
+        self.spark, self.folder, self.buckets = spark, folder, buckets
+        self.pointer = Pointer(spark, f"{folder}/pointer")
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str = "current_counts") -> "CurrentCounts":
-        return cls(spark, name)
+    def create(cls, spark: SparkSession, name: str = "current_counts", buckets: int = 64) -> "CurrentCounts":
+        return cls(spark, new_folder(spark, name), buckets)
 
     def read(self) -> DataFrame:
-        if self.table is None:
+        return self._rows(list(self.pointer.read().values()))
+
+    def _rows(self, places: list[str]) -> DataFrame:
+        if not places:
             return self.spark.createDataFrame([], CURRENT_COUNTS_SCHEMA)
-        return self.table.read()
-
-    def merge(self, changes: DataFrame) -> None:
-        """Upsert changelog rows (product, eventType, eventCount, batch_id)."""
-        merged = merge_current(self.read(), changes)
-        if self.table is None:
-            path = new_folder(self.spark, self.name)
-            merged.select(*CURRENT_COUNTS_SCHEMA.fieldNames()).hint("rebalance").write.parquet(path)
-            self.table = CatalogTable.over(self.spark, path, self.name, CURRENT_COUNTS_SCHEMA)
-        else:
-            self.table.replace_with(merged)
+        return self.spark.read.schema(CURRENT_COUNTS_SCHEMA).parquet(*places)
+
+    def merge(self, changes: DataFrame) -> list[int]:
+        """Upsert changelog rows (product, eventType, eventCount, batch_id). Returns the buckets that were written."""
+        bucket = F.pmod(F.xxhash64(*COUNT_KEY), F.lit(self.buckets)).cast("int")
+        touched = sorted(r[0] for r in changes.select(bucket).distinct().collect())
+        if not touched:
+            return []
+        places = self.pointer.read()
+        merged = merge_current(self._rows([places[str(b)] for b in touched if str(b) in places]), changes)
+        written = f"{self.folder}/merge-{uuid.uuid4().hex[:12]}"
+        by_bucket = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        by_bucket.write.partitionBy("bucket").parquet(written)
+        self.pointer.move({str(b): f"{written}/bucket={b}" for b in touched})
+        return touched
 
     def merge_in_order(self, changelog: DataFrame, batches_per_merge: int) -> None:
-        """Merge the changelog in ascending ranges of ``batches_per_merge`` batch ids."""
-        bounds = changelog.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if bounds[0] is None:
-            return
-        for lo in range(bounds[0], bounds[1] + 1, batches_per_merge):
-            self.merge(changelog.where(F.col("batch_id").between(lo, lo + batches_per_merge - 1)))
+        """Merge the changelog in ascending order, so many of the batch ids that it holds at a time."""
+        some: list[int] = []
+        for row in changelog.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
+            some.append(row["batch_id"])
+            if len(some) == batches_per_merge:
+                self.merge(changelog.where(F.col("batch_id").between(some[0], some[-1])))
+                some = []
+        if some:
+            self.merge(changelog.where(F.col("batch_id").between(some[0], some[-1])))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from helpers import rows
 from shoptally.operators import changelog as cl
 from shoptally.schema import CHANGELOG_SCHEMA
@@ -183,3 +185,15 @@ def test_a_custom_event_vocabulary(spark):
     ]
     events = spark.createDataFrame([("signup", "7"), (V, "7"), (V, "7")], "eventType string, product string")
     assert rows(pivot_events(events, vocabulary)) == [("7", 2, 1)]
+
+
+@pytest.mark.parametrize("counts", [(3, 5), (5, 3)])
+def test_the_largest_count_is_taken_when_copies_of_a_batch_differ(spark, counts):
+    data = [("1", "PRODUCT_VIEWED", 9, 1)] + [("1", "PRODUCT_VIEWED", n, 2) for n in counts]
+    log = spark.createDataFrame(data, CHANGELOG_SCHEMA).coalesce(1)
+    assert rows(cl.latest_counts(log)) == [("1", "PRODUCT_VIEWED", 5)]
+    assert rows(cl.snapshot_at(log, 2)) == [("1", "PRODUCT_VIEWED", 5, 2)]
+    assert rows(cl.product_summary(log)) == [("1", 5, 0, 0)]
+    assert rows(cl.type_totals(log)) == [("PRODUCT_VIEWED", 5, 1)]
+    empty = log.limit(0).withColumnRenamed("batch_id", "last_batch_id")
+    assert rows(cl.merge_current(empty, log)) == [("1", "PRODUCT_VIEWED", 5, 2)]

@@ -97,6 +97,24 @@ def test_current_counts_merge_in_order(spark):
     assert rows(table.read()) == [("3", "PRODUCT_VIEWED", 4, 2), (None, None, 5, 1)]
 
 
+def test_a_merge_writes_only_the_buckets_of_its_keys(spark):
+    log = spark.createDataFrame([(str(n), "PRODUCT_VIEWED", 1, n % 2) for n in range(40)], CHANGELOG_SCHEMA)
+    table = CurrentCounts.create(spark, buckets=16)
+    # Batch ids may lie far apart.
+    table.merge_in_order(log.union(spark.createDataFrame([("0", "PRODUCT_VIEWED", 2, 1 << 60)], CHANGELOG_SCHEMA)), 1)
+    before, kept = table.pointer.read(), table.read()
+    change = spark.createDataFrame([("7", "PRODUCT_VIEWED", 5, 9)], CHANGELOG_SCHEMA)
+    written = table.merge(change)
+    after = table.pointer.read()
+    assert len(written) == 1 and [b for b in after if after[b] != before.get(b)] == [str(written[0])]
+    merged = rows(table.read())
+    assert ("7", "PRODUCT_VIEWED", 5, 9) in merged and ("0", "PRODUCT_VIEWED", 2, 1 << 60) in merged and len(merged) == 40
+    assert ("7", "PRODUCT_VIEWED", 1, 1) in rows(kept)  # a reader that began before still sees the old rows
+    reopened = CurrentCounts(spark, table.folder, buckets=16)
+    reopened.merge(change)
+    assert rows(reopened.read()) == merged
+
+
 def test_clock_label_in_another_zone_and_pattern(spark):
     from shoptally.functions.columns import clock_label
 

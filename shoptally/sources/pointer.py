@@ -29,7 +29,8 @@ class Pointer:
                 raise
             return None
 
-    def _newest(self) -> tuple[int, dict[str, str]]:
+    def newest(self) -> tuple[int, dict[str, str]]:
+        """The number of the last move and the folders since, by name; -1 and none before the first."""
         versions = self._versions()
         newest = versions.agg(F.max("version")).first()[0] if versions is not None else None
         if newest is None:
@@ -38,11 +39,14 @@ class Pointer:
 
     def read(self) -> dict[str, str]:
         """The folders as of the last move, by name; none before the first."""
-        return self._newest()[1]
+        return self.newest()[1]
 
-    def move(self, places: Mapping[str, str]) -> None:
-        """Let these names stand for these folders from now on. Other names keep theirs."""
-        version, before = self._newest()
+    def move(self, places: Mapping[str, str], newest: tuple[int, dict[str, str]] | None = None) -> None:
+        """Let these names stand for these folders from now on. Other names keep theirs.
+
+        A writer that has just read ``newest`` may hand it in.
+        """
+        version, before = newest or self.newest()
         rows = list((before | dict(places)).items())
         made = self.spark.createDataFrame(rows, "name string, place string").coalesce(1)
         made.write.parquet(f"{self.folder}/version={version + 1}")

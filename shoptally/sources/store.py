@@ -76,12 +76,12 @@ class CurrentCounts:
     an earlier session kept there, with the same number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         self.spark, self.folder, self.buckets = spark, folder, buckets
         self.pointer = Pointer(spark, f"{folder}/pointer")
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str = "current_counts", buckets: int = 64) -> "CurrentCounts":
+    def create(cls, spark: SparkSession, name: str = "current_counts", buckets: int = 16) -> "CurrentCounts":
         return cls(spark, new_folder(spark, name), buckets)
 
     def read(self) -> DataFrame:
@@ -98,12 +98,13 @@ class CurrentCounts:
         touched = sorted(r[0] for r in changes.select(bucket).distinct().collect())
         if not touched:
             return []
-        places = self.pointer.read()
+        newest = self.pointer.newest()
+        places = newest[1]
         merged = merge_current(self._rows([places[str(b)] for b in touched if str(b) in places]), changes)
         written = f"{self.folder}/merge-{uuid.uuid4().hex[:12]}"
         by_bucket = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
         by_bucket.write.partitionBy("bucket").parquet(written)
-        self.pointer.move({str(b): f"{written}/bucket={b}" for b in touched})
+        self.pointer.move({str(b): f"{written}/bucket={b}" for b in touched}, newest)
         return touched
 
     def merge_in_order(self, changelog: DataFrame, batches_per_merge: int) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -20,9 +20,9 @@ from tokenizers import Tokenizer
 from shoptally.llm.grammar import Grammar, compress
 
 #: Token ids of a block, after which the next document begins another.
-BLOCK = 1_000_000
-#: Distinct words that a task remembers.
-WORDS_KEPT = 400_000
+BLOCK = 250_000
+#: Distinct words after which a task forgets those that it hasn't met since it last held so many.
+WORDS_KEPT = 600_000
 #: Distinct words that the tokenizer gets as one text.
 WORDS_AT_ONCE = 20_000
 
@@ -46,6 +46,7 @@ class WordEncoder:
         #: Tokens that begin with a blank. The tokenizer shows a blank as U+0120.
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def __reduce__(self) -> tuple:
         return WordEncoder, (self.model,)
@@ -72,15 +73,23 @@ class WordEncoder:
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit numbers."""
         if len(self.words) > WORDS_KEPT:
-            self.words = {}
+            self.words, self.older = {}, self.words
         split = [text.split(" ") for text in texts]
-        firsts = self.whole([words[0] for words in split])
-        self.learn(list(set(chain.from_iterable(words[1:] for words in split)) - self.words.keys()))
+        firsts = [words.pop(0) for words in split]
+        # Subtracting the dictionary's keys instead would go through all of them.
+        fresh = set().union(*split).difference(self.words)
+        met = {word: self.older[word] for word in fresh if word in self.older}
+        self.words.update(met)
+        self.learn(list(fresh.difference(met)))
         known, out = self.words.__getitem__, []
-        for text, words, first in zip(texts, split, firsts, strict=True):
-            later = [known(w) for w in words[1:]]
-            odd = None in later or words[0][-1:].isspace() or (words[0] == "" and len(words) > 1)
-            out.append(self.whole([text])[0] if odd else first + b"".join(later))
+        for text, first, ids, words in zip(texts, firsts, self.whole(firsts), split, strict=True):
+            try:
+                if words and (first == "" or first[-1].isspace()):
+                    out.append(self.whole([text])[0])
+                else:
+                    out.append(ids + b"".join(map(known, words)))
+            except TypeError:  # a word that only the whole text settles
+                out.append(self.whole([text])[0])
         return out
 
 

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import audit, batches, changelog, lookups, series, streams, topic
+from shoptally.plans import audit, batches, changelog, lookups, series, stored, streams, topic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -72,6 +72,10 @@ JOBS: dict[str, Job] = {
         batches.hourly_counts_with_corrections,
         batches.dashboard_poll_charts,
         batches.product_watch_periods,
+        stored.range_counts_for_sessions,
+        stored.hot_products_any_week,
+        stored.lookups_through_daily_views,
+        streams.lost_events_live,
         streams.stream_event_counts,
         streams.land_decoded_events,
         streams.landed_offset_ranges,

@@ -19,10 +19,11 @@ from shoptally.operators.changelog import summaries_to_json
 from shoptally.operators.counts import pivot_counts
 from shoptally.plans.audit import publish_emitted_events
 from shoptally.plans.duck import DECODED
+from shoptally.schema import TABLE_SCHEMAS
 from shoptally.sources import tables
 from shoptally.sources.topic import read_event_stream
 from shoptally.sources.workspace import new_folder
-from shoptally.streaming import counter, landing, ledger, serving, session_series, summary
+from shoptally.streaming import counter, landing, ledger, lost_events, serving, session_series, summary
 
 RUN_TO_END = {"availableNow": True}
 
@@ -179,3 +180,34 @@ FROM (SELECT *, coalesce("offset" >= min("offset") FILTER (WHERE "timestamp" >=
       FROM ({DECODED}))
 GROUP BY product, eventType
 """
+
+#: How late a tick or event may be, unless a caller says otherwise. Logs brought together from several machines may be in no order.
+LATEST_ARRIVAL = timedelta(days=30)
+
+
+def lost_events_live(spark: SparkSession, folder: str, wait: timedelta = LATEST_ARRIVAL) -> DataFrame:
+    """Watch the emitter's log as it grows and report each tick that lost events, then let its clock run out."""
+    out = new_folder(spark, "lost-events")
+
+    def read(name: str) -> DataFrame:
+        return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parque[t]")
+
+    def watch() -> None:
+        delay = f"{int(wait.total_seconds())} seconds"
+        lost_events.start_watch(read("emitter_ticks"), read("emitted_events"), out, delay, RUN_TO_END).awaitTermination()
+
+    watch()
+    newest = tables.emitter_ticks(spark, folder).agg(F.max("ts")).first()[0]
+    if newest is not None:
+        lost_events.beat(spark, out, newest + wait + timedelta(seconds=1))
+        watch()
+    return lost_events.reported(spark, out)
+
+
+LOST_EVENTS_LIVE_SQL = """
+SELECT tick, t.ts, count(DISTINCT eventType)::BIGINT AS present,
+       list_filter(['PRODUCT_ADDED_TO_CART', 'PRODUCT_PURCHASED', 'PRODUCT_VIEWED'],
+                   lambda x: NOT coalesce(list_contains(list(eventType), x), false)) AS missing
+FROM (SELECT DISTINCT * FROM emitter_ticks) t LEFT JOIN emitted_events e USING (tick)
+GROUP BY tick, t.ts HAVING count(DISTINCT eventType) < 3
+"""

@@ -16,10 +16,10 @@ def test_writes_the_job_result(spark, data_dir, scratch):
 def test_every_plan_job_is_on_the_command_line():
     import inspect
 
-    from shoptally.plans import audit, batches, changelog, lookups, series, streams
+    from shoptally.plans import audit, batches, changelog, lookups, series, stored, streams
 
     jobs = set()
-    for module in (topic, audit, batches, changelog, lookups, series, streams):
+    for module in (topic, audit, batches, changelog, lookups, series, stored, streams):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import as_multiset, duck_multiset
-from shoptally.plans import audit, batches, changelog, lookups, series, streams, topic
+from shoptally.plans import audit, batches, changelog, lookups, series, stored, streams, topic
 
 JOBS = [
     (topic.decode_wire_records, topic.DECODE_WIRE_RECORDS_SQL),
@@ -60,6 +60,9 @@ JOBS = [
     (batches.hourly_counts_with_corrections, batches.HOURLY_COUNTS_WITH_CORRECTIONS_SQL),
     (batches.dashboard_poll_charts, batches.DASHBOARD_POLL_CHARTS_SQL),
     (batches.product_watch_periods, batches.PRODUCT_WATCH_PERIODS_SQL),
+    (stored.range_counts_for_sessions, stored.RANGE_COUNTS_FOR_SESSIONS_SQL),
+    (stored.lookups_through_daily_views, stored.LOOKUPS_THROUGH_DAILY_VIEWS_SQL),
+    (streams.lost_events_live, streams.LOST_EVENTS_LIVE_SQL),
 ]
 
 
@@ -79,3 +82,17 @@ def test_approx_products_per_type_within_five_percent(spark, data_dir, store):
     assert set(got) == {k for k, _ in exact}
     for event_type, n in exact:
         assert abs(got[event_type] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("store", ["sf0.001", "odd"])
+def test_hot_products_of_every_week_within_the_stated_error(spark, data_dir, store):
+    folder = f"{data_dir}/{store}"
+    got = {(r[0], r[1]): (r[2], r[3]) for r in stored.hot_products_any_week(spark, folder).select("last_day", "product", "eventCount", "records").collect()}
+    exact = duck_multiset(folder, stored.WEEKLY_PRODUCT_COUNTS_SQL, ["last_day", "product", "eventCount", "records"])
+    assert got and set(got) <= {(day, product) for day, product, _, _ in exact}
+    for day, product, n, records in exact:
+        if (day, product) in got:
+            assert n * 10_000 >= 45 * records
+            assert got[day, product][1] == records and 0 <= n - got[day, product][0] <= records / 2_000
+        else:
+            assert n * 1_000 < 5 * records

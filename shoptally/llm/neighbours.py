@@ -24,12 +24,12 @@ SHARD_ROWS = 8_000
 QUERY_BLOCK = 20_000
 SEARCH_BEAM = 128
 
-INDEX = "dims int, shard int, shards int, ids array<long>, embedding array<float>, near array<int>"
+INDEX = "dims int, shard int, shards int, place int, ids array<long>, embedding array<float>, near array<int>"
 FOUND = "query_id long, ids array<long>, score double"
 
 
 def build_index(embeddings: DataFrame, k: int = 10, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Index rows (dims, shard, shards, ids, embedding, near) for every usable vector.
+    """Index rows (dims, shard, shards, place, ids, embedding, near) for every usable vector.
 
     ``embeddings`` has vec_id and embedding; other columns are ignored. Vectors
     that are null, empty, zero or hold null or non-finite components are left
@@ -55,7 +55,7 @@ def build_index(embeddings: DataFrame, k: int = 10, shard_rows: int = SHARD_ROWS
 def _with_graph(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("ids", key=lambda ids: ids.str[0], ignore_index=True)
     near = graph.build(matrix(rows["embedding"]).astype(np.float32))
-    return rows.assign(near=list(near))[["dims", "shard", "shards", "ids", "embedding", "near"]]
+    return rows.assign(near=list(near), place=range(len(rows)))[["dims", "shard", "shards", "place", "ids", "embedding", "near"]]
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10, exact: bool = False) -> DataFrame:
@@ -95,6 +95,7 @@ def _searcher(k: int, exact: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.
     def nearest(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if block.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "ids": [], "score": []}, dtype=object)
+        block = block.sort_values("place")
         points, wanted = matrix(block["embedding"]), matrix(queries["embedding"])
         rough = points.astype(np.float32)
         near, start = np.stack(block["near"].to_numpy()), np.array([graph.medoid(rough)])
@@ -108,8 +109,16 @@ def _searcher(k: int, exact: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.
                 rows = graph.beam_search(rough, near, part.astype(np.float32), start, SEARCH_BEAM)[0][:, : 2 * k + 2]
             score = np.sqrt(((points[rows] - part[:, None, :]) ** 2).sum(axis=2))
             score[rows < 0] = np.inf
-            order = np.argsort(score, axis=1, kind="stable")[:, : k + 1]
+            # Places follow the smallest ids, so equal distances go to smaller ids.
+            order = np.lexsort((rows, score))[:, : k + 1]
+            last = np.take_along_axis(score, order, axis=1)[:, -1]
+            tied = np.isfinite(last) & (np.where(np.isfinite(score), score, -1).max(axis=1) <= last * (1 + 1e-6)) & (len(points) > rows.shape[1])
             rows, score = np.take_along_axis(rows, order, axis=1), np.take_along_axis(score, order, axis=1)
+            # More rows at the last distance than were looked at: all rows of the shard are measured.
+            for query in np.flatnonzero(tied):
+                every = np.sqrt(((points - part[query]) ** 2).sum(axis=1))
+                rows[query] = np.argsort(every, kind="stable")[: rows.shape[1]]
+                score[query] = every[rows[query]]
             real = np.isfinite(score)
             ids = np.repeat(queries["query_id"].to_numpy()[at : at + graph.BATCH], real.sum(axis=1))
             out.append(pd.DataFrame({"query_id": ids, "ids": block["ids"].to_numpy()[rows[real]], "score": score[real]}))

@@ -44,6 +44,17 @@ def test_search_finds_the_nearest_others(spark, table, vectors):
     assert hits >= 0.9 * 90
 
 
+@pytest.mark.parametrize("exact", [False, True])
+def test_different_vectors_at_one_distance_come_by_id(spark, exact):
+    around = np.concatenate([np.eye(30), np.eye(30)[:, ::-1] * -1])
+    order = np.random.default_rng(3).permutation(60)
+    rows = [(0, [0.0] * 29 + [1e-30])] + [(int(i) + 1, v.tolist()) for i, v in zip(order, around)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    index = neighbours.build_index(table)
+    found = neighbours.search(index, table.where("vec_id = 0").withColumnRenamed("vec_id", "query_id"), exact=exact)
+    assert [r["vec_id"] for r in found.orderBy("rank").collect()] == list(range(1, 11))
+
+
 def test_graph_search_agrees_with_exact_search(spark, table):
     index = neighbours.build_index(table, shard_rows=200)
     queries = table.selectExpr("vec_id AS query_id", "embedding")

@@ -20,6 +20,9 @@ from shoptally.llm.tables import stored
 #: Lines shorter than this are kept wherever they are.
 LEAST_LENGTH = 10
 
+#: Lines with more than this share of all lines are joined by a broadcast of at most 1 / HOT_SHARE rows.
+HOT_SHARE = 0.001
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -56,34 +59,41 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> Da
     doc_id are one document here. Rows without a doc_id keep all their lines and do not count.
     All other columns are kept, but for old n_lines and n_dropped.
     """
-    # Rows are told apart by their id and text, so repeated ids with different texts stay apart.
-    keyed = docs.withColumn("row_text", F.xxhash64("text"))
+    # Rows are told apart by their id and text, so repeated ids with different texts stay apart. The
+    # columns of docs travel in a struct, where no name of theirs can clash.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("row_text"))
     hashed = stored(
-        keyed.where(F.col("doc_id").isNotNull())
-        .select("doc_id", "row_text", "text")
+        docs.where(F.col("doc_id").isNotNull())
+        .select("doc_id", F.xxhash64("text").alias("row_text"), "text")
         .mapInPandas(_keys(least_length), "doc_id long, row_text long, at int, k1 long, k2 long"),
         "lines",
     )
-    repeated = (
+    repeated = stored(
         hashed.groupBy("k1", "k2")
-        .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+        .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
         .where("keeper < last")
-        .drop("last")
+        .drop("last"),
+        "repeated-lines",
     )
+    # Few lines can have more than this share of all rows. They are broadcast, as a task each would be slow.
+    frequent = F.col("rows") > HOT_SHARE * hashed.count()
+    hot = F.broadcast(repeated.where(frequent).withColumnRenamed("keeper", "hot_keeper").drop("rows"))
+    known = hashed.join(hot, ["k1", "k2"], "left")
+    rare = known.where("hot_keeper is null").drop("hot_keeper").join(repeated.where(~frequent).drop("rows"), ["k1", "k2"])
     dropped = (
-        hashed.join(repeated, ["k1", "k2"])
+        rare.unionByName(known.where("hot_keeper is not null").withColumnRenamed("hot_keeper", "keeper"))
         .where("doc_id <> keeper")
         .groupBy("doc_id", "row_text")
         .agg(F.collect_set("at").alias("dropped"))
     )
-    joined = keyed.join(dropped, ["doc_id", "row_text"], "left").withColumn(
-        "lines", F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    )
+    text = F.coalesce(F.col("row")["text"], F.lit(""))
+    joined = keyed.join(dropped, ["doc_id", "row_text"], "left").withColumn("lines", F.split(text, "\n", -1))
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept = F.array_join(F.transform(places, lambda i: F.col("lines")[i]), "\n")
-    return (
-        joined.withColumn("n_lines", F.size("lines").cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept))
-        .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
+    own = {c: F.col("row")[c] for c in docs.columns if c not in ("n_lines", "n_dropped")}
+    own["text"] = F.when(F.col("dropped").isNull(), text).otherwise(kept)
+    return joined.select(
+        *[column.alias(name) for name, column in own.items()],
+        F.size("lines").cast("long").alias("n_lines"),
+        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptally.llm.tables import stored
 
 SLOTS = 4_096
-#: A slot with more than this share of all bytes is cut into PARTS slots by doc_id, and stays cut.
+#: A slot with more than this share of all bytes is cut into PARTS parts by more of the text's hash, and stays cut.
 HOT_SHARE = 0.0025
 PARTS = 256
 
@@ -75,9 +75,9 @@ def text_size(text: str) -> Column:
 def assign_shards(docs: DataFrame, shards: int = 8, before: SlotMap | None = None) -> tuple[DataFrame, SlotMap]:
     """Per document: doc_id, size, text_crc32, virtual_slot, part, shard and slot; and the slot map used.
 
-    ``docs`` has doc_id and text. Shards get nearly equal bytes. Equal texts share
-    a virtual slot and so a shard, unless they are too many for one: the documents of a hot slot are
-    dealt over parts by doc_id. ``slot`` numbers the documents of a shard from 0 without gaps.
+    ``docs`` has doc_id and text. Shards get nearly equal bytes. Equal texts are in the same
+    shard, unless a single text's copies have more bytes than a shard: these are dealt over parts of their own by
+    doc_id. ``slot`` numbers the documents of a shard from 0 without gaps.
     Null texts have size 1 and no checksum. Repeated rows are placed like any
     others. Given an earlier map, slots stay where they are as far as balance allows.
     Other columns are ignored.
@@ -88,26 +88,44 @@ def assign_shards(docs: DataFrame, shards: int = 8, before: SlotMap | None = Non
             "doc_id",
             text_size("text").alias("size"),
             F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-            F.pmod(F.xxhash64("text"), F.lit(SLOTS)).cast("int").alias("virtual_slot"),
-        ),
+            F.xxhash64("text").alias("text_hash"),
+        ).withColumn("virtual_slot", F.pmod("text_hash", F.lit(SLOTS)).cast("int")),
         "sized",
     )
     # At most SLOTS rows, then at most SLOTS and PARTS for each hot slot, of which there are few by their share.
     slot_bytes = {r["virtual_slot"]: r["bytes"] for r in sized.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")).collect()}
+    total = sum(slot_bytes.values())
     cut = {s for s, part in before.owner if part} if before else set()
-    hot = [s for s, size in slot_bytes.items() if s in cut or size > HOT_SHARE * sum(slot_bytes.values())]
-    part = F.when(F.col("virtual_slot").isin(hot), 1 + F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(0).cast("int")
-    placed = sized.withColumn("part", part)
-    parts = placed.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    slot_map = (before or SlotMap(shards)).rebalanced({(r["virtual_slot"], r["part"]): r["bytes"] for r in parts}, shards)
+    hot = [s for s, size in slot_bytes.items() if s in cut or size > HOT_SHARE * total]
+    by_text = 1 + F.pmod(F.floor(F.col("text_hash") / SLOTS), F.lit(PARTS))
+    parted = sized.withColumn("part", F.when(F.col("virtual_slot").isin(hot), by_text).otherwise(0).cast("int"))
+    part_bytes = parted.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"))
+    large = {(r["virtual_slot"], r["part"]): r["bytes"] for r in part_bytes.where(F.col("bytes") > HOT_SHARE * total).collect()}
+
+    # Fewer texts than shards can have more bytes than a shard.
+    place_of = F.col("virtual_slot") * (PARTS + 1) + F.col("part")
+    over = [slot * (PARTS + 1) + part for (slot, part), size in large.items() if size * shards > total]
+    copies = parted.where(place_of.isin(over)).groupBy("text_hash").agg(F.sum("size").alias("bytes"))
+    dealt = [r["text_hash"] for r in copies.where(F.col("bytes") * shards > total).collect()] if over else []
+    by_id = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+    placed = parted.withColumn("part", F.when(F.col("text_hash").isin(dealt), 1 + PARTS + by_id).otherwise(F.col("part")))
+    # Large parts are numbered in pieces, so that no task orders them whole.
+    pieces = [slot * (PARTS + 1) + part for slot, part in large]
+    placed = placed.withColumn("piece", F.when((F.col("part") <= PARTS) & place_of.isin(pieces), by_id).otherwise(0))
+
+    counts = placed.groupBy("virtual_slot", "part", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
+    sizes: dict[tuple[int, int], int] = {}
+    for r in counts:
+        sizes[r["virtual_slot"], r["part"]] = sizes.get((r["virtual_slot"], r["part"]), 0) + r["bytes"]
+    slot_map = (before or SlotMap(shards)).rebalanced(sizes, shards)
     first, filled = [], [0] * shards
-    for r in sorted(parts, key=lambda r: (r["virtual_slot"], r["part"])):
+    for r in sorted(counts, key=lambda r: (r["virtual_slot"], r["part"], r["piece"])):
         shard = slot_map.owner[r["virtual_slot"], r["part"]]
-        first.append((r["virtual_slot"], r["part"], shard, filled[shard]))
+        first.append((r["virtual_slot"], r["part"], r["piece"], shard, filled[shard]))
         filled[shard] += r["rows"]
-    starts = spark.createDataFrame(first, "virtual_slot int, part int, shard int, first long")
-    place = F.row_number().over(Window.partitionBy("virtual_slot", "part").orderBy("doc_id", "size"))
-    numbered = placed.withColumn("place", place).join(F.broadcast(starts), ["virtual_slot", "part"])
+    starts = spark.createDataFrame(first, "virtual_slot int, part int, piece int, shard int, first long")
+    place = F.row_number().over(Window.partitionBy("virtual_slot", "part", "piece").orderBy("doc_id", "size"))
+    numbered = placed.withColumn("place", place).join(F.broadcast(starts), ["virtual_slot", "part", "piece"])
     return (
         numbered.select(
             "doc_id", "size", "text_crc32", "virtual_slot", "part", "shard", (F.col("first") + F.col("place") - 1).alias("slot")

@@ -114,6 +114,54 @@ def test_repeated_lines_stay_in_the_first_document(spark):
     assert repeated_lines.drop_repeated_lines(table(spark, ODD)).count() == len(ODD)
 
 
+def lines_by_hand(rows, least=10):
+    """The reduced texts by a plain reading of the rule; doc_ids are unique."""
+    def key(line):
+        return line.strip(" \t\n\x0b\x0c\r").lower()
+
+    holders = {}
+    for doc_id, text, _ in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(doc_id)
+
+    def stays(doc_id, line):
+        return len(key(line)) < least or min(holders[key(line)]) == doc_id
+
+    return {i: "\n".join(line for line in (t or "").split("\n") if stays(i, line)) for i, t, _ in rows}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_repeated_lines_equal_a_plain_reading_and_other_columns_stay(spark, ansi):
+    rng = random.Random(9)
+    lines = ["short", "", "  Padded passage one ", "padded PASSAGE one", *[f"made-up passage {i}" for i in range(40)]]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(1, 9))), "a") for i in range(300)]
+    names = ("row", "row_text", "dropped", "keeper", "k1", "at", "hot_keeper")
+    docs = table(spark, rows).selectExpr("*", *[f"concat('{n} ', doc_id) {n}" for n in names])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {r["doc_id"]: r for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    wanted = lines_by_hand(rows)
+    assert {i: r["text"] for i, r in got.items()} == wanted
+    for i, text, _ in rows:
+        assert got[i]["lines"] == "y" and all(got[i][n] == f"{n} {i}" for n in names)
+        assert got[i]["n_lines"] == text.count("\n") + 1 and 0 <= got[i]["n_dropped"] <= got[i]["n_lines"]
+
+
+def test_equal_texts_share_a_shard_unless_they_outgrow_it(spark):
+    rng = random.Random(4)
+    rows = [(i, f"made-up text {rng.randrange(300)} " * 5, "a") for i in range(1500)] + [(2000 + i, "z" * 200, "a") for i in range(400)]
+    got = sharding.assign_shards(table(spark, rows))[0].toPandas()
+    spread = got.groupby("text_crc32")["shard"].nunique()
+    large = got.groupby("text_crc32")["size"].sum() * 8 > got["size"].sum()
+    assert large.sum() == 1 and (spread[~large] == 1).all() and spread[large].item() > 1
+    assert all(sorted(own) == list(range(len(own))) for _, own in got.groupby("shard")["slot"])
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() <= 1.02 * sizes.mean()
+
+
 def test_shards_hold_equal_bytes_and_maps_move_little(spark, scratch):
     rng = random.Random(2)
     rows = [(i, "x" * rng.randrange(200) if i % 3 else "the same text", "a") for i in range(3000)] + ODD[:3]

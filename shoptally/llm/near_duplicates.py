@@ -138,7 +138,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         "leaders",
     )
     proposed = stored(propose_links(leaders.select("id", "sketch", F.explode("bands").alias("band")), percent / 100), "proposed")
-    groups = connected_components(verify_links(texts, proposed, words, percent))
+    groups = connected_components(verify_links(texts, proposed, leaders, words, percent))
     more = missed_links(texts, leaders, groups, words, percent)
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
@@ -274,15 +274,47 @@ def _spread(sketches: np.ndarray, most: float) -> np.ndarray:
     return np.concatenate(out)
 
 
-def verify_links(texts: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
-    """The links (a, b) whose full shingle sets are similar enough."""
-    sets = shingle_sets(texts, links.select(F.col("a").alias("doc_id")).union(links.select("b")), words)
-    both = (
-        links.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b")
-        .withColumn("shared", F.size(F.array_intersect("x", "y")))
+def verify_links(texts: DataFrame, links: DataFrame, leaders: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links (a, b) whose full shingle sets are similar enough.
+
+    Links that share a neighbour are tested in the same task, so that most sets are sent once. The links around
+    a document with very many are cut into several tasks. ``leaders`` has the id and n_shingles of each document.
+    """
+    ends = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a"))
+    hubs = ends.groupBy("id").agg(F.least("id", F.min("other")).alias("hub")).join(leaders.select("id", "n_shingles"), "id")
+    named = stored(
+        links.join(hubs.select(F.col("id").alias("a"), F.col("hub").alias("x"), F.col("n_shingles").alias("m")), "a")
+        .join(hubs.select(F.col("id").alias("b"), F.col("hub").alias("y"), F.col("n_shingles").alias("n")), "b")
+        .select("a", "b", F.least("x", "y").alias("hub"), (F.col("m") + F.col("n")).alias("weight")),
+        "hubs",
+    )
+    bins = int((named.agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES) + 1
+    blocks = F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks")
+    large = named.groupBy("hub").agg(blocks).where("blocks > 1")
+    block = F.xxhash64("hub", F.pmod(F.xxhash64("b"), "blocks"))
+    task = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("hub"), F.lit(bins))).otherwise(block)
+    dealt = stored(named.join(large, "hub", "left").select("a", "b", task.alias("task")), "dealt")
+
+    wanted = stored(
+        dealt.select(F.explode(F.array("a", "b")).alias("doc_id"), "task").groupBy("doc_id").agg(F.collect_set("task").alias("tasks")), "ends"
     )
-    return both.where(F.col("shared") * 100 >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
+    own = texts.join(small(wanted, BROADCAST_IDS), "doc_id")
+    sets = own.mapInPandas(_sets(words, "tasks"), "id long, s array<long>, tasks array<long>")
+    sent = sets.select("id", "s", F.explode("tasks").alias("task"))
+    return dealt.groupBy("task").cogroup(sent.groupBy("task")).applyInPandas(_similar(percent), "a long, b long")
+
+
+def _similar(percent: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def test(links: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        own = dict(zip(sets["id"], sets["s"], strict=True))
+        found = []
+        for a, b in zip(links["a"], links["b"], strict=True):
+            shared = len(np.intersect1d(own[a], own[b], assume_unique=True))
+            if shared * 100 >= percent * (len(own[a]) + len(own[b]) - shared):
+                found.append((a, b))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return test
 
 
 def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -293,10 +325,10 @@ def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return stored(own.mapInPandas(_sets(words), "id long, s array<long>"), "sets")
 
 
-def _sets(words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _sets(words: int, *keep: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "s": [shingles(text, words) for text in batch["text"]]})
+            yield batch[["doc_id", *keep]].rename(columns={"doc_id": "id"}).assign(s=[shingles(text, words) for text in batch["text"]])
 
     return build
 

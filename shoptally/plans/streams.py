@@ -23,7 +23,7 @@ from shoptally.schema import TABLE_SCHEMAS
 from shoptally.sources import tables
 from shoptally.sources.topic import read_event_stream
 from shoptally.sources.workspace import new_folder
-from shoptally.streaming import counter, landing, ledger, lost_events, serving, session_series, summary
+from shoptally.streaming import counter, exact_counts, landing, ledger, lost_events, serving, session_series, summary
 
 RUN_TO_END = {"availableNow": True}
 
@@ -37,7 +37,7 @@ def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The continuous count run over the whole topic: final counts from its changelog."""
     out = new_folder(spark, "event-counter")
-    q = counter.run_pipeline(
+    q = exact_counts.start_exact_counts(
         topic_stream(spark, folder), f"{out}/event_counts", f"{out}/_checkpoint", RUN_TO_END
     )
     q.awaitTermination()
@@ -109,7 +109,7 @@ def _append(records: DataFrame, source: str) -> None:
 
 
 def _count(spark: SparkSession, source: str, out: str, trigger: dict | None = None) -> StreamingQuery:
-    return counter.run_pipeline(read_event_stream(spark, source), f"{out}/event_counts", f"{out}/_checkpoint", trigger)
+    return exact_counts.start_exact_counts(read_event_stream(spark, source), f"{out}/event_counts", f"{out}/_checkpoint", trigger)
 
 
 def resume_event_counts_after_stop(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ scanning them; removing them is the retention policy's job.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ CURRENT_COUNTS_SCHEMA = T.StructType(
 )
 
 
+def _summed(current: DataFrame, added: DataFrame) -> DataFrame:
+    both = current.unionByName(added.select(*current.columns))
+    return both.groupBy(*COUNT_KEY).agg(F.sum("eventCount").alias("eventCount"), F.max("last_batch_id").alias("last_batch_id"))
+
+
 class CurrentCounts:
     """A current-counts table, one row per (product, eventType), kept by upserts.
 
@@ -94,16 +100,31 @@ class CurrentCounts:
 
     def merge(self, changes: DataFrame) -> list[int]:
         """Upsert changelog rows (product, eventType, eventCount, batch_id). Returns the buckets that were written."""
+        return self._rewrite(changes, merge_current)
+
+    def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """Add a micro-batch's own counts to the stored ones, once, and return the totals of the keys it has.
+
+        Batches are added in order. One that was added before is left alone, so a writer that failed
+        afterwards can simply hand it in again. ``counts`` has one row per product and event type.
+        """
+        own = F.col("last_batch_id") == batch_id
+        if self.read().where(own).isEmpty():
+            self._rewrite(counts.withColumn("last_batch_id", F.lit(batch_id).cast("long")), _summed)
+        return self.read().where(own)
+
+    def _rewrite(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
+        """Combine the buckets that the changes fall into with them, and point to the result in one step."""
         bucket = F.pmod(F.xxhash64(*COUNT_KEY), F.lit(self.buckets)).cast("int")
         touched = sorted(r[0] for r in changes.select(bucket).distinct().collect())
         if not touched:
             return []
         newest = self.pointer.newest()
         places = newest[1]
-        merged = merge_current(self._rows([places[str(b)] for b in touched if str(b) in places]), changes)
+        combined = combine(self._rows([places[str(b)] for b in touched if str(b) in places]), changes)
         written = f"{self.folder}/merge-{uuid.uuid4().hex[:12]}"
-        by_bucket = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        by_bucket.write.partitionBy("bucket").parquet(written)
+        # Streams run without adaptive execution, which a rebalance hint needs; buckets are about equal anyway.
+        combined.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(written)
         self.pointer.move({str(b): f"{written}/bucket={b}" for b in touched}, newest)
         return touched
 

@@ -84,14 +84,19 @@ def ranges_before(spark: SparkSession, folder: str, batch_id: int | None = None)
     return earlier.where(F.col("batch_id") == (-1 if newest is None else newest)).select(*RANGE_COLUMNS)
 
 
-def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Write a micro-batch's new records and the ranges that then have landed."""
-    spark = batch.sparkSession
-    before = ranges_before(spark, folder, batch_id)
+def new_records(batch: DataFrame, batch_id: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch's records that no earlier one had, each once, and the ranges that hold once it is done."""
+    before = ranges_before(batch.sparkSession, folder, batch_id)
     counted = batch.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("rows"))
     new = batch.distinct().join(unseen(counted, before), list(RECORD_ID), "left_semi")
+    return new.select(*batch.columns), merged_ranges(before.unionByName(ranges_of(counted)))
+
+
+def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Write a micro-batch's new records and the ranges that then have landed."""
+    new, ranges = new_records(batch, batch_id, folder)
     write_batch(new.select(*WIRE_SCHEMA.fieldNames()), batch_id, f"{folder}/records")
-    write_batch(merged_ranges(before.unionByName(ranges_of(counted))), batch_id, f"{folder}/ranges")
+    write_batch(ranges, batch_id, f"{folder}/ranges")
 
 
 def start_ledger(records: DataFrame, folder: str, trigger: Mapping[str, object] | None = None) -> StreamingQuery:

@@ -23,6 +23,7 @@ from shoptally.schema import COUNT_KEY
 from shoptally.sources.pointer import Pointer
 from shoptally.sources.workspace import new_folder
 from shoptally.streaming.counter import counts_from_changelog, run_pipeline
+from shoptally.streaming.exact_counts import start_exact_counts
 
 PARTITION = ("topic", "partition")
 
@@ -55,7 +56,9 @@ def start_speed_counts(
     """Count streamed records from the ends of the view on; those of a partition it does not know all count."""
     ends = records.sparkSession.read.parquet(f"{view}/ends")
     after = _with_ends(records, ends).where("end_offset is null or offset >= end_offset").select(*records.columns)
-    return run_pipeline(after, f"{view}/speed", f"{view}/_checkpoint", trigger, copies)
+    if copies:
+        return start_exact_counts(after, f"{view}/speed", f"{view}/_checkpoint", trigger)
+    return run_pipeline(after, f"{view}/speed", f"{view}/_checkpoint", trigger, copies=False)
 
 
 def serve_counts(spark: SparkSession, view: str) -> DataFrame:

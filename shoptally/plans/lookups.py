@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoptally.functions.columns import summary_json
 from shoptally.operators import changelog as cl
 from shoptally.plans.changelog import LATEST_SQL
-from shoptally.sources import tables
+from shoptally.sources import by_product, tables
+from shoptally.sources.workspace import new_folder
 
 
 def _answer(spark: SparkSession, folder: str, mode: str, dedupe_batches: bool) -> DataFrame:
@@ -63,3 +64,26 @@ def lookup_sum_mode_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOOKUP_SUM_MODE_RESPONSES_SQL = _responses_sql("SELECT * FROM event_counts", False)
+
+
+#: How many of the most looked-up products have their history listed.
+MOST_WANTED = 10
+
+
+def most_wanted_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored counts, batch by batch, of the ten products looked up most often; of equal ones, the first by id.
+
+    The changelog is first laid out by product, and the answer then reads only the parts that hold these products.
+    """
+    store = new_folder(spark, "by-product")
+    by_product.add_layer(tables.event_counts(spark, folder), store)
+    asked = tables.product_lookups(spark, folder).where("product_id is not null").groupBy("product_id").count()
+    wanted = asked.orderBy(F.desc("count"), "product_id").limit(MOST_WANTED)
+    return by_product.rows_of(spark, store, [r["product_id"] for r in wanted.collect()])
+
+
+MOST_WANTED_PRODUCT_HISTORY_SQL = f"""
+SELECT * FROM event_counts WHERE product IN (
+  SELECT product_id FROM product_lookups WHERE product_id IS NOT NULL
+  GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT {MOST_WANTED})
+"""

@@ -35,6 +35,7 @@ JOBS = [
     (changelog.live_product_polling, changelog.LIVE_PRODUCT_POLLING_SQL),
     (lookups.product_lookup_responses, lookups.PRODUCT_LOOKUP_RESPONSES_SQL),
     (lookups.lookup_sum_mode_responses, lookups.LOOKUP_SUM_MODE_RESPONSES_SQL),
+    (lookups.most_wanted_product_history, lookups.MOST_WANTED_PRODUCT_HISTORY_SQL),
     (audit.emitted_event_counts, audit.EMITTED_EVENT_COUNTS_SQL),
     (audit.incomplete_ticks, audit.INCOMPLETE_TICKS_SQL),
     (audit.emitted_vs_received_counts, audit.EMITTED_VS_RECEIVED_COUNTS_SQL),

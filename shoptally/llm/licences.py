@@ -93,9 +93,21 @@ PERFORMANCE OF THIS SOFTWARE.""",
 }
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words separated by single blanks, without copyright lines and with one spelling for equivalent ones."""
-    lower = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*$", " ")
+#: Notices that belong to a licence's own text. They go wherever they stand, as line breaks may fall anywhere.
+OWN_NOTICE = r"copyright\s+(?:\(c\)|©)\s+[0-9\s,-]*(?:free\s+software\s+foundation,?\s+inc\b|the\s+regents\s+of\s+the\s+university\s+of\s+california\b)"
+
+#: How a line begins that says who holds the copyright: the word with a mark or a year. A blank form such as
+#: "Copyright (C) <year>" is part of some licences' terms and stays.
+NOTICE_START = r"(?m)^\W*(?:copyright\s*(?:(?:\(c\)|©)(?!\s*(?:[<\[_]|19yy|19xx|year\b))|[0-9]{4})|(?:\(c\)|©)\s*(?:copyright\b|[0-9]{4}))"
+
+
+def canonical(text: Column, paragraphs: bool = False) -> Column:
+    """Lower-case words separated by single blanks, without copyright notices and with one spelling for equivalent ones.
+
+    A notice ends with its line, or with ``paragraphs`` at the next empty line, as a long one may be wrapped.
+    """
+    end = r"(?:.*\S.*(?:\r?\n|$))*" if paragraphs else ".*$"
+    lower = F.regexp_replace(F.regexp_replace(F.lower(text), OWN_NOTICE, " "), NOTICE_START + end, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     return F.trim(reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), EQUIVALENT.items(), words))
 
@@ -114,12 +126,15 @@ def full_texts() -> list[tuple[str, str]]:
 
 
 def known_digests(spark: SparkSession, extra: dict[str, list[str]] | None = None) -> DataFrame:
-    """(digest, licence) of the built-in notices and texts, and of ``extra`` texts by licence."""
+    """(digest, licence) of the built-in notices and texts, and of ``extra`` texts by licence.
+
+    Of licences with the same wording, the first by name is given.
+    """
     rows = [(text, name) for name, texts in NOTICES.items() for text in texts]
     rows += full_texts()
     rows += [(text, name) for name, texts in (extra or {}).items() for text in texts]
     known = spark.createDataFrame(rows, "text string, licence string")
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").dropDuplicates(["digest"])
+    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def scan(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -128,8 +143,11 @@ def scan(texts: DataFrame, known: DataFrame) -> DataFrame:
     Texts that are null, empty or hold only punctuation match nothing. Repeated rows match each. All
     other columns are kept, but for an old licence.
     """
+    own = "digest"
+    while own in texts.columns:
+        own += "_"
     digest = F.sha2(canonical(F.col("text")), 256)
-    return texts.drop("licence").withColumn("digest", digest).join(known, "digest").drop("digest")
+    return texts.drop("licence").withColumn(own, digest).join(known.withColumnRenamed("digest", own), own).drop(own)
 
 
 def scan_documents(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -141,7 +159,9 @@ def scan_documents(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     lines = rows.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
-    whole = scan(rows, known).groupBy("doc_id").agg(F.min("licence").alias("text_licence"))
+    # A text with a notice may also match once the notice's whole paragraph is left out.
+    noted = rows.where(F.lower("text").rlike(NOTICE_START)).select("doc_id", canonical(F.col("text"), paragraphs=True).alias("text"))
+    whole = scan(rows, known).unionByName(scan(noted, known)).groupBy("doc_id").agg(F.min("licence").alias("text_licence"))
     declared = rows.where(F.col("text").contains("SPDX-License-Identifier:")).select(
         "doc_id", F.explode(F.regexp_extract_all("text", F.lit(SPDX_LINE), F.lit(1))).alias("ids")
     )

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptally.llm.tables import stored
+
 #: Pages that a host's template is learned from: those with the smallest hashes, wherever the host's pages lie.
 TEMPLATE_PAGES = 24
 #: A part is template if this many pages, alike in it, differ elsewhere.
@@ -360,8 +362,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"), "page_id", "url", "html")
     chosen = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEMPLATE_PAGES)
     templates = chosen.groupBy("host").applyInPandas(_learn, "host string, template string")
-    # Spark broadcasts the templates if they are small, and else splits hosts with very many pages over tasks.
-    return rows.join(templates, "host").select("page_id", "url", "html", "template").mapInPandas(
+    # Of stored templates Spark knows the size. It broadcasts them if they are small, so that no page is shuffled, and
+    # else splits hosts with very many pages over tasks.
+    return rows.join(stored(templates, "page-templates"), "host").select("page_id", "url", "html", "template").mapInPandas(
         _extract, "page_id long, url string, text string"
     )
 

@@ -98,7 +98,7 @@ OWN_NOTICE = r"copyright\s+(?:\(c\)|©)\s+[0-9\s,-]*(?:free\s+software\s+foundat
 
 #: How a line begins that says who holds the copyright: the word with a mark or a year. A blank form such as
 #: "Copyright (C) <year>" is part of some licences' terms and stays.
-NOTICE_START = r"(?m)^\W*(?:copyright\s*(?:(?:\(c\)|©)(?!\s*(?:[<\[_]|19yy|19xx|year\b))|[0-9]{4})|(?:\(c\)|©)\s*(?:copyright\b|[0-9]{4}))"
+NOTICE_START = r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright\s*(?:(?:\(c\)|©)(?!\s*(?:[<\[_]|19yy|19xx|year\b))|[0-9]{4})|(?:\(c\)|©)\s*(?:copyright\b|[0-9]{4}))"
 
 
 def canonical(text: Column, paragraphs: bool = False) -> Column:
@@ -106,7 +106,7 @@ def canonical(text: Column, paragraphs: bool = False) -> Column:
 
     A notice ends with its line, or with ``paragraphs`` at the next empty line, as a long one may be wrapped.
     """
-    end = r"(?:.*\S.*(?:\r?\n|$))*" if paragraphs else ".*$"
+    end = r".*+(?:\r?\n[^\S\n]*+\S.*+)*+" if paragraphs else ".*$"
     lower = F.regexp_replace(F.regexp_replace(F.lower(text), OWN_NOTICE, " "), NOTICE_START + end, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     return F.trim(reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), EQUIVALENT.items(), words))

@@ -166,7 +166,7 @@ def tracked_series(
     tracked = distinct_sessions(sessions).select("product").distinct()
     per_time = (
         points_in_micros(points)
-        .join(tracked, "product", "left_semi")
+        .join(F.broadcast(tracked), "product", "left_semi")
         .groupBy("product", "metric", "t_us")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -28,7 +28,9 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 def _tracked_points(spark: SparkSession, folder: str) -> DataFrame:
     """The points of products that some session tracks; other records are left out before copies are dropped."""
     tracked = tables.tracking_sessions(spark, folder).select(as_utf8("product").alias("value")).distinct()
-    return records.metric_points(tables.wire_records(spark, folder).join(tracked, "value", "left_semi"))
+    wire = tables.wire_records(spark, folder)
+    # Sent to every task, the tracked ids spare the topic a shuffle by product, which would gather the hot ones.
+    return records.metric_points(wire.join(F.broadcast(tracked), "value", "left_semi"), rows=wire.count())
 
 
 def cumulative_count_series(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally.operators import records
-from shoptally.plans import batches
+from shoptally.plans import audit, batches, series, topic
 from shoptally.schema import TABLE_SCHEMAS
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -35,6 +35,7 @@ def store(spark, tmp_path_factory):
 
 JOBS = [
     batches.hourly_counts_with_corrections,
+    series.session_final_counters,
     batches.update_mode_changelog_rows,
 ]
 

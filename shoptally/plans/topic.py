@@ -113,9 +113,8 @@ GROUP BY eventType
 
 def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: records held, offset range and timestamp range."""
-    wire = tables.wire_records(spark, folder)
-    return wire.groupBy("topic", "partition").agg(
-        F.count_distinct("offset").alias("records"),
+    return records.distinct_records(tables.wire_records(spark, folder), ("timestamp",)).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("min_timestamp"),

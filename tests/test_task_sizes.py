@@ -35,6 +35,7 @@ def store(spark, tmp_path_factory):
 
 JOBS = [
     batches.hourly_counts_with_corrections,
+    topic.count_events,
     topic.product_catalogue_from_events,
     topic.pivot_event_counts,
     topic.partition_offset_ranges,

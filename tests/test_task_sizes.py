@@ -61,3 +61,9 @@ def test_no_task_gets_many_more_records_than_its_share(spark, store, monkeypatch
     dealt = records.dealt_out(spark.read.parquet(f"{store}/wire_records.parquet"), ["topic", "partition", "offset"])
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == N and max(sizes) < 2 * PER_TASK
+
+
+def test_quarantine_tells_records_apart_in_small_tasks(spark, store, monkeypatch, capsys):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", PER_TASK)
+    records.validate_records(spark.read.parquet(f"{store}/wire_records.parquet")).explain()
+    assert f", {N // PER_TASK}), REPARTITION_BY_NUM" in capsys.readouterr().out

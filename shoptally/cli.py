@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
         changelog.live_product_polling,
         lookups.product_lookup_responses,
         lookups.lookup_sum_mode_responses,
+        lookups.most_wanted_product_history,
         audit.emitted_event_counts,
         audit.incomplete_ticks,
         audit.emitted_vs_received_counts,

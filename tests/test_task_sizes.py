@@ -67,3 +67,16 @@ def test_quarantine_tells_records_apart_in_small_tasks(spark, store, monkeypatch
     monkeypatch.setattr(records, "RECORDS_PER_TASK", PER_TASK)
     records.validate_records(spark.read.parquet(f"{store}/wire_records.parquet")).explain()
     assert f", {N // PER_TASK}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [batches.update_mode_changelog_rows, batches.hourly_counts_with_corrections], ids=lambda j: j.__name__)
+def test_a_replay_never_gathers_a_topic_partition_in_one_task(spark, store, capsys, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with a log of batches that is too long to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job(spark, store).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin [topic#" in line]
+    assert joins and all("_chunk#" in line for line in joins)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptally.operators.asof import count_at
+from shoptally.operators.records import dealt_out
 from shoptally.schema import RECORD_ID, WIRE_SCHEMA
 from shoptally.sources.changelog import write_batch
 from shoptally.streaming.counter import start
@@ -63,15 +63,22 @@ def merged_ranges(ranges: DataFrame) -> DataFrame:
     ).select(*RANGE_COLUMNS)
 
 
-def unseen(offsets: DataFrame, ranges: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """The (topic, partition, offset) rows that no range holds.
+def unseen(records: DataFrame, ranges: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """The distinct ``records`` whose offset no range holds.
 
-    Ranges lie apart, so only the last one that begins at or before an offset can hold it.
+    Ranges lie apart, so only the last one that begins at or before an offset can hold it. They are cut at the ends
+    of chunks and meet the records there, so records are dealt out once, both to drop copies and to look them up.
     """
-    begins = ranges.select(*PARTITION, F.col("first_offset").alias("offset"), "last_offset")
-    probes = offsets.select(*RECORD_ID)
-    found = count_at(begins, probes, PARTITION, "offset", "_end", chunk, weight="last_offset", agg="last")
-    return found.where("_end is null or _end < offset").select(*RECORD_ID)
+    spans = F.sequence(F.floor(F.col("first_offset") / chunk), F.floor(F.col("last_offset") / chunk))
+    cut = ranges.select(*PARTITION, "first_offset", F.col("last_offset").alias("_end"), F.explode(spans).alias("_chunk"))
+    begins = cut.withColumn("offset", F.greatest("first_offset", F.col("_chunk") * chunk)).drop("first_offset")
+    chunked = records.withColumn("_chunk", F.floor(F.col("offset") / chunk))
+    both = dealt_out(chunked.unionByName(begins, allowMissingColumns=True), (*PARTITION, "_chunk")).distinct()
+    # A range comes before the record at its first offset.
+    order = Window.partitionBy(*PARTITION, "_chunk").orderBy("offset", F.col("_end").isNull())
+    last = F.last("_end", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    found = both.withColumn("_last", last).where("_end is null and (_last is null or _last < offset)")
+    return found.select(*records.columns)
 
 
 def ranges_before(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
@@ -88,8 +95,7 @@ def new_records(batch: DataFrame, batch_id: int, folder: str) -> tuple[DataFrame
     """A micro-batch's records that no earlier one had, each once, and the ranges that hold once it is done."""
     before = ranges_before(batch.sparkSession, folder, batch_id)
     counted = batch.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("rows"))
-    new = batch.distinct().join(unseen(counted, before), list(RECORD_ID), "left_semi")
-    return new.select(*batch.columns), merged_ranges(before.unionByName(ranges_of(counted)))
+    return unseen(batch, before), merged_ranges(before.unionByName(ranges_of(counted)))
 
 
 def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:

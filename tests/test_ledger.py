@@ -60,3 +60,11 @@ def test_runs_join_across_chunks(spark):
     assert rows(ledger.merged_ranges(parts), "first_offset", "last_offset", "rows") == [(0, 12, 13), (14, 24, 11)]
     left = ledger.unseen(offsets.union(offsets.selectExpr("topic", "partition", "offset + 10", "rows")), parts.where("first_offset < 8"), 4)
     assert sorted({r[2] for r in rows(left)}) == [*range(8, 35)]
+
+
+def test_records_are_shuffled_once_to_find_the_new_ones(spark, capsys):
+    records = spark.createDataFrame([record(o, b"PRODUCT_VIEWED", b"1") for o in range(9)], WIRE_SCHEMA)
+    before = spark.createDataFrame([("t", 0, 0, 3, 4)], "topic string, partition int, first_offset long, last_offset long, rows long")
+    new, _ = ledger.unseen(records, before), capsys.readouterr()
+    new.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1

@@ -3,6 +3,8 @@
 import random
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from helpers import rows
 from shoptally.operators import frequent, ranges
 from shoptally.schema import EMITTED_SCHEMA, EVENT_TYPES, TICK_SCHEMA, WIRE_SCHEMA
@@ -32,6 +34,24 @@ def test_any_range_equals_a_direct_count(spark, scratch):
     }
 
 
+def test_long_product_ids_do_not_gather_in_one_file(spark, scratch):
+    chance = random.Random(5)
+    long_ids = {"z" + "".join(chance.choices("abcdefghij", k=4_000)) for _ in range(40)}
+    events = [(EVENT_TYPES[0], p, START) for p in [*long_ids, *map(str, range(3_000))]]
+    # Else Spark would put so few rows into one file.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        ranges.write_totals(records_of(spark, events), f"{scratch}/totals")
+    finally:
+        spark.conf.set(setting, before)
+    for table in ("moments", "blocks"):
+        stored = spark.read.parquet(f"{scratch}/totals/{table}").where(F.length("product") > 4_000)
+        per_file = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+        assert max(per_file) <= sum(per_file) / 2
+
+
 def test_ranges_over_no_records_count_nothing(spark, scratch):
     ranges.write_totals(records_of(spark, []), f"{scratch}/totals")
     table = spark.createDataFrame([("a", START, START + timedelta(days=1))], "product string, start timestamp, stop timestamp")

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptally.operators.records import dealt_out
+
 HOUR_US = 3_600_000_000
 
 _POINT, _CARRY, _PROBE = 1, 0, 2
@@ -39,6 +41,7 @@ def count_at(
     weight: str | None = None,
     agg: str = "sum",
     probe_chunks: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Each probe row with ``value`` = number of points with equal keys and ``time`` <= its own.
 
@@ -54,6 +57,9 @@ def count_at(
     ``probe_chunks`` (keys and ``_chunk``) may list the chunks that hold
     probes, when that is cheaper to derive than from the probes themselves,
     for instance from the start and stop of the ranges the probes sample.
+
+    With ``size``, the number of points and probes at most, they are ordered in tasks
+    of a fixed number of rows, however well the rows compress.
     """
     if agg not in ("sum", "max", "last"):
         raise ValueError("agg must be 'sum', 'max' or 'last'")
@@ -105,8 +111,11 @@ def count_at(
         .orderBy("_ord_key", "_t", "_ord")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    everything = rows.unionByName(carry)
+    if size is not None:
+        everything = dealt_out(everything, (*keys, "_chunk"), size)
     running = (
-        rows.unionByName(carry)
+        everything
         .withColumn("_ord_key", (F.col("_ord") != _CARRY).cast("int"))
         .withColumn(value, combine("_w").over(within))
     )

@@ -26,6 +26,7 @@ from shoptally.functions.columns import (
     utc_clock_label,
 )
 from shoptally.operators.asof import HOUR_US, count_at
+from shoptally.operators.records import dealt_out
 from shoptally.schema import METRIC_OF_TYPE, METRICS, counter_column
 
 SECOND = timedelta(seconds=1)
@@ -135,16 +136,31 @@ def tracked_chunks(sessions: DataFrame, chunk_us: int = HOUR_US, metrics: Sequen
     return with_metrics(s, metrics).select("product", "metric", F.explode(F.sequence(first, last)).alias("_chunk"))
 
 
+def sample_count(
+    sessions: DataFrame, step: timedelta = SECOND, newest: int | None = None, metrics: Sequence[str] = METRICS
+) -> int:
+    """How many samples the series of all valid sessions have together."""
+    each = F.floor((epoch_micros("stop") - epoch_micros("start")) / F.lit(micros(step))) + 1
+    kept = each if newest is None else F.least(each, F.lit(newest))
+    return len(metrics) * (valid_sessions(sessions).agg(F.sum(kept)).first()[0] or 0)
+
+
 def tracked_probes(
     sessions: DataFrame,
     step: timedelta = SECOND,
     newest: int | None = None,
     metrics: Sequence[str] = METRICS,
+    samples: int | None = None,
 ) -> DataFrame:
-    """Sample times of each valid session's series: ``start + k * step`` up to ``stop``."""
+    """Sample times of each valid session's series: ``start + k * step`` up to ``stop``.
+
+    Few sessions may have very many samples. Given the number of ``samples``, sessions are dealt out to as many tasks as those need.
+    """
     s = valid_sessions(sessions).select(
         "session_id", "product", epoch_micros("start").alias("_s"), epoch_micros("stop").alias("_e")
     )
+    if samples is not None:
+        s = dealt_out(s, ["session_id"], samples)
     grid = sample_grid(with_metrics(s, metrics), F.col("_s"), F.col("_e"), micros(step), newest)
     return grid.select("product", "metric", "session_id", "k", "t_us")
 
@@ -155,22 +171,21 @@ def tracked_series(
     step: timedelta = SECOND,
     newest: int | None = None,
     metrics: Sequence[str] = METRICS,
+    rows: int | None = None,
 ) -> DataFrame:
     """Each tracking session's product's cumulative counts, sampled from its start to its stop.
 
     A point belongs to a session when its product equals the session's
     exactly. Counts include everything before the start: a new session
-    clears the chart, not the counters. Columns: session_id, product, metric,
-    sample_ts, value.
+    clears the chart, not the counters. ``rows`` may tell how many points there are at most, so that
+    tasks hold a fixed number of them. Columns: session_id, product, metric, sample_ts, value.
     """
     tracked = distinct_sessions(sessions).select("product").distinct()
-    per_time = (
-        points_in_micros(points)
-        .join(F.broadcast(tracked), "product", "left_semi")
-        .groupBy("product", "metric", "t_us")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return series_of_counts(per_time, sessions, step, newest, metrics)
+    own = points_in_micros(points).join(F.broadcast(tracked), "product", "left_semi")
+    if rows is not None:
+        own = dealt_out(own, ["product", "metric", "t_us"], rows)
+    per_time = own.groupBy("product", "metric", "t_us").agg(F.count(F.lit(1)).alias("n"))
+    return series_of_counts(per_time, sessions, step, newest, metrics, rows)
 
 
 def series_of_counts(
@@ -179,11 +194,17 @@ def series_of_counts(
     step: timedelta = SECOND,
     newest: int | None = None,
     metrics: Sequence[str] = METRICS,
+    rows: int | None = None,
 ) -> DataFrame:
-    """The same series from events already counted: ``(product, metric, t_us, n)``."""
-    probes = tracked_probes(sessions, step, newest, metrics)
+    """The same series from events already counted: ``(product, metric, t_us, n)``, of which there are at most ``rows``."""
+    samples = sample_count(sessions, step, newest, metrics)
     counted = count_at(
-        counts, probes, ["product", "metric"], weight="n", probe_chunks=tracked_chunks(sessions, metrics=metrics)
+        counts,
+        tracked_probes(sessions, step, newest, metrics, samples),
+        ["product", "metric"],
+        weight="n",
+        probe_chunks=tracked_chunks(sessions, metrics=metrics),
+        size=None if rows is None else rows + samples,
     )
     return counted.select(
         "session_id", "product", "metric", from_epoch_micros("t_us").alias("sample_ts"), "value"
@@ -195,10 +216,11 @@ def final_counters(
     sessions: DataFrame,
     step: timedelta = SECOND,
     metrics: Mapping[str, str] = METRIC_OF_TYPE,
+    rows: int | None = None,
 ) -> DataFrame:
     """What the dashboard showed when each session stopped: the counters at its last sample."""
     names = list(metrics.values())
-    last = tracked_series(points, sessions, step, newest=1, metrics=names)
+    last = tracked_series(points, sessions, step, newest=1, metrics=names, rows=rows)
     return last.groupBy("session_id", "product").agg(
         F.max("sample_ts").alias("last_sample_ts"),
         *[

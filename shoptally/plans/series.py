@@ -25,12 +25,16 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
     return records.metric_points(tables.wire_records(spark, folder))
 
 
-def _tracked_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The points of products that some session tracks; other records are left out before copies are dropped."""
+def _tracked_points(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The points of products that some session tracks, and how many there are at most.
+
+    Other records are left out before copies are dropped.
+    """
     tracked = tables.tracking_sessions(spark, folder).select(as_utf8("product").alias("value")).distinct()
     wire = tables.wire_records(spark, folder)
     # Sent to every task, the tracked ids spare the topic a shuffle by product, which would gather the hot ones.
-    return records.metric_points(wire.join(F.broadcast(tracked), "value", "left_semi"), rows=wire.count())
+    rows = wire.count()
+    return records.metric_points(wire.join(F.broadcast(tracked), "value", "left_semi"), rows=rows), rows
 
 
 def cumulative_count_series(
@@ -56,20 +60,21 @@ def chart_point_labels(
 
 def tracked_session_series(spark: SparkSession, folder: str) -> DataFrame:
     """For each tracking session, its product's cumulative counts sampled every second."""
-    return series.tracked_series(_tracked_points(spark, folder), tables.tracking_sessions(spark, folder))
+    points, _ = _tracked_points(spark, folder)
+    return series.tracked_series(points, tables.tracking_sessions(spark, folder))
 
 
 def tracked_session_charts(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's chart data: the newest twenty one-second samples per metric, labelled."""
-    s = series.tracked_series(
-        _tracked_points(spark, folder), tables.tracking_sessions(spark, folder), newest=CHART_POINTS
-    )
+    points, rows = _tracked_points(spark, folder)
+    s = series.tracked_series(points, tables.tracking_sessions(spark, folder), newest=CHART_POINTS, rows=rows)
     return series.with_chart_labels(s)
 
 
 def session_final_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The product's three counters at each session's last one-second sample."""
-    return series.final_counters(_tracked_points(spark, folder), tables.tracking_sessions(spark, folder))
+    points, rows = _tracked_points(spark, folder)
+    return series.final_counters(points, tables.tracking_sessions(spark, folder), rows=rows)
 
 
 def quarantine_tracking_sessions(spark: SparkSession, folder: str, valid: str | None = None) -> DataFrame:

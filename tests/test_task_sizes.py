@@ -1,5 +1,6 @@
 """Tasks that tell records apart hold a bounded number of them, however long the topic is."""
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -26,6 +27,7 @@ def store(spark, tmp_path_factory):
         "tracking_sessions": [(1, "3", START, START + timedelta(seconds=5))],
         "emitted_events": [(1, START, "PRODUCT_VIEWED", "3")],
         "event_counts": [("3", "PRODUCT_VIEWED", 1, 0)],
+        "product_lookups": [(1, START + timedelta(minutes=30), "3")],
     }
     for name, rows in made.items():
         schema = TABLE_SCHEMAS[name]
@@ -49,6 +51,9 @@ JOBS = [
 ]
 
 
+SERIES_JOBS = [series.tracked_session_charts, series.session_final_counters]
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_records_are_dealt_out_by_number(spark, store, monkeypatch, capsys, job):
     monkeypatch.setattr(records, "RECORDS_PER_TASK", PER_TASK)
@@ -80,3 +85,12 @@ def test_a_replay_never_gathers_a_topic_partition_in_one_task(spark, store, caps
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     joins = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin [topic#" in line]
     assert joins and all("_chunk#" in line for line in joins)
+
+
+@pytest.mark.parametrize("job", SERIES_JOBS, ids=lambda j: j.__name__)
+def test_points_and_samples_are_ordered_in_tasks_of_a_fixed_number(spark, store, monkeypatch, capsys, job):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", PER_TASK)
+    job(spark, store).explain()
+    # 3,000 records and up to 18 samples.
+    ordered = r"hashpartitioning\(product#\d+, metric#\d+, _chunk#\d+L, 31\), REPARTITION_BY_NUM"
+    assert re.search(ordered, capsys.readouterr().out)

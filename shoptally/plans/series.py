@@ -60,8 +60,8 @@ def chart_point_labels(
 
 def tracked_session_series(spark: SparkSession, folder: str) -> DataFrame:
     """For each tracking session, its product's cumulative counts sampled every second."""
-    points, _ = _tracked_points(spark, folder)
-    return series.tracked_series(points, tables.tracking_sessions(spark, folder))
+    points, rows = _tracked_points(spark, folder)
+    return series.tracked_series(points, tables.tracking_sessions(spark, folder), rows=rows)
 
 
 def tracked_session_charts(spark: SparkSession, folder: str) -> DataFrame:

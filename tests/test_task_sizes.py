@@ -51,7 +51,7 @@ JOBS = [
 ]
 
 
-SERIES_JOBS = [series.tracked_session_charts, series.session_final_counters]
+SERIES_JOBS = [series.tracked_session_charts, series.session_final_counters, series.tracked_session_series]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)

@@ -26,8 +26,8 @@ def utc_day(time: str) -> Column:
 
 
 def _counted(records: DataFrame) -> DataFrame:
-    """The distinct records that some counter counts, with their day."""
-    events = decode_events(distinct_records(records, ("key", "value", "timestamp")), keep=("timestamp",))
+    """The records that some counter counts, with their day."""
+    events = decode_events(records, keep=("timestamp",))
     return events.where(is_known_type("eventType") & F.col("product").isNotNull()).withColumn("view_day", utc_day("timestamp"))
 
 
@@ -37,7 +37,8 @@ def write_views(records: DataFrame, days: DataFrame, folder: str) -> None:
     One pass over the records makes all views. They grow with products and days, not with records.
     """
     last = days.agg(F.max("view_day").alias("_last"))
-    per_day = pivot_events(_counted(records), keys=("product", "view_day"))
+    events = _counted(distinct_records(records, ("key", "value", "timestamp")))
+    per_day = pivot_events(events, keys=("product", "view_day"))
     order = Window.partitionBy("product").orderBy("view_day")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     totals = per_day.select("product", "view_day", F.lead("view_day").over(order).alias("_next"), *[F.sum(c).over(so_far).alias(c) for c in COUNTERS])
@@ -52,12 +53,15 @@ def write_views(records: DataFrame, days: DataFrame, folder: str) -> None:
 def answer(spark: SparkSession, views: str, streamed: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per lookup its day, the three counters as of its moment, and how many of their records the stream gave.
 
-    ``lookups`` has lookup_id, product_id and requested_at. One without a product counts nothing.
+    ``streamed`` holds each record once, as the ledger lands them. ``lookups`` has lookup_id, product_id and
+    requested_at. One without a product counts nothing.
     """
     asked = lookups.select("lookup_id", F.col("product_id").alias("product"), utc_day("requested_at").alias("view_day"), epoch_micros("requested_at").alias("t_us"))
     probes = asked.withColumn("eventType", F.explode(F.array(*[F.lit(t) for t in EVENT_TYPES])))
-    points = _counted(streamed).withColumn("t_us", epoch_micros("timestamp"))
-    since = count_at(points, probes, ("product", "eventType", "view_day"), chunk_us=CHUNK_US)
+    wanted = F.broadcast(asked.select("product").distinct())
+    points = _counted(streamed).join(wanted, "product", "left_semi").withColumn("t_us", epoch_micros("timestamp"))
+    size = streamed.count() + len(EVENT_TYPES) * lookups.count()
+    since = count_at(points, probes, ("product", "eventType", "view_day"), chunk_us=CHUNK_US, size=size)
     fresh = since.groupBy("lookup_id", "product", "view_day").agg(
         *[F.sum(F.when(F.col("eventType") == t, F.col("value")).otherwise(0)).alias(f"_{COUNTER_OF_METRIC[m]}") for t, m in METRIC_OF_TYPE.items()]
     )

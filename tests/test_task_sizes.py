@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally.operators import records
-from shoptally.plans import audit, batches, series, topic
+from shoptally.plans import audit, batches, series, stored, topic
 from shoptally.schema import TABLE_SCHEMAS
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -94,3 +94,8 @@ def test_points_and_samples_are_ordered_in_tasks_of_a_fixed_number(spark, store,
     # 3,000 records and up to 18 samples.
     ordered = r"hashpartitioning\(product#\d+, metric#\d+, _chunk#\d+L, 31\), REPARTITION_BY_NUM"
     assert re.search(ordered, capsys.readouterr().out)
+
+
+def test_landed_records_are_not_told_apart_again_for_answers(spark, store, capsys):
+    stored.lookups_through_daily_views(spark, store).explain()
+    assert "hashpartitioning(topic#" not in capsys.readouterr().out

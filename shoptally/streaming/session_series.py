@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.columns import epoch_micros
-from shoptally.operators.records import classify_events, decode_events
+from shoptally.operators.records import classify_events, dealt_out, decode_events
 from shoptally.operators.series import SECOND, distinct_sessions, series_of_counts
 from shoptally.sources.changelog import read_batches, write_batch
 from shoptally.streaming.counter import distinct_stream, start
@@ -57,6 +57,8 @@ def series_from_changelogs(
 ) -> DataFrame:
     """The sessions' series as of the latest committed micro-batch."""
     tracked = distinct_sessions(sessions).select("product").distinct()
-    counts = read_batches(spark, f"{folder}/time_counts", TIME_COUNTS_SCHEMA).join(tracked, "product", "left_semi")
+    stored = read_batches(spark, f"{folder}/time_counts", TIME_COUNTS_SCHEMA)
+    rows = stored.count()
+    counts = dealt_out(stored.join(F.broadcast(tracked), "product", "left_semi"), ["product", "metric", "t_us"], rows)
     totals = counts.groupBy("product", "metric", "t_us").agg(F.sum("n").alias("n"))
-    return series_of_counts(totals, sessions, step, newest)
+    return series_of_counts(totals, sessions, step, newest, rows=rows)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally.operators import records
+from shoptally.operators import series as series_ops
 from shoptally.plans import audit, batches, series, stored, topic
 from shoptally.schema import TABLE_SCHEMAS
 
@@ -96,6 +97,15 @@ def test_points_and_samples_are_ordered_in_tasks_of_a_fixed_number(spark, store,
     assert re.search(ordered, capsys.readouterr().out)
 
 
+def test_a_few_long_sessions_are_sampled_in_many_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", PER_TASK)
+    long = [(i, "3", START, START + timedelta(seconds=999)) for i in range(2)]
+    sessions = spark.createDataFrame(long, TABLE_SCHEMAS["tracking_sessions"])
+    counts = spark.createDataFrame([("3", "viewed", 0, 1)], "product string, metric string, t_us long, n long")
+    series_ops.series_of_counts(counts, sessions).explain()
+    assert re.search(r"hashpartitioning\(session_id#\d+L, 60\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
 def test_landed_records_are_not_told_apart_again_for_answers(spark, store, capsys):
     stored.lookups_through_daily_views(spark, store).explain()
     assert "hashpartitioning(topic#" not in capsys.readouterr().out

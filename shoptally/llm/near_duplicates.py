@@ -361,10 +361,13 @@ def missed_links(texts: DataFrame, leaders: DataFrame, groups: DataFrame, words:
     place = F.xxhash64("id", "band")
     own = F.when(in_main, F.pmod(place, "main_blocks")).otherwise(F.col("main_blocks") + F.pmod(place, "blocks"))
     others = F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(0), F.col("main_blocks") + F.col("blocks") - 1)
+    # Only ids go to the buckets. Sketches and bands follow for members of mixed buckets, which are few.
+    named = named.withColumn("text", F.xxhash64("digest"))
     members = (
-        named.withColumn("band", F.explode("bands"))
+        named.select("id", "text", "component", F.explode("bands").alias("band"))
         .join(small(cut), "band")
         .withColumn("own", own)
+        .join(named.select("id", "text", "sketch", "bands"), ["id", "text"])
         .withColumn("other", F.explode(others))
         .select("task", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "band", "own", "id", "component", "sketch", "bands")
     )

@@ -262,3 +262,18 @@ def test_toxicity_is_learned_from_document_labels(spark):
     assert re.match("zzinsult", rows[400][1][span["start"] : span["end"]])
     assert got[1000]["score"] < 0.5 and got[1001]["spans"] == []
     assert 0 <= toxicity.score(docs, toxicity.fit(docs, marks.limit(0))).first()["score"] <= 1
+
+
+def test_buckets_of_near_duplicates_get_ids_and_no_sketches(spark, monkeypatch, capsys):
+    stored = near_duplicates.stored
+
+    def shown(df, name):
+        if name == "apart":
+            df.explain()
+        return stored(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", shown)
+    docs = [(i, f"a few made up words and then the number {i}") for i in range(20)]
+    near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Generate explode(bands#" in line]
+    assert dealt and not any("sketch#" in line for line in dealt)

@@ -41,12 +41,14 @@ RANGE_COLUMNS = ("topic", "partition", "first_offset", "last_offset", "rows")
 def ranges_of(offsets: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """The unbroken runs of offsets within each chunk, with the number of ``rows`` that they had.
 
-    ``offsets`` has topic, partition, offset and rows, one row per offset.
+    ``offsets`` has topic, partition, offset and rows; an offset may stand there more than once. A task gets
+    whole chunks, so it adds up an offset's rows, orders the offsets and finds their runs on its own.
     """
     order = Window.partitionBy(*PARTITION, "_chunk").orderBy("offset")
-    chunked = offsets.withColumn("_chunk", F.floor(F.col("offset") / chunk))
+    chunked = dealt_out(offsets.withColumn("_chunk", F.floor(F.col("offset") / chunk)), (*PARTITION, "_chunk"))
+    counted = chunked.groupBy(*PARTITION, "_chunk", "offset").agg(F.sum("rows").alias("rows"))
     # Along a run, offset and row number rise together.
-    runs = chunked.withColumn("_run", F.col("offset") - F.row_number().over(order))
+    runs = counted.withColumn("_run", F.col("offset") - F.row_number().over(order))
     return runs.groupBy(*PARTITION, "_chunk", "_run").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.sum("rows").alias("rows")
     ).select(*RANGE_COLUMNS)
@@ -94,8 +96,8 @@ def ranges_before(spark: SparkSession, folder: str, batch_id: int | None = None)
 def new_records(batch: DataFrame, batch_id: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """A micro-batch's records that no earlier one had, each once, and the ranges that hold once it is done."""
     before = ranges_before(batch.sparkSession, folder, batch_id)
-    counted = batch.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("rows"))
-    return unseen(batch, before), merged_ranges(before.unionByName(ranges_of(counted)))
+    offsets = batch.select(*RECORD_ID, F.lit(1).alias("rows"))
+    return unseen(batch, before), merged_ranges(before.unionByName(ranges_of(offsets)))
 
 
 def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:

@@ -7,6 +7,7 @@ from random import Random
 from test_streaming import record, stage
 
 from helpers import rows
+from shoptally.operators import records
 from shoptally.schema import WIRE_SCHEMA
 from shoptally.sources.topic import read_event_stream
 from shoptally.streaming import ledger
@@ -68,3 +69,14 @@ def test_records_are_shuffled_once_to_find_the_new_ones(spark, capsys):
     new, _ = ledger.unseen(records, before), capsys.readouterr()
     new.explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_offsets_are_shuffled_once_to_find_their_runs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", 10)
+    offsets = spark.createDataFrame([("t", 0, o % 300, 1) for o in range(400)], "topic string, partition int, offset long, rows long")
+    runs = ledger.ranges_of(offsets, chunk=4)
+    assert rows(ledger.merged_ranges(runs), "first_offset", "last_offset", "rows") == [(0, 299, 400)]
+    capsys.readouterr()
+    runs.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and ", 40), REPARTITION_BY_NUM" in plan

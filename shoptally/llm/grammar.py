@@ -63,19 +63,21 @@ class Grammar:
         return out[start - before : stop - before]
 
 
-def frequent_pairs(codes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the most frequent pairs that occur at least so often, and the pairs there."""
-    slots = (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS.bit_length() + 1)
-    slots = slots.astype(np.int64)
+def frequent_pairs(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the most frequent pairs that occur at least so often, and the pairs there, each as one number."""
+    slots = symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)
+    slots = (slots >> np.uint32(32 - SLOTS.bit_length() + 1)).astype(np.int64)
     filled = np.bincount(slots, minlength=SLOTS)
     # A full slot may hold many rare pairs. If it misleads, all pairs that are frequent enough go.
     for bound in (max(least, int(filled.max(initial=0) * SHARE)), least):
         places = np.flatnonzero((filled >= bound)[slots])
-        _, inverse, counts = np.unique(codes[places], return_inverse=True, return_counts=True)
-        places = places[counts[inverse] >= bound]
+        codes = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
+        _, inverse, counts = np.unique(codes, return_inverse=True, return_counts=True)
+        enough = counts[inverse] >= bound
+        places, codes = places[enough], codes[enough]
         if len(places):
             break
-    return places, codes[places]
+    return places, codes
 
 
 def compress(numbers: np.ndarray, first: int, least: int = LEAST) -> Grammar:
@@ -83,8 +85,7 @@ def compress(numbers: np.ndarray, first: int, least: int = LEAST) -> Grammar:
     symbols = numbers.astype(np.uint32)
     rules, lengths, free = [np.zeros((0, 2), dtype=np.uint32)], np.zeros(0, dtype=np.int64), first
     while True:
-        codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        places, pairs = frequent_pairs(codes, least)
+        places, pairs = frequent_pairs(symbols, least)
         if not len(places):
             break
         # Of places in a row, whose pairs overlap, every other one is replaced.

@@ -8,11 +8,14 @@ all their token ids. Blocks are written by Spark's own writer, so a lost task le
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +28,9 @@ BLOCK = 250_000
 WORDS_KEPT = 600_000
 #: Distinct words that the tokenizer gets as one text.
 WORDS_AT_ONCE = 20_000
+#: Characters of texts that are encoded at a time, which bounds the memory for their words.
+SIZE_AT_ONCE = 6_000_000
+LETTERS = frozenset(string.ascii_letters)
 
 SCHEMA = (
     "doc_ids array<long>, sizes array<int>, before long, n_tokens long, first int, "
@@ -36,7 +42,8 @@ class WordEncoder:
     """Encodes texts word by word with a byte-level tokenizer, and remembers the words.
 
     No token reaches across a blank that follows a character other than white space, so a text's
-    ids are those of its first word and of every later word with the blank before it.
+    ids are those of its first word and of every later word with the blank before it. None joins a letter with
+    a punctuation mark after it either, so a word that ends a clause takes the ids of the plain word and the mark.
     """
 
     def __init__(self, model: str) -> None:
@@ -45,8 +52,13 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size()
         #: Tokens that begin with a blank. The tokenizer shows a blank as U+0120.
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.words: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
+        # Added tokens are found before words are, whatever characters they hold.
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        marks = [mark for mark in ".,;:!?)" if mark not in added]
+        self.marks = dict(zip(marks, self.whole(marks), strict=True))
+        #: The ids of words after a blank; no ids for words next to further white space, which only the whole text settles.
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __reduce__(self) -> tuple:
         return WordEncoder, (self.model,)
@@ -55,10 +67,14 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def learn(self, fresh: list[str]) -> None:
-        """Remember what words become after a blank; None for those next to further white space."""
-        plain = [w for w in fresh if w and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(set(fresh).difference(plain)))
+    def learn(self, fresh: Iterable[str]) -> None:
+        """Have the tokenizer encode words, and remember them."""
+        plain = []
+        for word in fresh:
+            if word and not word[-1].isspace():
+                plain.append(word)
+            else:
+                self.words[word] = b""
         for at in range(0, len(plain), WORDS_AT_ONCE):
             some = plain[at : at + WORDS_AT_ONCE]
             ids = np.frombuffer(self.whole([" " + " ".join(some)])[0], dtype="<u4")
@@ -70,27 +86,51 @@ class WordEncoder:
                 found = self.whole([" " + w for w in some])
             self.words.update(zip(some, found, strict=True))
 
+    def recall(self, words: Iterable[str]) -> None:
+        """See to it that all of these words are remembered."""
+        # Subtracting the dictionary's keys instead would go through all of them.
+        fresh = set(words).difference(self.words)
+        met = {word: self.older[word] for word in fresh if word in self.older}
+        self.words.update(met)
+        fresh.difference_update(met)
+        marked = [word for word in fresh if word[-1:] in self.marks and word[-2:-1] in LETTERS]
+        if marked:
+            self.recall([word[:-1] for word in marked])
+            self.words.update({word: self.words[word[:-1]] + self.marks[word[-1]] for word in marked})
+            fresh.difference_update(marked)
+        self.learn(fresh)
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit numbers."""
+        if not len(texts):
+            return []
         if len(self.words) > WORDS_KEPT:
             self.words, self.older = {}, self.words
-        split = [text.split(" ") for text in texts]
-        firsts = [words.pop(0) for words in split]
-        # Subtracting the dictionary's keys instead would go through all of them.
-        fresh = set().union(*split).difference(self.words)
-        met = {word: self.older[word] for word in fresh if word in self.older}
-        self.words.update(met)
-        self.learn(list(fresh.difference(met)))
-        known, out = self.words.__getitem__, []
-        for text, first, ids, words in zip(texts, firsts, self.whole(firsts), split, strict=True):
-            try:
-                if words and (first == "" or first[-1].isspace()):
-                    out.append(self.whole([text])[0])
-                else:
-                    out.append(ids + b"".join(map(known, words)))
-            except TypeError:  # a word that only the whole text settles
-                out.append(self.whole([text])[0])
-        return out
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        bounds = split.offsets.to_numpy()
+        coded = split.flatten().dictionary_encode()
+        distinct, numbers = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        firsts = [distinct[n] for n in numbers[bounds[:-1]].tolist()]
+        self.recall(distinct)
+        # The first words have no blank before them. They are numbered after the others.
+        numbers[bounds[:-1]] = np.arange(len(distinct), len(distinct) + len(texts))
+        packed = [*map(self.words.__getitem__, distinct), *self.whole(firsts)]
+        ids = np.frombuffer(b"".join(packed), dtype="<u4")
+        sizes = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
+        begins, size = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
+        ends = np.append(0, np.cumsum(size))
+        found = ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], size)].tobytes()
+
+        unsettled = size == 0
+        unsettled[bounds[:-1]] = [first == "" or first[-1].isspace() for first in firsts]
+        # A first word alone is its whole text.
+        unsettled[bounds[:-1][np.diff(bounds) == 1]] = False
+        again = np.logical_or.reduceat(unsettled, bounds[:-1]).tolist()
+        places = (4 * ends[bounds]).tolist()
+        return [
+            self.whole([text])[0] if other else found[a:b]
+            for text, other, a, b in zip(texts, again, places, places[1:], strict=False)
+        ]
 
 
 def encode_blocks(docs: DataFrame, tokenizer: str, end: int, block: int = BLOCK) -> DataFrame:
@@ -123,8 +163,8 @@ def encode_blocks(docs: DataFrame, tokenizer: str, end: int, block: int = BLOCK)
         encoder, last = shared.value, end.to_bytes(4, "little")
         ids, packed, size, before = [], [], 0, 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.iloc[at : at + 500]
+            part = batch["text"].str.len().fillna(0).astype("int64").cumsum() // SIZE_AT_ONCE
+            for _, some in batch.groupby(part.to_numpy()):
                 texts = [t or "" for t in some["text"]]
                 for doc, own in zip(some["doc_id"], encoder.encode(texts), strict=True):
                     ids.append(None if pd.isna(doc) else int(doc))

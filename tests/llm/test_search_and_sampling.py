@@ -186,6 +186,15 @@ def test_any_range_of_written_tokens_is_read_back(spark, scratch, model):
         assert token_store.read_range(spark, path, start, stop).tolist() == ids[start:stop]
 
 
+def test_a_known_word_before_a_mark_is_not_encoded_again(model, monkeypatch):
+    encoder = token_store.WordEncoder(model)
+    encoder.encode(["some words"])
+    learned = []
+    monkeypatch.setattr(encoder, "learn", learned.extend)
+    text = "some words, words. words; words"
+    assert encoder.encode([text]) == encoder.whole([text]) and not learned
+
+
 def test_tokens_of_repeated_missing_and_no_documents(spark, scratch, model):
     docs = spark.createDataFrame([(None, "b"), (7, "a a"), (7, "a a"), (None, None)], "doc_id long, text string")
     token_store.write_tokens(docs, f"{scratch}/some", model)
